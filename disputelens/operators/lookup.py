@@ -1,0 +1,22 @@
+"""Joins against small lookup tables, broadcast only under a proven size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (in rows) that is shipped to every executor.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded(lookup: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``lookup`` marked for broadcast when it has at most ``limit`` rows.
+
+    The size is measured, not estimated: a ``limit(limit + 1)`` count runs
+    first.  Above the bound the lookup is returned unmarked and the join
+    falls back to a shuffle join (which adaptive execution may still turn
+    into a broadcast from runtime statistics).
+    """
+    if lookup.limit(limit + 1).count() <= limit:
+        return F.broadcast(lookup)
+    return lookup

@@ -43,27 +43,34 @@ def summary_overview(current: DataFrame, as_of: dt.datetime | str | None = None)
         _as_of(as_of).alias("last_updated"))
 
 
-def provider_specialty_counts(current: DataFrame) -> DataFrame:
-    """Per (provider, specialty): the additive counts every provider measure needs."""
-    return current.groupBy("provider_name", "specialty").agg(
+def provider_counts(current: DataFrame) -> DataFrame:
+    """Per (provider, state, specialty): the additive counts every provider measure needs.
+
+    The disputes are aggregated once at this grain; both the per-provider
+    totals and the distinct-state reach are rolled up from it.
+    """
+    return current.groupBy("provider_name", "state", "specialty").agg(
         M.rows().alias("n"), M.wins().alias("won"), M.decided().alias("decided"),
         M.batched().alias("batched"))
 
 
 def summary_providers(current: DataFrame) -> DataFrame:
     """Per provider name (exact text): volume, rates, reach, top specialty, share."""
-    by_specialty = provider_specialty_counts(current).groupBy("provider_name").agg(
+    base = provider_counts(current)
+    by_specialty = (base.groupBy("provider_name", "specialty")
+                    .agg(*[F.sum(c).alias(c) for c in ("n", "won", "decided", "batched")]))
+    totals = by_specialty.groupBy("provider_name").agg(
         F.sum("n").alias("total_disputes"),
         M.rate(F.sum("won"), F.sum("decided")).alias("win_rate"),
         M.rate(F.sum("batched"), F.sum("n")).alias("batch_rate"),
         M.most_frequent("specialty").alias("top_specialty"))
-    reach = (current.select("provider_name", "state").where(F.col("state").isNotNull())
-             .distinct().groupBy("provider_name").agg(F.count(F.lit(1)).alias("states_count")))
-    joined = by_specialty.join(
-        reach, by_specialty["provider_name"].eqNullSafe(reach["provider_name"]), "left")
+    reach = (base.where(F.col("state").isNotNull())
+             .groupBy(F.col("provider_name").alias("_p"))
+             .agg(F.count_distinct("state").alias("_states")))
+    joined = totals.join(reach, F.col("provider_name").eqNullSafe(F.col("_p")), "left")
     out = joined.select(
-        by_specialty["provider_name"], "total_disputes", "win_rate", "batch_rate",
-        F.coalesce(reach["states_count"], F.lit(0)).alias("states_count"), "top_specialty")
+        "provider_name", "total_disputes", "win_rate", "batch_rate",
+        F.coalesce(F.col("_states"), F.lit(0)).alias("states_count"), "top_specialty")
     return with_share(out)
 
 

@@ -14,8 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from disputelens.operators import dedupe, ranking, risk, search, summaries, views
-from disputelens.sources.tables import read_filings
+from disputelens.functions.rules import valid_npi
+from disputelens.operators import (approximate, dedupe, entity_groups, financial, investigate,
+                                   mill_model, patterns, quality, ranking, risk, search,
+                                   summaries, views)
+from disputelens.schema import RISK_REPORT, SUMMARIES
+from disputelens.session import run_folder
+from disputelens.sources import csv_export, fact_store, summary_store
+from disputelens.sources.tables import read_filings, read_table
 
 # Defaults of the state drill-down and the provider search box.
 DEFAULT_STATE = "TX"
@@ -196,3 +202,216 @@ def risk_flag_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.flagged_count(risk_flag_table(spark, data_dir))
+
+
+def risk_flag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag providers and write the report as a CSV export; returns the exported rows."""
+    return csv_export_report(spark, risk_flag_table(spark, data_dir), "risk_flags")
+
+
+def extreme_pricing(spark: SparkSession, data_dir: str, pct: float = 500) -> DataFrame:
+    return patterns.extreme_pricing(current(spark, data_dir), pct)
+
+
+def volume_spikes(spark: SparkSession, data_dir: str, pct: float = 200) -> DataFrame:
+    return patterns.volume_spikes(current(spark, data_dir), pct)
+
+
+def geographic_expansion(spark: SparkSession, data_dir: str, new_states: int = 5) -> DataFrame:
+    return patterns.geographic_expansion(current(spark, data_dir), new_states)
+
+
+def payer_targeting(spark: SparkSession, data_dir: str, pct: float = 50) -> DataFrame:
+    return patterns.payer_targeting(current(spark, data_dir), pct)
+
+
+def extended_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = current(spark, data_dir)
+    return patterns.extended_risk_scores(
+        risk.risk_scores(summaries.summary_providers(cur)), patterns.extreme_pricing(cur),
+        patterns.volume_spikes(cur), patterns.geographic_expansion(cur),
+        patterns.payer_targeting(cur))
+
+
+def provider_quarter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.provider_quarter_gaps(current(spark, data_dir))
+
+
+# -- provider investigation ----------------------------------------------------------
+
+def provider_timeline(spark: SparkSession, data_dir: str, provider: str | None = None) -> DataFrame:
+    return investigate.provider_timeline(current(spark, data_dir), provider)
+
+
+def provider_footprint(spark: SparkSession, data_dir: str,
+                       provider: str | None = None) -> DataFrame:
+    return investigate.provider_footprint(current(spark, data_dir), provider)
+
+
+def provider_payer_mix(spark: SparkSession, data_dir: str,
+                       provider: str | None = None) -> DataFrame:
+    return investigate.provider_payer_mix(current(spark, data_dir), provider)
+
+
+def provider_financials(spark: SparkSession, data_dir: str,
+                        provider: str | None = None) -> DataFrame:
+    return investigate.provider_financials(current(spark, data_dir), provider)
+
+
+def industry_benchmark(spark: SparkSession, data_dir: str,
+                       provider: str | None = None) -> DataFrame:
+    return investigate.industry_benchmark(current(spark, data_dir), provider)
+
+
+def peer_benchmark(spark: SparkSession, data_dir: str, provider: str | None = None) -> DataFrame:
+    cur = current(spark, data_dir)
+    return investigate.peer_benchmark(cur, summaries.summary_providers(cur), provider)
+
+
+def provider_dossier(spark: SparkSession, data_dir: str, provider: str | None = None) -> DataFrame:
+    cur = current(spark, data_dir)
+    provs = summaries.summary_providers(cur)
+    return investigate.provider_dossier(cur, provs, risk.risk_scores(provs), provider)
+
+
+# -- pricing, fees and exposure ----------------------------------------------------------
+
+def qpa_offer_analysis(spark: SparkSession, data_dir: str, by=("specialty",)) -> DataFrame:
+    return financial.qpa_offer_analysis(current(spark, data_dir), by)
+
+
+def fee_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return financial.fee_tracking(current(spark, data_dir))
+
+
+def payer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return financial.payer_exposure(current(spark, data_dir))
+
+
+def approx_provider_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_provider_reach(current(spark, data_dir))
+
+
+def offer_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.offer_ratio_quantiles(current(spark, data_dir))
+
+
+# -- delivery checks ---------------------------------------------------------------------
+
+def validate_dispute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_dispute_rows(read_filings(spark, data_dir),
+                                         read_table(spark, data_dir, "state_codes"))
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.load_audit(read_filings(spark, data_dir),
+                              read_table(spark, data_dir, "state_codes"))
+
+
+def late_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_filings(read_filings(spark, data_dir))
+
+
+def unregistered_npi_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unregistered_npi_filings(current(spark, data_dir),
+                                            read_table(spark, data_dir, "provider_registry"))
+
+
+def search_by_npi(spark: SparkSession, data_dir: str, npi: str | None = None) -> DataFrame:
+    """Providers that filed under ``npi``; by default the number shared by the most names."""
+    cur = current(spark, data_dir)
+    if npi is None:
+        npi = most_shared_npi(cur)
+    return search.search_by_npi(cur, summaries.summary_providers(cur), npi)
+
+
+def most_shared_npi(cur: DataFrame) -> str:
+    """The well-formed provider number used by the most provider names (ties: lowest number)."""
+    row = (cur.where(valid_npi(F.col("provider_npi")) & F.col("provider_name").isNotNull())
+           .groupBy("provider_npi").agg(F.count_distinct("provider_name").alias("k"))
+           .orderBy(F.col("k").desc(), F.col("provider_npi")).select("provider_npi").first())
+    return row[0] if row else ""
+
+
+def related_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entity_groups.related_entity_groups(materialise(spark, current(spark, data_dir),
+                                                           "current-disputes"))
+
+
+def emerging_mill_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the mill model on closed reviews, store it, and score every provider number."""
+    cur = materialise(spark, current(spark, data_dir), "current-disputes")
+    features = mill_model.filing_features(cur).persist()
+    labels = mill_model.mill_labels(read_table(spark, data_dir, "case_reviews"))
+    model = mill_model.fit(features, labels)
+    model.write().overwrite().save(run_folder(spark, "mill-model"))
+    return mill_model.score(model, features)
+
+
+# -- stores, publishing and exports ---------------------------------------------------------
+
+def materialise(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it back, cutting its lineage."""
+    path = run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def ingest_dispute_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivered row into a fresh fact store; returns the stored rows."""
+    root = run_folder(spark, "fact-store")
+    fact_store.load_deliveries(read_filings(spark, data_dir),
+                               read_table(spark, data_dir, "state_codes"),
+                               f"{root}/disputes", f"{root}/quarantine")
+    return fact_store.read_store(spark, f"{root}/disputes")
+
+
+def publish_summaries(spark: SparkSession, data_dir: str,
+                      as_of: dt.datetime | None = None) -> DataFrame:
+    """Publish the ten summaries to a fresh folder; returns each table's stored row count."""
+    root = run_folder(spark, "summaries")
+    cur = materialise(spark, current(spark, data_dir), "current-disputes")
+    names = summary_store.publish_summaries(cur, root, as_of)
+    return summary_store.published_counts(spark, root, names)
+
+
+def load_summary_or_empty(spark: SparkSession, data_dir: str,
+                          name: str = "summary_payers") -> DataFrame:
+    """Publish the summaries, then read one back by name (empty when absent)."""
+    root = run_folder(spark, "summaries")
+    summary_store.publish_summaries(
+        materialise(spark, current(spark, data_dir), "current-disputes"), root)
+    return summary_store.read_summary_or_empty(spark, root, name)
+
+
+def csv_export_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    path = f"{run_folder(spark, 'exports')}/{name}"
+    csv_export.write_csv(report, path, risk.REPORT_ORDER, risk.REPORT_HEADINGS)
+    return csv_export.read_csv(spark, path, RISK_REPORT)
+
+
+def export_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider summary as CSV under its stored column names, largest first."""
+    path = f"{run_folder(spark, 'exports')}/providers"
+    csv_export.write_csv(providers(spark, data_dir), path,
+                         ranking.volume_order("provider_name"))
+    return csv_export.read_csv(spark, path, SUMMARIES["summary_providers"])
+
+
+def export_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{run_folder(spark, 'exports')}/states"
+    csv_export.write_csv(summary_states(spark, data_dir), path, ranking.volume_order("state"))
+    return csv_export.read_csv(spark, path, SUMMARIES["summary_states"])
+
+
+def export_state_providers(spark: SparkSession, data_dir: str,
+                           state: str = DEFAULT_STATE) -> DataFrame:
+    """Every provider of one state (not only the top twenty) as ``<state>_providers``."""
+    path = f"{run_folder(spark, 'exports')}/{state}_providers"
+    rows = views.state_slice(state_providers(spark, data_dir), state)
+    csv_export.write_csv(rows, path, ranking.volume_order("provider_name"))
+    return csv_export.read_csv(spark, path, SUMMARIES["state_providers"])
+
+
+def export_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_export_report(spark, risk_flag_table(spark, data_dir), "risk_flags")
