@@ -14,9 +14,9 @@ from disputelens.schema import MONEY_SUM
 def pricing_measures() -> list:
     """Average price and offers, and each side's offers as a percentage of the price."""
     return [
-        F.avg("qpa").cast("double").alias("mean_qpa"),
-        F.avg("provider_offer").cast("double").alias("mean_provider_offer"),
-        F.avg("payer_offer").cast("double").alias("mean_payer_offer"),
+        F.avg(F.col("qpa").cast("double")).alias("mean_qpa"),
+        F.avg(F.col("provider_offer").cast("double")).alias("mean_provider_offer"),
+        F.avg(F.col("payer_offer").cast("double")).alias("mean_payer_offer"),
         M.offer_pct_of_qpa("provider_offer").alias("provider_offer_pct_of_qpa"),
         M.offer_pct_of_qpa("payer_offer").alias("payer_offer_pct_of_qpa"),
     ]
@@ -32,7 +32,7 @@ def fee_tracking(current: DataFrame) -> DataFrame:
     per_quarter = current.groupBy("quarter").agg(
         F.count("idre_fee").alias("fee_disputes"),
         F.sum("idre_fee").cast(MONEY_SUM).alias("total_fees"),
-        F.avg("idre_fee").cast("double").alias("mean_fee"))
+        F.avg(F.col("idre_fee").cast("double")).alias("mean_fee"))
     # One row per quarter label reaches this window.
     running = F.sum(F.coalesce(F.col("total_fees"), F.lit(0).cast(MONEY_SUM))).over(
         Window.orderBy("quarter").rowsBetween(Window.unboundedPreceding, Window.currentRow))

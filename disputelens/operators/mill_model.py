@@ -63,7 +63,7 @@ def filing_features(current: DataFrame) -> DataFrame:
         F.sum(F.when(ok_payer, F.col("payer_offer"))).cast("double").alias("payer_sum"),
         F.sum(F.when(ok_payer, F.col("qpa"))).cast("double").alias("payer_qpa_sum"),
         F.count_if(F.col("quarter") >= "2024").alias("n_2024"),
-        F.avg("idre_fee").cast("double").alias("mean_fee"),
+        F.avg(F.col("idre_fee").cast("double")).alias("mean_fee"),
         F.count_if(F.col("qpa") == 0).alias("zero_qpa"))
     top_payer = (filed.groupBy("provider_npi", "payer_name").agg(M.rows().alias("k"))
                  .groupBy(F.col("provider_npi").alias("_npi")).agg(F.max("k").alias("top_k")))

@@ -82,11 +82,13 @@ def risk_flag_report(providers: DataFrame, rules: RiskRules = RiskRules()) -> Da
         F.col("provider_name").alias("entity"), F.col("total_disputes").alias("disputes"),
         X.format_percent(F.col("win_rate")).alias("win_rate_text"),
         score.alias("threat_level"), labels.alias("indicators"))
-    return report.where(F.col("threat_level") >= rules.min_score).orderBy(*REPORT_ORDER)
+    return report.where(F.col("threat_level") >= rules.min_score).orderBy(*report_order())
 
 
-REPORT_ORDER = [F.col("threat_level").desc(), F.col("disputes").desc(),
-                F.col("entity").asc_nulls_last()]
+def report_order() -> list[Column]:
+    """Rank order of the report: threat level and disputes descending, then name."""
+    return [F.col("threat_level").desc(), F.col("disputes").desc(),
+            F.col("entity").asc_nulls_last()]
 
 # Display headings of the report columns, in order.
 REPORT_HEADINGS = {

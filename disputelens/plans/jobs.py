@@ -386,7 +386,7 @@ def load_summary_or_empty(spark: SparkSession, data_dir: str,
 
 def csv_export_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
     path = f"{run_folder(spark, 'exports')}/{name}"
-    csv_export.write_csv(report, path, risk.REPORT_ORDER, risk.REPORT_HEADINGS)
+    csv_export.write_csv(report, path, risk.report_order(), risk.REPORT_HEADINGS)
     return csv_export.read_csv(spark, path, RISK_REPORT)
 
 

@@ -62,8 +62,20 @@ INPUT_TABLES = {
 }
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(),
+    "double": T.DoubleType(), "timestamp": T.TimestampType(), "date": T.DateType(),
+    "boolean": T.BooleanType(), "decimal(28,2)": MONEY_SUM, "decimal(18,2)": MONEY,
+}
+
+
 def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """A struct from ``name type, ...`` with simple types (no session needed)."""
+    fields = []
+    for part in ddl.split(", "):
+        name, kind = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _SIMPLE_TYPES[kind.strip()]))
+    return T.StructType(fields)
 
 
 # The ten dashboard summary tables, as stored.
