@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from disputelens.functions import rules
 from disputelens.operators import quality
@@ -46,7 +47,7 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    schema = FILINGS.add("reasons", "array<string>")
+    schema = T.StructType(FILINGS.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
     return spark.read.schema(schema).parquet(path)
 
 
