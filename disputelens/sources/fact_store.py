@@ -19,8 +19,9 @@ from disputelens.schema import FILING_COLUMNS, FILINGS
 
 
 def _write_by_quarter(df: DataFrame, path: str) -> None:
-    (df.repartition("quarter")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # No shuffle by quarter: a quarter can hold a large share of all rows, so
+    # every input task writes its own file into each quarter it holds.
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("quarter").parquet(path))
 
 

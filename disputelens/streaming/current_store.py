@@ -1,0 +1,87 @@
+"""An incrementally merged table of current disputes, for streaming jobs.
+
+The table holds one row per dispute id (its current version), partitioned
+into hash buckets of the id.  Merging a micro-batch touches only the buckets
+its ids fall in: those buckets are read (partition pruning), deduplicated
+together with the batch's winners, and rewritten with dynamic partition
+overwrite.  Every other bucket's files stay as they are, and merging the same
+batch twice gives the same table.
+
+``merge`` also returns the batch ids' versions before and after the merge,
+from which a consumer derives exact signed deltas (a dispute that moved to
+another quarter is retracted there and added here).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from disputelens.operators.dedupe import current_disputes
+from disputelens.schema import FILING_COLUMNS, FILINGS
+
+DEFAULT_BUCKETS = 64
+STORED = T.StructType(FILINGS.fields + [T.StructField("bucket", T.IntegerType())])
+
+
+def bucket_of(dispute_id, buckets: int):
+    return F.pmod(F.xxhash64(dispute_id), F.lit(buckets)).cast("int")
+
+
+@dataclass
+class Merge:
+    before: DataFrame
+    after: DataFrame
+
+
+def read(spark: SparkSession, store: str) -> DataFrame | None:
+    """The current disputes held by the store (None before the first merge)."""
+    try:
+        df = spark.read.schema(STORED).parquet(store)
+        df.limit(1).count()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+    return df.select(*FILING_COLUMNS)
+
+
+def merge(spark: SparkSession, batch: DataFrame, store: str, scratch: str,
+          buckets: int = DEFAULT_BUCKETS) -> Merge:
+    """Merge delivered rows into the store; ``scratch`` is a fresh folder for this batch."""
+    winners_path, merged_path = f"{scratch}/winners", f"{scratch}/merged"
+    (current_disputes(batch).withColumn("bucket", bucket_of(F.col("dispute_id"), buckets))
+     .write.mode("overwrite").parquet(winners_path))
+    winners = spark.read.schema(STORED).parquet(winners_path)
+    stored = None
+    try:
+        stored = spark.read.schema(STORED).parquet(store)
+        stored.limit(1).count()
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        stored = None
+    touched = winners.select("bucket").distinct()
+    if stored is not None:
+        old = stored.join(F.broadcast(touched), "bucket", "left_semi")
+        candidates = old.select(*FILING_COLUMNS).unionByName(winners.select(*FILING_COLUMNS))
+    else:
+        old = spark.createDataFrame([], STORED)
+        candidates = winners.select(*FILING_COLUMNS)
+    (current_disputes(candidates).withColumn("bucket", bucket_of(F.col("dispute_id"), buckets))
+     .write.mode("overwrite").partitionBy("bucket").parquet(merged_path))
+    merged = spark.read.schema(STORED).parquet(merged_path)
+    ids = winners.select("dispute_id")
+    before = old.join(ids, "dispute_id", "left_semi").select(*FILING_COLUMNS)
+    after = merged.join(ids, "dispute_id", "left_semi").select(*FILING_COLUMNS)
+    return Merge(before=before, after=after)
+
+
+def commit(spark: SparkSession, scratch: str, store: str) -> None:
+    """Replace the touched buckets of the store with the merged ones."""
+    merged = spark.read.schema(STORED).parquet(f"{scratch}/merged")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(store))

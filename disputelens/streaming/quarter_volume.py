@@ -1,123 +1,86 @@
 """Per-quarter dispute volume, win and batch rates, kept current from a stream.
 
-The stream is keyed by dispute id.  A stateful operator
-(``applyInPandasWithState``) remembers each dispute's current version; when
-a newer version arrives, late or re-delivered under a later quarter, it
-emits a retraction of the old version's contribution and an insertion of
-the new one.  Each micro-batch then sums these signed deltas per quarter and
-adds them to the previous totals, written as a new version of a tiny table.
-State lives in the stream's checkpoint (use the RocksDB state store at
-scale), and a replayed batch rewrites its own version, so a restart neither
-loses nor double-counts a row.
+Each micro-batch of delivered rows is merged into a bucketed table of
+current disputes (``current_store``), which returns the versions of the
+batch's dispute ids before and after the merge.  Their contributions, the
+new ones added and the old ones subtracted, give exact signed deltas per
+quarter: a late row counts toward its own quarter, and a dispute re-delivered
+under a later quarter is retracted from the old quarter and added to the new.
+The deltas are added to the previous totals, a tiny table written as a new
+version per batch.
+
+Restart safety: totals are written and committed under the batch id before
+the current-disputes table is updated; a replayed batch whose totals are
+already committed only redoes the (idempotent) table update.  All the work
+is JVM-side DataFrame operations; no per-dispute Python runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from disputelens.functions import measures as M
-from disputelens.operators.dedupe import VERSION_ORDER
-from disputelens.schema import FILING_COLUMNS, FILINGS
-from disputelens.streaming import versions
+from disputelens.schema import FILINGS
+from disputelens.streaming import current_store, versions
 
-DELTAS = T.StructType([
+TOTALS = T.StructType([
     T.StructField("quarter", T.StringType()),
     T.StructField("n", T.LongType()),
     T.StructField("won", T.LongType()),
     T.StructField("decided", T.LongType()),
     T.StructField("batched", T.LongType()),
 ])
-TOTALS = DELTAS
-
-
-# Positions of the version-order columns within a filing row.
-_ORDER_AT = [FILING_COLUMNS.index(c) for c in VERSION_ORDER]
-_QUARTER, _WON, _BATCHED = (FILING_COLUMNS.index(c) for c in ("quarter", "provider_won",
-                                                              "is_batched"))
-_OUT_COLUMNS = [f.name for f in DELTAS.fields]
-
-
-def _missing(v) -> bool:
-    return v is None or v != v  # None, NaN and NaT
-
-
-def _version_key(row: tuple) -> tuple:
-    """Order of versions: the filing columns in version order, null lowest."""
-    return tuple((0, 0) if _missing(row[i]) else (1, row[i]) for i in _ORDER_AT)
-
-
-def _plain(v):
-    if _missing(v):
-        return None
-    return v.to_pydatetime() if isinstance(v, pd.Timestamp) else v
-
-
-def track_versions(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit signed contributions when a dispute's current version changes."""
-    best, best_key = None, None
-    for pdf in batches:
-        for row in pdf[FILING_COLUMNS].itertuples(index=False, name=None):
-            k = _version_key(row)
-            if best is None or k > best_key:
-                best, best_key = row, k
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and not best_key > _version_key(old):
-        return
-    rows = [old, best] if old is not None else [best]
-    signs = [-1, 1] if old is not None else [1]
-    out = {
-        "quarter": [r[_QUARTER] for r in rows],
-        "n": signs,
-        "won": [sg * int(r[_WON] is True) for r, sg in zip(rows, signs)],
-        "decided": [sg * int(not _missing(r[_WON])) for r, sg in zip(rows, signs)],
-        "batched": [sg * int(r[_BATCHED] is True) for r, sg in zip(rows, signs)],
-    }
-    state.update(tuple(_plain(v) for v in best))
-    yield pd.DataFrame(out, columns=_OUT_COLUMNS)
+_COUNTS = ("n", "won", "decided", "batched")
+
+
+def _contributions(disputes: DataFrame, sign: int) -> DataFrame:
+    return disputes.groupBy("quarter").agg(
+        (M.rows() * sign).alias("n"), (M.wins() * sign).alias("won"),
+        (M.decided() * sign).alias("decided"), (M.batched() * sign).alias("batched"))
+
+
+def _sum_counts(df: DataFrame) -> DataFrame:
+    return df.groupBy("quarter").agg(*[F.sum(c).cast("long").alias(c) for c in _COUNTS])
 
 
 def totals_root(root: str) -> str:
     return f"{root.rstrip('/')}/quarter_totals"
 
 
-def _merge_batch(root: str):
-    def handle(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        merged = deltas.groupBy("quarter").agg(
-            *[F.sum(c).alias(c) for c in ("n", "won", "decided", "batched")])
-        previous = versions.read_latest(spark, totals_root(root), TOTALS, before=batch_id)
-        if previous is not None:
-            merged = merged.unionByName(previous).groupBy("quarter").agg(
-                *[F.sum(c).alias(c) for c in ("n", "won", "decided", "batched")])
-        merged = merged.select("quarter", *[F.col(c).cast("long") for c in
-                                            ("n", "won", "decided", "batched")])
-        merged.coalesce(1).write.mode("overwrite").parquet(
-            versions.version_path(totals_root(root), batch_id))
-        versions.commit(spark, totals_root(root), batch_id)
+def store_path(root: str) -> str:
+    return f"{root.rstrip('/')}/current"
+
+
+def _handle(root: str, buckets: int):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        scratch = f"{root.rstrip('/')}/_scratch/batch={batch_id}"
+        merged = current_store.merge(spark, batch, store_path(root), scratch, buckets)
+        if not versions.is_committed(spark, totals_root(root), batch_id):
+            deltas = _contributions(merged.after, +1).unionByName(
+                _contributions(merged.before, -1))
+            previous = versions.read_latest(spark, totals_root(root), TOTALS, before=batch_id)
+            if previous is not None:
+                deltas = deltas.unionByName(previous)
+            (_sum_counts(deltas).coalesce(1).write.mode("overwrite")
+             .parquet(versions.version_path(totals_root(root), batch_id)))
+            versions.commit(spark, totals_root(root), batch_id)
+        current_store.commit(spark, scratch, store_path(root))
     return handle
 
 
 def stream_quarter_volume(spark: SparkSession, inbox: str, root: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> None:
+                          max_files_per_trigger: int | None = None,
+                          buckets: int = current_store.DEFAULT_BUCKETS) -> None:
     """Process every file now in ``inbox`` (oldest first) and return when done."""
     reader = spark.readStream.schema(FILINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    deltas = (reader.parquet(inbox).groupBy("dispute_id")
-              .applyInPandasWithState(track_versions, DELTAS, FILINGS, "append",
-                                      GroupStateTimeout.NoTimeout))
-    query = (deltas.writeStream.foreachBatch(_merge_batch(root))
+    query = (reader.parquet(inbox).writeStream.foreachBatch(_handle(root, buckets))
              .option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
+             .trigger(availableNow=True).start())
     query.awaitTermination()
 
 

@@ -1,15 +1,17 @@
 """Keep the published summaries current as delivered files arrive.
 
 A file-source stream watches an inbox of delivered dispute files.  Each
-micro-batch appends its rows to a raw store under its batch id (rewritten
-whole on replay, so a restart neither loses nor double-counts a row), then
-rebuilds current disputes over everything delivered so far and republishes
-the ten summary tables as a new version.  Progress lives in the stream's
-checkpoint; a run with no new file starts no batch and changes nothing.
-
-Summaries hold exact distinct counts and most-frequent values, and a late
-row can move a dispute to another quarter, so they are rebuilt from the
-stored rows rather than kept as streaming aggregation state.
+micro-batch is merged into a bucketed table of current disputes
+(``current_store``: only the buckets its dispute ids fall in are rewritten),
+and the ten summary tables are then republished from that table as a new
+version; readers take the newest committed version, so they never see a
+partial build.  Progress lives in the stream's checkpoint: a replayed batch
+rewrites the same buckets and the same version, so a restart neither loses
+nor double-counts a row, and a run with no new file starts no batch.
+
+Summaries hold exact distinct counts and most-frequent values, so they are
+recomputed from the current-disputes table rather than kept as streaming
+aggregation state; the deduplication itself is incremental.
 """
 
 from __future__ import annotations
@@ -17,37 +19,28 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from disputelens.operators.dedupe import current_disputes
-from disputelens.schema import FILING_COLUMNS, FILINGS, SUMMARIES
+from disputelens.schema import FILINGS, SUMMARIES
 from disputelens.sources import summary_store
-from disputelens.streaming import versions
-
-
-def raw_path(root: str) -> str:
-    return f"{root.rstrip('/')}/raw"
+from disputelens.streaming import current_store, versions
 
 
 def published_root(root: str) -> str:
     return f"{root.rstrip('/')}/published"
 
 
-def delivered_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every row delivered so far (across batch folders)."""
-    return spark.read.schema(FILINGS).parquet(raw_path(root)).select(*FILING_COLUMNS)
+def store_path(root: str) -> str:
+    return f"{root.rstrip('/')}/current"
 
 
-def _publish_batch(root: str, as_of: dt.datetime | None):
+def _publish_batch(root: str, as_of: dt.datetime | None, buckets: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.select(*FILING_COLUMNS).write.mode("overwrite")
-         .parquet(f"{raw_path(root)}/batch={batch_id}"))
+        scratch = f"{root.rstrip('/')}/_scratch/batch={batch_id}"
+        current_store.merge(spark, batch, store_path(root), scratch, buckets)
+        current_store.commit(spark, scratch, store_path(root))
         target = versions.version_path(published_root(root), batch_id)
-        cur = current_disputes(delivered_rows(spark, root))
-        cur_path = f"{target}/_current"
-        cur.write.mode("overwrite").parquet(cur_path)
-        summary_store.publish_summaries(spark.read.schema(FILINGS).parquet(cur_path),
+        summary_store.publish_summaries(current_store.read(spark, store_path(root)),
                                         target, as_of)
         versions.commit(spark, published_root(root), batch_id)
     return handle
@@ -55,13 +48,14 @@ def _publish_batch(root: str, as_of: dt.datetime | None):
 
 def refresh_summaries(spark: SparkSession, inbox: str, root: str, checkpoint: str,
                       as_of: dt.datetime | None = None,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None,
+                      buckets: int = current_store.DEFAULT_BUCKETS) -> None:
     """Process every file now in ``inbox`` (oldest first) and return when done."""
     reader = spark.readStream.schema(FILINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.parquet(inbox).writeStream
-             .foreachBatch(_publish_batch(root, as_of))
+             .foreachBatch(_publish_batch(root, as_of, buckets))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -29,6 +29,16 @@ def commit(spark: SparkSession, root: str, version: int) -> None:
         log_path(root))
 
 
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(log_path(root))
+        return not log.where(F.col("version") == version).isEmpty()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return False
+        raise
+
+
 def latest(spark: SparkSession, root: str) -> int | None:
     """Highest committed version, or None when nothing was committed yet."""
     try:
