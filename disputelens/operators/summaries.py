@@ -1,10 +1,17 @@
 """The ten dashboard summary tables, computed from current disputes.
 
-Each one-dimension summary is a single grouped aggregation with map-side
-partial aggregation, so a provider or state holding a third of all rows is
-pre-combined inside every input task before the shuffle.  National shares
-divide by the total of the (small) grouped result, taken as a scalar
-subquery, so the disputes are scanned once.
+Every summary is a roll-up of additive dispute counts (disputes, wins,
+decided disputes, batched disputes, fee sum, latest receipt).  A single
+query counts at exactly the grain it needs; publishing all ten tables counts
+once at the finest grain they share (provider, state, specialty, payer,
+quarter) and rolls every table up from that much smaller table, so the
+disputes are read once for all ten.
+
+Every grouping uses map-side partial aggregation, so a provider or state
+holding a third of all rows is pre-combined inside every input task before
+the shuffle.  National shares divide by the total of the (small) grouped
+result, taken as a scalar subquery.  Most-frequent values are picked from
+pre-counted pairs with constant memory per group.
 """
 
 from __future__ import annotations
@@ -17,6 +24,27 @@ from pyspark.sql import functions as F
 from disputelens.functions import measures as M
 from disputelens.schema import MONEY_SUM
 
+# The finest grain shared by the ten tables.
+BASE_GRAIN = ("provider_name", "state", "specialty", "payer_name", "quarter")
+ADDITIVE = ("n", "won", "decided", "batched")
+
+
+def dispute_counts(current: DataFrame, *dims: str) -> DataFrame:
+    """Additive counts of current disputes per combination of ``dims``."""
+    return current.groupBy(*dims).agg(
+        M.rows().alias("n"), M.wins().alias("won"), M.decided().alias("decided"),
+        M.batched().alias("batched"),
+        F.sum("idre_fee").cast(MONEY_SUM).alias("fee_sum"),
+        F.max("received_at").alias("last_received"))
+
+
+def roll_up(counts: DataFrame, *dims: str) -> DataFrame:
+    """Re-aggregate counts to a coarser grain (a subset of their dimensions)."""
+    return counts.groupBy(*dims).agg(
+        *[F.sum(c).alias(c) for c in ADDITIVE],
+        F.sum("fee_sum").cast(MONEY_SUM).alias("fee_sum"),
+        F.max("last_received").alias("last_received"))
+
 
 def with_share(grouped: DataFrame, count_col: str = "total_disputes",
                name: str = "pct_of_total") -> DataFrame:
@@ -28,45 +56,40 @@ def with_share(grouped: DataFrame, count_col: str = "total_disputes",
 def _as_of(as_of: dt.datetime | str | None) -> Column:
     if as_of is None:
         # Deterministic default: the summaries are as of the latest delivery.
-        return F.max("received_at")
+        return F.max("last_received")
     return F.lit(as_of).cast("timestamp")
 
 
-def summary_overview(current: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """One headline row, also on empty input."""
-    return current.agg(
-        M.rows().alias("total_disputes"),
-        M.win_rate().alias("provider_win_rate"),
-        M.batch_rate().alias("batch_rate"),
-        F.sum("idre_fee").cast(MONEY_SUM).alias("total_idre_fees"),
+def _rates(won: str = "win_rate") -> list[Column]:
+    return [F.sum("n").alias("total_disputes"),
+            M.rate(F.sum("won"), F.sum("decided")).alias(won)]
+
+
+# -- from counts -------------------------------------------------------------------------
+
+def overview_from_counts(counts: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """One headline row (also on empty input) from counts that include ``quarter``."""
+    return counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_disputes"),
+        M.rate(F.sum("won"), F.sum("decided")).alias("provider_win_rate"),
+        M.rate(F.sum("batched"), F.sum("n")).alias("batch_rate"),
+        F.sum("fee_sum").cast(MONEY_SUM).alias("total_idre_fees"),
         F.count_distinct("quarter").alias("quarters_covered"),
         _as_of(as_of).alias("last_updated"))
 
 
-def provider_counts(current: DataFrame) -> DataFrame:
-    """Per (provider, state, specialty): the additive counts every provider measure needs.
+def providers_from_counts(by_specialty: DataFrame, by_state: DataFrame) -> DataFrame:
+    """Provider summary from counts per (provider, specialty) and per (provider, state).
 
-    The disputes are aggregated once at this grain; both the per-provider
-    totals and the distinct-state reach are rolled up from it.
+    ``by_state`` holds one row per (provider, state), so counting its rows
+    counts distinct states exactly.
     """
-    return current.groupBy("provider_name", "state", "specialty").agg(
-        M.rows().alias("n"), M.wins().alias("won"), M.decided().alias("decided"),
-        M.batched().alias("batched"))
-
-
-def summary_providers(current: DataFrame) -> DataFrame:
-    """Per provider name (exact text): volume, rates, reach, top specialty, share."""
-    base = provider_counts(current)
-    by_specialty = (base.groupBy("provider_name", "specialty")
-                    .agg(*[F.sum(c).alias(c) for c in ("n", "won", "decided", "batched")]))
     totals = by_specialty.groupBy("provider_name").agg(
-        F.sum("n").alias("total_disputes"),
-        M.rate(F.sum("won"), F.sum("decided")).alias("win_rate"),
-        M.rate(F.sum("batched"), F.sum("n")).alias("batch_rate"),
+        *_rates(), M.rate(F.sum("batched"), F.sum("n")).alias("batch_rate"),
         M.most_frequent("specialty").alias("top_specialty"))
-    reach = (base.where(F.col("state").isNotNull())
+    reach = (by_state.where(F.col("state").isNotNull())
              .groupBy(F.col("provider_name").alias("_p"))
-             .agg(F.count_distinct("state").alias("_states")))
+             .agg(F.count(F.lit(1)).alias("_states")))
     joined = totals.join(reach, F.col("provider_name").eqNullSafe(F.col("_p")), "left")
     out = joined.select(
         "provider_name", "total_disputes", "win_rate", "batch_rate",
@@ -74,69 +97,93 @@ def summary_providers(current: DataFrame) -> DataFrame:
     return with_share(out)
 
 
-def state_provider_counts(current: DataFrame) -> DataFrame:
-    """Per (state, provider): disputes, wins and decided disputes."""
-    return current.groupBy("state", "provider_name").agg(
-        M.rows().alias("n"), M.wins().alias("won"), M.decided().alias("decided"))
+def states_from_counts(by_provider: DataFrame) -> DataFrame:
+    """State summary from counts per (state, provider)."""
+    out = by_provider.groupBy("state").agg(
+        *_rates(), M.most_frequent("provider_name").alias("top_provider"))
+    return with_share(out).select("state", "total_disputes", "win_rate", "pct_of_total",
+                                  "top_provider")
+
+
+def specialties_from_counts(counts: DataFrame) -> DataFrame:
+    return with_share(counts.groupBy("specialty").agg(*_rates()))
+
+
+def payers_from_counts(counts: DataFrame) -> DataFrame:
+    """Per insurer; a provider win is a payer loss."""
+    return counts.groupBy("payer_name").agg(*_rates("loss_rate"))
+
+
+def quarterly_from_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("quarter").agg(
+        *_rates(), M.rate(F.sum("batched"), F.sum("n")).alias("batch_rate"))
+
+
+def pairs_from_counts(counts: DataFrame, other: str) -> DataFrame:
+    return counts.groupBy("state", other).agg(F.sum("n").alias("total_disputes"))
+
+
+# -- from current disputes -------------------------------------------------------------------
+
+def summary_overview(current: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Dispute count, win and batch rates, fees, quarters covered and build time."""
+    return overview_from_counts(dispute_counts(current, "quarter"), as_of)
+
+
+def summary_providers(current: DataFrame) -> DataFrame:
+    """Per provider name (exact text): volume, rates, reach, top specialty, share."""
+    base = dispute_counts(current, "provider_name", "state", "specialty")
+    return providers_from_counts(roll_up(base, "provider_name", "specialty"),
+                                 roll_up(base, "provider_name", "state"))
 
 
 def summary_states(current: DataFrame) -> DataFrame:
     """Per state value (exact text): volume, win rate, share, most frequent provider."""
-    out = state_provider_counts(current).groupBy("state").agg(
-        F.sum("n").alias("total_disputes"),
-        M.rate(F.sum("won"), F.sum("decided")).alias("win_rate"),
-        M.most_frequent("provider_name").alias("top_provider"))
-    return with_share(out).select("state", "total_disputes", "win_rate", "pct_of_total",
-                                  "top_provider")
+    return states_from_counts(dispute_counts(current, "state", "provider_name"))
 
 
 def summary_specialties(current: DataFrame) -> DataFrame:
-    out = current.groupBy("specialty").agg(
-        M.rows().alias("total_disputes"), M.win_rate().alias("win_rate"))
-    return with_share(out)
+    return specialties_from_counts(dispute_counts(current, "specialty"))
 
 
 def summary_payers(current: DataFrame) -> DataFrame:
-    """Per insurer; a provider win is a payer loss."""
-    return current.groupBy("payer_name").agg(
-        M.rows().alias("total_disputes"), M.win_rate().alias("loss_rate"))
+    return payers_from_counts(dispute_counts(current, "payer_name"))
 
 
 def summary_quarterly(current: DataFrame) -> DataFrame:
-    return current.groupBy("quarter").agg(
-        M.rows().alias("total_disputes"), M.win_rate().alias("win_rate"),
-        M.batch_rate().alias("batch_rate"))
-
-
-def _pair_counts(current: DataFrame, other: str) -> DataFrame:
-    return current.groupBy("state", other).agg(M.rows().alias("total_disputes"))
+    return quarterly_from_counts(dispute_counts(current, "quarter"))
 
 
 def state_providers(current: DataFrame) -> DataFrame:
-    return _pair_counts(current, "provider_name")
+    return pairs_from_counts(dispute_counts(current, "state", "provider_name"), "provider_name")
 
 
 def state_specialties(current: DataFrame) -> DataFrame:
-    return _pair_counts(current, "specialty")
+    return pairs_from_counts(dispute_counts(current, "state", "specialty"), "specialty")
 
 
 def state_payers(current: DataFrame) -> DataFrame:
-    return _pair_counts(current, "payer_name")
+    return pairs_from_counts(dispute_counts(current, "state", "payer_name"), "payer_name")
 
 
 def state_quarterly(current: DataFrame) -> DataFrame:
-    return _pair_counts(current, "quarter")
-
-
-# Builders of the ten stored tables, in publishing order (overview last).
-TABLE_BUILDERS = {
-    "summary_providers": summary_providers,
-    "summary_states": summary_states,
-    "summary_specialties": summary_specialties,
-    "summary_payers": summary_payers,
-    "summary_quarterly": summary_quarterly,
-    "state_providers": state_providers,
-    "state_specialties": state_specialties,
-    "state_payers": state_payers,
-    "state_quarterly": state_quarterly,
-}
+    return pairs_from_counts(dispute_counts(current, "state", "quarter"), "quarter")
+
+
+def tables_from_base(base: DataFrame, as_of: dt.datetime | str | None = None
+                     ) -> dict[str, DataFrame]:
+    """All ten tables from counts at ``BASE_GRAIN``, the overview last."""
+    by_state_provider = roll_up(base, "state", "provider_name")
+    return {
+        "summary_providers": providers_from_counts(
+            roll_up(base, "provider_name", "specialty"), by_state_provider),
+        "summary_states": states_from_counts(by_state_provider),
+        "summary_specialties": specialties_from_counts(base),
+        "summary_payers": payers_from_counts(base),
+        "summary_quarterly": quarterly_from_counts(base),
+        "state_providers": pairs_from_counts(by_state_provider, "provider_name"),
+        "state_specialties": pairs_from_counts(base, "specialty"),
+        "state_payers": pairs_from_counts(base, "payer_name"),
+        "state_quarterly": pairs_from_counts(base, "quarter"),
+        "summary_overview": overview_from_counts(base, as_of),
+    }

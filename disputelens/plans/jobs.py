@@ -370,8 +370,7 @@ def publish_summaries(spark: SparkSession, data_dir: str,
                       as_of: dt.datetime | None = None) -> DataFrame:
     """Publish the ten summaries to a fresh folder; returns each table's stored row count."""
     root = run_folder(spark, "summaries")
-    cur = materialise(spark, current(spark, data_dir), "current-disputes")
-    names = summary_store.publish_summaries(cur, root, as_of)
+    names = summary_store.publish_summaries(current(spark, data_dir), root, as_of)
     return summary_store.published_counts(spark, root, names)
 
 
@@ -379,8 +378,7 @@ def load_summary_or_empty(spark: SparkSession, data_dir: str,
                           name: str = "summary_payers") -> DataFrame:
     """Publish the summaries, then read one back by name (empty when absent)."""
     root = run_folder(spark, "summaries")
-    summary_store.publish_summaries(
-        materialise(spark, current(spark, data_dir), "current-disputes"), root)
+    summary_store.publish_summaries(current(spark, data_dir), root)
     return summary_store.read_summary_or_empty(spark, root, name)
 
 

@@ -22,18 +22,22 @@ def publish_summaries(current: DataFrame, root: str,
                       as_of: dt.datetime | str | None = None) -> list[str]:
     """Build the ten summary tables from current disputes and store them under ``root``.
 
+    The disputes are counted once at the finest shared grain; that small
+    table is stored beside the summaries and all ten are rolled up from it.
     Each table is replaced whole.  The overview is written last: a reader
-    that finds the new overview finds every other new table too.  The
-    caller should pass materialised current disputes (see ``materialise``)
-    so the deduplication runs once for all ten tables.
+    that finds the new overview finds every other new table too.
     """
+    spark = current.sparkSession
+    base_path = summary_path(root, "_counts")
+    base = summaries.dispute_counts(current, *summaries.BASE_GRAIN)
+    base.write.mode("overwrite").parquet(base_path)
+    stored = spark.read.schema(base.schema).parquet(base_path)
     written = []
-    for name, build in summaries.TABLE_BUILDERS.items():
-        build(current).write.mode("overwrite").parquet(summary_path(root, name))
+    for name, table in summaries.tables_from_base(stored, as_of).items():
+        if name == OVERVIEW:
+            table = table.coalesce(1)
+        table.write.mode("overwrite").parquet(summary_path(root, name))
         written.append(name)
-    (summaries.summary_overview(current, as_of).coalesce(1)
-     .write.mode("overwrite").parquet(summary_path(root, OVERVIEW)))
-    written.append(OVERVIEW)
     return written
 
 
