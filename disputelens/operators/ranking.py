@@ -34,6 +34,11 @@ def by_volume(table: DataFrame, key: str) -> DataFrame:
     return table.orderBy(*volume_order(key))
 
 
+def by_quarter(table: DataFrame) -> DataFrame:
+    """A quarterly table oldest first; quarters without rows are not filled in."""
+    return table.orderBy("quarter")
+
+
 def top_states(states: DataFrame, n: int = 10) -> DataFrame:
     return top_n(states, volume_order("state"), n).select("rank", "state", "total_disputes")
 

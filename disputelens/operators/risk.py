@@ -55,6 +55,34 @@ def _fired(rules: RiskRules) -> list[tuple[Column, int, str]]:
     ]
 
 
+def _flag(providers: DataFrame, index: int, name: str, rules: RiskRules) -> DataFrame:
+    fired = _fired(rules)
+    parts = [fired[index]] if index else fired[:2]
+    points = sum((F.when(c, F.lit(p)).otherwise(F.lit(0)) for c, p, _ in parts), F.lit(0))
+    label = F.coalesce(*[F.when(c, F.lit(lbl)) for c, _, lbl in parts])
+    return providers.withColumns({f"{name}_points": points.cast("int"), f"{name}_label": label})
+
+
+def flag_volume(providers: DataFrame, rules: RiskRules = RiskRules()) -> DataFrame:
+    """Extreme volume (30 points) or else high volume (15 points), never both."""
+    return _flag(providers, 0, "volume", rules)
+
+
+def flag_batching(providers: DataFrame, rules: RiskRules = RiskRules()) -> DataFrame:
+    """Batch rate over 90: 20 points."""
+    return _flag(providers, 2, "batching", rules)
+
+
+def flag_multi_state(providers: DataFrame, rules: RiskRules = RiskRules()) -> DataFrame:
+    """More than ten states: 15 points."""
+    return _flag(providers, 3, "multi_state", rules)
+
+
+def flag_win_rate(providers: DataFrame, rules: RiskRules = RiskRules()) -> DataFrame:
+    """Win rate over 95: 10 points, with no minimum volume."""
+    return _flag(providers, 4, "win_rate", rules)
+
+
 def score_columns(rules: RiskRules = RiskRules()) -> tuple[Column, Column]:
     """(risk score, indicators) as column expressions over a provider summary."""
     fired = _fired(rules)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from disputelens.functions import formatting as X
-from disputelens.operators.ranking import top_n, volume_order
+from disputelens.operators.ranking import by_quarter, top_n, volume_order
 
 
 def state_slice(table: DataFrame, state: str) -> DataFrame:
@@ -61,8 +61,8 @@ def state_options(states: DataFrame) -> DataFrame:
 
 def state_trend(state_quarterly: DataFrame, state: str = "TX") -> DataFrame:
     """One state's quarterly counts, oldest first; gaps are not filled."""
-    return state_slice(state_quarterly, state).select(
-        "state", "quarter", "total_disputes").orderBy("quarter")
+    return by_quarter(state_slice(state_quarterly, state).select(
+        "state", "quarter", "total_disputes"))
 
 
 def provider_concentration(providers: DataFrame, n: int = 20) -> DataFrame:
@@ -72,7 +72,9 @@ def provider_concentration(providers: DataFrame, n: int = 20) -> DataFrame:
     of the displayed shares, which may differ by 0.1 from the raw share.
     """
     chosen = top_n(providers, volume_order("provider_name"), n)
+    # Summed as decimals, so the total is exact before rounding.
+    share = F.coalesce(F.col("pct_of_total").cast("decimal(30,10)"), F.lit(0).cast("decimal(30,10)"))
     return chosen.agg(
         F.count(F.lit(1)).alias("top_n"),
-        X.one_decimal(F.coalesce(F.sum(F.coalesce(F.col("pct_of_total"), F.lit(0.0))),
-                                 F.lit(0.0))).alias("pct_top"))
+        X.one_decimal(F.coalesce(F.sum(share), F.lit(0).cast("decimal(30,10)")))
+        .cast("double").alias("pct_top"))

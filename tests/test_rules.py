@@ -87,3 +87,17 @@ def test_all_rule_combinations(spark):
            for r in risk.risk_scores(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == want
     assert sum(1 for s in want.values() if s >= 30) == 17
+
+
+def test_single_rule_flags(summary):
+    vol = {r.provider_name: (r.volume_points, r.volume_label)
+           for r in risk.flag_volume(summary).collect()}
+    assert vol["extreme volume alone"] == (30, "EXTREME VOLUME")
+    assert vol["high volume upper edge"] == (15, "HIGH VOLUME")
+    assert vol["on every threshold"] == (0, None)
+    bat = {r.provider_name: r.batching_points for r in risk.flag_batching(summary).collect()}
+    assert bat["high volume and batching"] == 20 and bat["nan rates"] == 0
+    st = {r.provider_name: r.multi_state_points for r in risk.flag_multi_state(summary).collect()}
+    assert st["states and wins"] == 15 and st["on every threshold"] == 0
+    win = {r.provider_name: r.win_rate_points for r in risk.flag_win_rate(summary).collect()}
+    assert win["states and wins"] == 10 and win["null rates"] == 0
