@@ -102,6 +102,27 @@ def industry_benchmark(current: DataFrame, provider: str | None = None) -> DataF
         M.diff("offer_pct", overall["all_offer_pct"]).alias("offer_diff"))
 
 
+def volume_percentiles(providers: DataFrame) -> DataFrame:
+    """Per provider with a top specialty: peer count and percent rank of its volume.
+
+    The rank comes from a histogram of volumes per specialty (one row per
+    distinct volume), so no window ever holds a specialty's providers one by one.
+    """
+    peers = providers.where(F.col("top_specialty").isNotNull())
+    hist = peers.groupBy("top_specialty", "total_disputes").agg(F.count(F.lit(1)).alias("_k"))
+    below = F.coalesce(F.sum("_k").over(
+        Window.partitionBy("top_specialty").orderBy("total_disputes")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    size = F.sum("_k").over(Window.partitionBy("top_specialty"))
+    hist = hist.select(
+        F.col("top_specialty").alias("_ts"), F.col("total_disputes").alias("_td"),
+        size.alias("peer_providers"),
+        F.when(size > 1, below / (size - 1)).otherwise(F.lit(0.0)).alias("volume_percentile"))
+    return peers.join(hist, (F.col("top_specialty") == F.col("_ts"))
+                      & (F.col("total_disputes") == F.col("_td"))).select(
+        PROVIDER, "peer_providers", "volume_percentile")
+
+
 def peer_benchmark(current: DataFrame, providers: DataFrame,
                    provider: str | None = None) -> DataFrame:
     """Each provider against the pooled disputes of providers sharing its top specialty.
@@ -110,20 +131,14 @@ def peer_benchmark(current: DataFrame, providers: DataFrame,
     (ties share the lowest rank; 0 for a provider without peers).
     """
     counts = benchmark_counts(current).join(
-        providers.select(F.col(PROVIDER).alias("_p"), "top_specialty", "total_disputes"),
+        providers.select(F.col(PROVIDER).alias("_p"), "top_specialty"),
         F.col(PROVIDER).eqNullSafe(F.col("_p"))).drop("_p")
     peers = (_summed(counts.where(F.col("top_specialty").isNotNull()), "top_specialty")
-             .select(F.col("top_specialty").alias("_ts"), F.col("n").alias("_pn"),
-                     *_rates("peer_")))
-    peer_count = F.count(F.lit(1)).over(Window.partitionBy("top_specialty"))
-    pct_rank = F.percent_rank().over(
-        Window.partitionBy("top_specialty").orderBy("total_disputes"))
-    ranked = counts.where(F.col("top_specialty").isNotNull()).select(
-        PROVIDER, peer_count.alias("peer_providers"), pct_rank.alias("volume_percentile"))
+             .select(F.col("top_specialty").alias("_ts"), *_rates("peer_")))
+    ranked = volume_percentiles(providers).withColumnRenamed(PROVIDER, "_r")
     own = counts.select(PROVIDER, "top_specialty", *_rates())
     joined = (own.join(peers, F.col("top_specialty") == F.col("_ts"), "left")
-              .join(ranked.withColumnRenamed(PROVIDER, "_r"),
-                    F.col(PROVIDER).eqNullSafe(F.col("_r")), "left"))
+              .join(ranked, F.col(PROVIDER).eqNullSafe(F.col("_r")), "left"))
     out = joined.select(
         PROVIDER, "top_specialty", F.col("peer_providers").cast("bigint"),
         "peer_win_rate", "peer_batch_rate", "peer_offer_pct",
