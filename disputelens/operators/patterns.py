@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from disputelens.functions import measures as M
 from disputelens.functions.calendar import quarter_index
+from disputelens.operators.risk import RiskRules, score_columns
 
 PROVIDER = "provider_name"
 
@@ -103,3 +104,39 @@ def extended_risk_scores(scores: DataFrame, pricing: DataFrame, spikes: DataFram
         PROVIDER, F.col("risk_score").alias("base_score"), pricing_col.alias("pricing_points"),
         pattern_col.alias("pattern_points"),
         (F.col("risk_score") + pricing_col + pattern_col).cast("int").alias("extended_score"))
+
+
+def provider_risk_trend(current: DataFrame, rules=None) -> DataFrame:
+    """Each provider's four-rule score on its disputes to date, quarter by quarter.
+
+    For every quarter in which a provider filed, the provider summary is
+    recomputed over its disputes of that quarter and all earlier ones
+    (running sums per provider over quarter rows, and a running count of
+    states first seen), then scored with the dashboard rules, so one can see
+    in which quarter a provider crossed the flag cut-off.
+    """
+    rules = rules or RiskRules()
+    per_quarter = current.groupBy(PROVIDER, "quarter").agg(
+        M.rows().alias("n"), M.wins().alias("won"), M.decided().alias("decided"),
+        M.batched().alias("batched"))
+    first_seen = (current.where(F.col("state").isNotNull())
+                  .groupBy(PROVIDER, "state").agg(F.min("quarter").alias("quarter"))
+                  .groupBy(F.col(PROVIDER).alias("_p"), F.col("quarter").alias("_q"))
+                  .agg(F.count(F.lit(1)).alias("new_states")))
+    joined = per_quarter.join(
+        first_seen, F.col(PROVIDER).eqNullSafe(F.col("_p")) & (F.col("quarter") == F.col("_q")),
+        "left")
+    to_date = Window.partitionBy(PROVIDER).orderBy("quarter").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = joined.select(
+        PROVIDER, "quarter",
+        F.sum("n").over(to_date).alias("total_disputes"),
+        M.rate(F.sum("won").over(to_date), F.sum("decided").over(to_date)).alias("win_rate"),
+        M.rate(F.sum("batched").over(to_date), F.sum("n").over(to_date)).alias("batch_rate"),
+        F.coalesce(F.sum("new_states").over(to_date), F.lit(0)).cast("bigint")
+        .alias("states_count"))
+    score, labels = score_columns(rules)
+    return running.select(
+        PROVIDER, "quarter", "total_disputes", "win_rate", "batch_rate", "states_count",
+        score.alias("risk_score"), labels.alias("indicators"),
+        (score >= rules.min_score).alias("flagged"))

@@ -413,3 +413,8 @@ def export_state_providers(spark: SparkSession, data_dir: str,
 
 def export_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_export_report(spark, risk_flag_table(spark, data_dir), "risk_flags")
+
+
+def provider_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule score of every provider on its disputes to date, per quarter it filed in."""
+    return patterns.provider_risk_trend(current(spark, data_dir))
