@@ -1,95 +1,39 @@
 """Per-quarter dispute volume, win and batch rates, kept current from a stream.
 
-Each micro-batch of delivered rows is merged into a bucketed table of
-current disputes (``current_store``), which returns the versions of the
-batch's dispute ids before and after the merge.  Their contributions, the
-new ones added and the old ones subtracted, give exact signed deltas per
-quarter: a late row counts toward its own quarter, and a dispute re-delivered
-under a later quarter is retracted from the old quarter and added to the new.
-The deltas are added to the previous totals, a tiny table written as a new
-version per batch.
-
-Restart safety: totals are written and committed under the batch id before
-the current-disputes table is updated; a replayed batch whose totals are
-already committed only redoes the (idempotent) table update.  All the work
-is JVM-side DataFrame operations; no per-dispute Python runs.
+Deliveries stream in from an inbox in arrival order.  Counts per quarter are
+maintained incrementally (see ``incremental``): each micro-batch adds the
+new versions of its disputes and retracts the versions they replace, so
+late rows count toward their own quarter and a dispute re-delivered under a
+later quarter moves there.  All work is JVM-side DataFrame operations; no
+per-dispute Python runs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from disputelens.functions import measures as M
-from disputelens.schema import FILINGS
-from disputelens.streaming import current_store, versions
-
-TOTALS = T.StructType([
-    T.StructField("quarter", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("won", T.LongType()),
-    T.StructField("decided", T.LongType()),
-    T.StructField("batched", T.LongType()),
-])
-_COUNTS = ("n", "won", "decided", "batched")
-
-
-def _contributions(disputes: DataFrame, sign: int) -> DataFrame:
-    return disputes.groupBy("quarter").agg(
-        (M.rows() * sign).alias("n"), (M.wins() * sign).alias("won"),
-        (M.decided() * sign).alias("decided"), (M.batched() * sign).alias("batched"))
-
-
-def _sum_counts(df: DataFrame) -> DataFrame:
-    return df.groupBy("quarter").agg(*[F.sum(c).cast("long").alias(c) for c in _COUNTS])
-
-
-def totals_root(root: str) -> str:
-    return f"{root.rstrip('/')}/quarter_totals"
-
-
-def store_path(root: str) -> str:
-    return f"{root.rstrip('/')}/current"
-
+from disputelens.schema import SUMMARIES
+from disputelens.streaming import current_store, incremental
 
-def _handle(root: str, buckets: int):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        scratch = f"{root.rstrip('/')}/_scratch/batch={batch_id}"
-        merged = current_store.merge(spark, batch, store_path(root), scratch, buckets)
-        if not versions.is_committed(spark, totals_root(root), batch_id):
-            deltas = _contributions(merged.after, +1).unionByName(
-                _contributions(merged.before, -1))
-            previous = versions.read_latest(spark, totals_root(root), TOTALS, before=batch_id)
-            if previous is not None:
-                deltas = deltas.unionByName(previous)
-            (_sum_counts(deltas).coalesce(1).write.mode("overwrite")
-             .parquet(versions.version_path(totals_root(root), batch_id)))
-            versions.commit(spark, totals_root(root), batch_id)
-        current_store.commit(spark, scratch, store_path(root))
-    return handle
+DIMS = ("quarter",)
 
 
 def stream_quarter_volume(spark: SparkSession, inbox: str, root: str, checkpoint: str,
                           max_files_per_trigger: int | None = None,
                           buckets: int = current_store.DEFAULT_BUCKETS) -> None:
     """Process every file now in ``inbox`` (oldest first) and return when done."""
-    reader = spark.readStream.schema(FILINGS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(inbox).writeStream.foreachBatch(_handle(root, buckets))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    incremental.run(spark, inbox, checkpoint, incremental.batch_handler(root, DIMS, buckets),
+                    max_files_per_trigger)
 
 
 def quarter_volume(spark: SparkSession, root: str) -> DataFrame:
     """The current per-quarter volume and rates (quarters with disputes only)."""
-    totals = versions.read_latest(spark, totals_root(root), TOTALS)
-    if totals is None:
-        totals = spark.createDataFrame([], TOTALS)
-    return totals.where(F.col("n") > 0).select(
+    counts = incremental.latest_counts(spark, root)
+    if counts is None:
+        return spark.createDataFrame([], SUMMARIES["summary_quarterly"])
+    return counts.select(
         "quarter", F.col("n").alias("total_disputes"),
         M.rate(F.col("won"), F.col("decided")).alias("win_rate"),
         M.rate(F.col("batched"), F.col("n")).alias("batch_rate"))

@@ -1,17 +1,18 @@
 """Keep the published summaries current as delivered files arrive.
 
-A file-source stream watches an inbox of delivered dispute files.  Each
-micro-batch is merged into a bucketed table of current disputes
-(``current_store``: only the buckets its dispute ids fall in are rewritten),
-and the ten summary tables are then republished from that table as a new
-version; readers take the newest committed version, so they never see a
-partial build.  Progress lives in the stream's checkpoint: a replayed batch
-rewrites the same buckets and the same version, so a restart neither loses
-nor double-counts a row, and a run with no new file starts no batch.
-
-Summaries hold exact distinct counts and most-frequent values, so they are
-recomputed from the current-disputes table rather than kept as streaming
-aggregation state; the deduplication itself is incremental.
+Deliveries stream in from an inbox in arrival order.  Counts at the finest
+grain the ten summary tables share are maintained incrementally (see
+``incremental``): each micro-batch adds the new versions of its disputes
+and retracts the versions they replace.  After each batch all ten tables are
+rolled up from those counts and published as a new version; readers take
+the newest committed version, so they never see a partial build.  Work per
+arrival is proportional to the arrival plus the counts table, not to
+everything delivered so far.
+
+Progress lives in the stream's checkpoint: a replayed batch rewrites the
+same version, so a restart neither loses nor double-counts a row, and a run
+with no new file starts no batch and changes nothing.  The overview's build
+time defaults to the latest receipt counted so far.
 """
 
 from __future__ import annotations
@@ -20,30 +21,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from disputelens.schema import FILINGS, SUMMARIES
+from disputelens.operators import summaries
+from disputelens.schema import SUMMARIES
 from disputelens.sources import summary_store
-from disputelens.streaming import current_store, versions
+from disputelens.streaming import current_store, incremental, versions
 
 
 def published_root(root: str) -> str:
     return f"{root.rstrip('/')}/published"
 
 
-def store_path(root: str) -> str:
-    return f"{root.rstrip('/')}/current"
-
-
-def _publish_batch(root: str, as_of: dt.datetime | None, buckets: int):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        scratch = f"{root.rstrip('/')}/_scratch/batch={batch_id}"
-        current_store.merge(spark, batch, store_path(root), scratch, buckets)
-        current_store.commit(spark, scratch, store_path(root))
+def _publisher(root: str, as_of: dt.datetime | None):
+    def publish(spark: SparkSession, counts: DataFrame, batch_id: int) -> None:
         target = versions.version_path(published_root(root), batch_id)
-        summary_store.publish_summaries(current_store.read(spark, store_path(root)),
-                                        target, as_of)
+        for name, table in summaries.tables_from_base(counts, as_of).items():
+            table.write.mode("overwrite").parquet(summary_store.summary_path(target, name))
         versions.commit(spark, published_root(root), batch_id)
-    return handle
+    return publish
 
 
 def refresh_summaries(spark: SparkSession, inbox: str, root: str, checkpoint: str,
@@ -51,14 +45,9 @@ def refresh_summaries(spark: SparkSession, inbox: str, root: str, checkpoint: st
                       max_files_per_trigger: int | None = None,
                       buckets: int = current_store.DEFAULT_BUCKETS) -> None:
     """Process every file now in ``inbox`` (oldest first) and return when done."""
-    reader = spark.readStream.schema(FILINGS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(inbox).writeStream
-             .foreachBatch(_publish_batch(root, as_of, buckets))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    handler = incremental.batch_handler(root, summaries.BASE_GRAIN, buckets,
+                                        _publisher(root, as_of))
+    incremental.run(spark, inbox, checkpoint, handler, max_files_per_trigger)
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -51,9 +51,13 @@ def latest(spark: SparkSession, root: str) -> int | None:
     return None if row is None else row[0]
 
 
-def read_latest(spark: SparkSession, root: str, schema: T.StructType,
+def read_latest(spark: SparkSession, root: str, schema: T.StructType | None,
                 before: int | None = None) -> DataFrame | None:
-    """The newest committed output (optionally the newest before a version)."""
+    """The newest committed output (optionally the newest before a version).
+
+    Without a schema the one stored in the Parquet files is used (outputs
+    written by this library only).
+    """
     if before is None:
         v = latest(spark, root)
     else:
@@ -67,4 +71,5 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType,
             raise
     if v is None:
         return None
-    return spark.read.schema(schema).parquet(version_path(root, v))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(version_path(root, v))

@@ -54,6 +54,10 @@ def test_refresh_republishes_current_summaries(spark):
     refresh.refresh_summaries(spark, inbox, root + "/out", ckpt, buckets=4,
                               max_files_per_trigger=1)
     cur = dedupe.current_disputes(raw.drop("_arrival"))
-    for name, build in (("summary_providers", summaries.summary_providers),
-                        ("state_quarterly", summaries.state_quarterly)):
-        assert rows(refresh.read_published(spark, root + "/out", name)) == rows(build(cur))
+    for name in ("summary_providers", "summary_states", "summary_specialties", "summary_payers",
+                 "summary_quarterly", "state_providers", "state_specialties", "state_payers",
+                 "state_quarterly"):
+        build = getattr(summaries, name)
+        assert rows(refresh.read_published(spark, root + "/out", name)) == rows(build(cur)), name
+    overview = refresh.read_published(spark, root + "/out", "summary_overview").drop("last_updated")
+    assert rows(overview) == rows(summaries.summary_overview(cur).drop("last_updated"))
