@@ -384,30 +384,28 @@ def load_summary_or_empty(spark: SparkSession, data_dir: str,
 
 def csv_export_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
     path = f"{run_folder(spark, 'exports')}/{name}"
-    csv_export.write_csv(report, path, risk.report_order(), risk.REPORT_HEADINGS)
+    csv_export.export_risk_flags(report, path)
     return csv_export.read_csv(spark, path, RISK_REPORT)
 
 
 def export_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider summary as CSV under its stored column names, largest first."""
     path = f"{run_folder(spark, 'exports')}/providers"
-    csv_export.write_csv(providers(spark, data_dir), path,
-                         ranking.volume_order("provider_name"))
+    csv_export.export_providers(providers(spark, data_dir), path)
     return csv_export.read_csv(spark, path, SUMMARIES["summary_providers"])
 
 
 def export_states(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'exports')}/states"
-    csv_export.write_csv(summary_states(spark, data_dir), path, ranking.volume_order("state"))
+    csv_export.export_states(summary_states(spark, data_dir), path)
     return csv_export.read_csv(spark, path, SUMMARIES["summary_states"])
 
 
 def export_state_providers(spark: SparkSession, data_dir: str,
                            state: str = DEFAULT_STATE) -> DataFrame:
     """Every provider of one state (not only the top twenty) as ``<state>_providers``."""
-    path = f"{run_folder(spark, 'exports')}/{state}_providers"
-    rows = views.state_slice(state_providers(spark, data_dir), state)
-    csv_export.write_csv(rows, path, ranking.volume_order("provider_name"))
+    path = csv_export.export_state_providers(state_providers(spark, data_dir), state,
+                                             run_folder(spark, "exports"))
     return csv_export.read_csv(spark, path, SUMMARIES["state_providers"])
 
 

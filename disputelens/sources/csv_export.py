@@ -11,8 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from disputelens.operators.risk import REPORT_HEADINGS, report_order
+
 WRITE_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -47,3 +50,29 @@ def write_csv(df: DataFrame, path: str, order: Sequence[Column],
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with the given column names and types (by position)."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+
+
+def export_providers(providers: DataFrame, path: str) -> None:
+    """Every provider-summary column under its stored name, largest first."""
+    write_csv(providers, path, _largest("provider_name"))
+
+
+def export_states(states: DataFrame, path: str) -> None:
+    """Every state-summary column under its stored name, largest first."""
+    write_csv(states, path, _largest("state"))
+
+
+def export_state_providers(state_providers: DataFrame, state: str, folder: str) -> str:
+    """Every provider of one state (not only the top twenty) as ``<state>_providers``."""
+    path = f"{folder.rstrip('/')}/{state}_providers"
+    write_csv(state_providers.where(F.col("state") == state), path, _largest("provider_name"))
+    return path
+
+
+def export_risk_flags(flags: DataFrame, path: str) -> None:
+    """The flagged-provider report under its display headings, in rank order."""
+    write_csv(flags, path, report_order(), REPORT_HEADINGS)
+
+
+def _largest(key: str) -> list[Column]:
+    return [F.col("total_disputes").desc(), F.col(key).asc_nulls_last()]

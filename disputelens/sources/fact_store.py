@@ -68,3 +68,9 @@ def quarter_counts(stored: DataFrame) -> DataFrame:
     return stored.groupBy("quarter").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("source_file").contains("_supplement")).alias("supplement_rows"))
+
+
+def write_disputes(disputes: DataFrame, store: str) -> None:
+    """Persist typed dispute rows partitioned by quarter, replacing only the
+    quarters present in ``disputes`` (dynamic partition overwrite)."""
+    _write_by_quarter(disputes.select(*FILING_COLUMNS), store)
