@@ -344,7 +344,7 @@ def emerging_mill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     features = mill_model.filing_features(cur).persist()
     labels = mill_model.mill_labels(read_table(spark, data_dir, "case_reviews"))
     model = mill_model.fit(features, labels)
-    model.write().overwrite().save(run_folder(spark, "mill-model"))
+    model.write().save(run_folder(spark, "mill-model"))
     return mill_model.score(model, features)
 
 

@@ -40,11 +40,14 @@ READ_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, order: Sequence[Column],
               headings: dict[str, str] | None = None) -> None:
-    """Write ``df`` sorted by ``order`` as CSV under ``path``, optionally renaming headers."""
+    """Write ``df`` sorted by ``order`` as CSV under a new ``path``, optionally renaming headers.
+
+    An existing ``path`` is an error: an export never replaces files it did not make.
+    """
     out = df.orderBy(*order)
     if headings:
         out = out.select(*[out[c].alias(headings.get(c, c)) for c in df.columns])
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
