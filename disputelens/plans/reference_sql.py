@@ -55,6 +55,8 @@ def statement(name: str) -> str:
     """The complete DuckDB statement for one job."""
     body = _expand(_read(f"{name}.sql"))
     ctes = ",\n".join(f"{n} AS (\n{_read(f)}\n)" for n, f in BLOCKS)
+    if body[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE {ctes},\n{body[14:].lstrip()}"
     if body[:4].upper() == "WITH":
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
