@@ -1,7 +1,7 @@
 -- Current disputes: per dispute_id the greatest row by quarter, received_at,
--- then the remaining columns in table order, null lowest.
+-- then the remaining columns in table order, null lowest.  Times are plain UTC.
 SELECT * EXCLUDE (_rn) FROM (
-  SELECT *, row_number() OVER (
+  SELECT * REPLACE (timezone('UTC', received_at) AS received_at), row_number() OVER (
     PARTITION BY dispute_id
     ORDER BY quarter DESC, received_at DESC, dispute_id DESC, source_file DESC NULLS LAST,
              initiated_on DESC NULLS LAST, provider_name DESC NULLS LAST,
