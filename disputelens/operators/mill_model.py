@@ -6,7 +6,7 @@ describe only how the number files disputes, aggregated per number on
 Spark.  A logistic regression on standardised features is fitted with Spark
 ML (distributed, one pass per optimiser iteration) and applied to every
 well-formed provider number.  Numbers whose decimal digit sum is divisible by
-five are held out of training so the score can be judged on them.
+five are held out of training so the score can be evaluated on them.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def held_out_auc(scores: DataFrame, labels: DataFrame) -> float:
     """Area under the ROC curve on the held-out labelled numbers."""
-    judged = (scores.join(labels, "provider_npi")
-              .where(is_held_out(F.col("provider_npi")))
-              .select(F.col("mill_probability").alias("rawPrediction"), "label"))
-    return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(judged)
+    held_out = (scores.join(labels, "provider_npi")
+                .where(is_held_out(F.col("provider_npi")))
+                .select(F.col("mill_probability").alias("rawPrediction"), "label"))
+    return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held_out)

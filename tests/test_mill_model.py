@@ -20,10 +20,10 @@ def test_held_out_auc(spark):
     d = data_dir("sf0.1")
     scores = jobs.emerging_mill_model(spark, d)
     labels = mill_model.mill_labels(read_table(spark, d, "case_reviews"))
-    judged = (scores.join(labels, "provider_npi")
-              .where(mill_model.is_held_out(F.col("provider_npi")))
-              .groupBy("label").count().collect())
-    assert all(r["count"] >= 10 for r in judged) and len(judged) == 2
+    held_out = (scores.join(labels, "provider_npi")
+                .where(mill_model.is_held_out(F.col("provider_npi")))
+                .groupBy("label").count().collect())
+    assert all(r["count"] >= 10 for r in held_out) and len(held_out) == 2
     assert mill_model.held_out_auc(scores, labels) >= 0.75
     probs = scores.agg(F.min("mill_probability"), F.max("mill_probability")).collect()[0]
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
