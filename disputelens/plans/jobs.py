@@ -334,14 +334,24 @@ def most_shared_npi(cur: DataFrame) -> str:
 
 
 def related_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return entity_groups.related_entity_groups(materialise(spark, current(spark, data_dir),
-                                                           "current-disputes"))
+    """Groups of provider names tied by shared provider numbers.
+
+    Only the distinct (name, number) pairs of current disputes are kept, as a
+    table in the shared folder, so the iterative component search never
+    re-derives current disputes.
+    """
+    pairs = current(spark, data_dir).select("provider_name", "provider_npi").distinct()
+    return entity_groups.related_entity_groups(materialise(spark, pairs, "name-number-pairs"))
 
 
 def emerging_mill_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the mill model on closed reviews, store it, and score every provider number."""
-    cur = materialise(spark, current(spark, data_dir), "current-disputes")
-    features = mill_model.filing_features(cur).persist()
+    """Fit the mill model on closed reviews, store it, and score every provider number.
+
+    The per-number features are computed once and stored; fitting (several
+    passes) and scoring read that small table.
+    """
+    features = materialise(spark, mill_model.filing_features(current(spark, data_dir)),
+                           "mill-features")
     labels = mill_model.mill_labels(read_table(spark, data_dir, "case_reviews"))
     model = mill_model.fit(features, labels)
     model.write().save(run_folder(spark, "mill-model"))
