@@ -20,9 +20,14 @@ def current_disputes(filings: DataFrame) -> DataFrame:
     Written as a grouped ``max`` over a struct rather than a ranking window so
     that Spark combines versions map-side before the shuffle: a dispute that
     arrives in millions of copies is reduced inside each input task instead
-    of landing whole in one reducer.  Running it on its own output is a no-op.
+    of landing whole in one reducer.  The grouping leads with a 64-bit hash
+    of the id (a function of it, so the groups are unchanged): dispute numbers
+    share long common prefixes, and a numeric leading key lets the sorts of
+    the sort-based aggregation compare by prefix instead of whole strings.
+    Running it on its own output is a no-op.
     """
     version = F.struct(*[F.col(c) for c in VERSION_ORDER])
-    return (filings.groupBy("dispute_id")
+    return (filings.withColumn("_id_hash", F.xxhash64("dispute_id"))
+            .groupBy("_id_hash", "dispute_id")
             .agg(F.max(version).alias("_v"))
             .select(*[F.col("_v").getField(c).alias(c) for c in FILING_COLUMNS]))
