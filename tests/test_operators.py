@@ -150,3 +150,21 @@ def test_exposure_levels_add_up_and_keep_null_specialty_apart(spark):
     ps = {r.specialty: (r.disputes, r.loss_rate) for r in by_level["payer_specialty"]}
     assert ps == {None: (3, 100.0), "S": (2, 0.0)}
     assert by_level["payer"][0].specialty is None and by_level["payer"][0].state is None
+
+
+def test_dossier_nests_views_consistently(spark):
+    from disputelens.operators import investigate, risk
+    rows = (many(4, 0, provider_name="a", quarter="2023-Q1", state="TX", payer_name="P1")
+            + many(2, 10, provider_name="a", quarter="2023-Q3", state="FL", payer_name=None)
+            + many(3, 20, provider_name=None, quarter="2023-Q2", state=None))
+    cur = filings(spark, rows)
+    provs = summaries.summary_providers(cur)
+    out = {r.provider_name: r for r in
+           investigate.provider_dossier(cur, provs, risk.risk_scores(provs)).collect()}
+    assert set(out) == {"a", None}
+    a = out["a"]
+    assert a.total_disputes == 6 and a.risk_score == 10  # every decided dispute won
+    assert [t.quarter for t in a.timeline] == ["2023-Q1", "2023-Q3"]
+    assert sum(f.disputes for f in a.footprint) == 6
+    assert {(m.payer_name, m.disputes) for m in a.payer_mix} == {("P1", 4), (None, 2)}
+    assert out[None].footprint[0].state is None
