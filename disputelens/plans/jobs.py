@@ -371,8 +371,7 @@ def ingest_dispute_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered row into a fresh fact store; returns the stored rows."""
     root = run_folder(spark, "fact-store")
     fact_store.load_deliveries(read_filings(spark, data_dir),
-                               read_table(spark, data_dir, "state_codes"),
-                               f"{root}/disputes", f"{root}/quarantine")
+                               read_table(spark, data_dir, "state_codes"), f"{root}/disputes")
     return fact_store.read_store(spark, f"{root}/disputes")
 
 

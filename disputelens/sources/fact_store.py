@@ -1,9 +1,13 @@
-"""The typed fact store: valid delivered rows, partitioned by quarter.
-
-Rows breaking a load rule go to a quarantine beside it with all their
-columns and the reasons.  Both are written with dynamic partition overwrite,
-so loading a quarter again replaces exactly that quarter's partition and
-leaves every other quarter's files untouched; loading the same rows twice
+"""The typed fact store: delivered rows, partitioned by quarter, with their load checks.
+
+Every delivered row is stored once with ``reasons``, the load rules it
+breaks: valid rows (no reasons) form the fact table, and the rest form the
+quarantine, kept with all their columns.  Both live in one table written in
+a single pass (no caching of the delivery), partitioned by the quarter taken
+from the delivered file's name.  Writes use dynamic partition overwrite, so
+loading a quarter again replaces exactly that quarter, valid and quarantined
+rows together (no stale quarantine survives a corrected delivery), every
+other quarter's files stay as they were, and loading the same rows twice
 gives the same store.
 """
 
@@ -17,6 +21,8 @@ from disputelens.functions import rules
 from disputelens.operators import quality
 from disputelens.schema import FILING_COLUMNS, FILINGS
 
+STORED = T.StructType(FILINGS.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
+
 
 def _write_by_quarter(df: DataFrame, path: str) -> None:
     # No shuffle by quarter: a quarter can hold a large share of all rows, so
@@ -25,42 +31,40 @@ def _write_by_quarter(df: DataFrame, path: str) -> None:
      .partitionBy("quarter").parquet(path))
 
 
-def load_deliveries(deliveries: DataFrame, state_codes: DataFrame, store: str,
-                    quarantine_path: str) -> None:
-    """Check delivered rows, write valid ones to ``store`` and the rest to ``quarantine_path``.
+def load_deliveries(deliveries: DataFrame, state_codes: DataFrame, store: str) -> None:
+    """Check delivered rows and store them by quarter, invalid ones set aside with reasons.
 
     ``quarter`` is taken from the delivered file's name.  Every quarter that
-    occurs in ``deliveries`` is replaced whole in both tables.
+    occurs in ``deliveries`` is replaced whole.
     """
     checked = quality.with_reasons(deliveries, state_codes).withColumn(
         "quarter", F.coalesce(rules.quarter_from_file(F.col("source_file")), F.col("quarter")))
-    checked = checked.persist()
-    try:
-        _write_by_quarter(checked.where(F.size("reasons") == 0).select(*FILING_COLUMNS), store)
-        _write_by_quarter(checked.where(F.size("reasons") > 0), quarantine_path)
-    finally:
-        checked.unpersist()
+    _write_by_quarter(checked.select(*[f.name for f in STORED.fields]), store)
+
+
+def _stored(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(STORED).parquet(store)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The stored valid rows with the declared column order and types."""
-    return spark.read.schema(FILINGS).parquet(store).select(*FILING_COLUMNS)
+    """The valid stored rows with the declared column order and types."""
+    return _stored(spark, store).where(F.size("reasons") == 0).select(*FILING_COLUMNS)
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType(FILINGS.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
-    return spark.read.schema(schema).parquet(path)
+def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """The stored rows that break a load rule, with all their columns and the reasons."""
+    return _stored(spark, store).where(F.size("reasons") > 0)
 
 
 def reload_quarter(deliveries: DataFrame, state_codes: DataFrame, store: str,
-                   quarantine_path: str, quarter: str) -> None:
+                   quarter: str) -> None:
     """Replace one quarter of the store with a corrected delivery of that quarter.
 
     Only the rows whose file names that quarter are loaded; the partition
     overwrite is dynamic, so no other quarter's files are touched.
     """
     rows = deliveries.where(rules.quarter_from_file(F.col("source_file")) == quarter)
-    load_deliveries(rows, state_codes, store, quarantine_path)
+    load_deliveries(rows, state_codes, store)
 
 
 def quarter_counts(stored: DataFrame) -> DataFrame:
@@ -71,6 +75,7 @@ def quarter_counts(stored: DataFrame) -> DataFrame:
 
 
 def write_disputes(disputes: DataFrame, store: str) -> None:
-    """Persist typed dispute rows partitioned by quarter, replacing only the
-    quarters present in ``disputes`` (dynamic partition overwrite)."""
-    _write_by_quarter(disputes.select(*FILING_COLUMNS), store)
+    """Persist typed, already checked dispute rows partitioned by quarter, replacing
+    only the quarters present in ``disputes`` (dynamic partition overwrite)."""
+    _write_by_quarter(disputes.select(*FILING_COLUMNS).withColumn(
+        "reasons", F.array().cast("array<string>")), store)

@@ -49,11 +49,11 @@ def test_ingest_law_and_idempotence(spark):
     codes = read_table(spark, data_dir("odd"), "state_codes")
     root = fresh()
     for _ in range(2):
-        fact_store.load_deliveries(raw, codes, root + "/d", root + "/q")
+        fact_store.load_deliveries(raw, codes, root + "/d")
     stored = fact_store.read_store(spark, root + "/d")
     invalid = quality.validate_dispute_rows(raw, codes).count()
     assert stored.count() + invalid == raw.count()
-    assert fact_store.read_quarantine(spark, root + "/q").count() == invalid
+    assert fact_store.read_quarantine(spark, root + "/d").count() == invalid
 
 
 def test_reload_touches_only_its_quarter(spark):
@@ -62,7 +62,7 @@ def test_reload_touches_only_its_quarter(spark):
     root = fresh()
     store = root + "/d"
     fact_store.load_deliveries(raw.where(~F.col("source_file").contains("_supplement")), codes,
-                               store, root + "/q")
+                               store)
 
     def files():
         out = {}
@@ -74,7 +74,7 @@ def test_reload_touches_only_its_quarter(spark):
         return out
 
     before = files()
-    fact_store.reload_quarter(raw, codes, store, root + "/q", "2024-Q2")
+    fact_store.reload_quarter(raw, codes, store, "2024-Q2")
     after = files()
     untouched = {p: t for p, t in before.items() if "quarter=2024-Q2" not in p}
     assert all(after.get(p) == t for p, t in untouched.items())
@@ -95,3 +95,16 @@ def test_publish_and_read_back(spark):
     assert summary_store.read_summary_or_empty(spark, missing, "summary_payers").count() == 0
     with pytest.raises(RuntimeError):
         summary_store.read_summary_or_empty(spark, missing, "summary_overview")
+
+
+def test_corrected_delivery_leaves_no_stale_quarantine(spark):
+    raw = read_filings(spark, data_dir("odd"))
+    codes = read_table(spark, data_dir("odd"), "state_codes")
+    store = fresh() + "/d"
+    fact_store.load_deliveries(raw, codes, store)
+    q = "2024-Q1"
+    assert fact_store.read_quarantine(spark, store).where(F.col("quarter") == q).count() > 0
+    corrected = quality.valid_rows(raw, codes)
+    fact_store.reload_quarter(corrected, codes, store, q)
+    assert fact_store.read_quarantine(spark, store).where(F.col("quarter") == q).count() == 0
+    assert fact_store.read_quarantine(spark, store).where(F.col("quarter") != q).count() > 0
