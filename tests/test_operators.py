@@ -168,3 +168,11 @@ def test_dossier_nests_views_consistently(spark):
     assert sum(f.disputes for f in a.footprint) == 6
     assert {(m.payer_name, m.disputes) for m in a.payer_mix} == {("P1", 4), (None, 2)}
     assert out[None].footprint[0].state is None
+
+
+def test_dedupe_of_a_hot_dispute_across_partitions(spark):
+    hot = [row(dispute_id="HOT")] * 3000 + [row(dispute_id="HOT", quarter="2024-Q3")] * 2000
+    rest = many(500, 0)
+    df = filings(spark, hot + rest).repartition(16)
+    cur = {r.dispute_id: r for r in dedupe.current_disputes(df).collect()}
+    assert len(cur) == 501 and cur["HOT"].quarter == "2024-Q3"

@@ -61,3 +61,29 @@ def test_refresh_republishes_current_summaries(spark):
         assert rows(refresh.read_published(spark, root + "/out", name)) == rows(build(cur)), name
     overview = refresh.read_published(spark, root + "/out", "summary_overview").drop("last_updated")
     assert rows(overview) == rows(summaries.summary_overview(cur).drop("last_updated"))
+
+
+def test_replayed_batch_after_a_crash_counts_once(spark, monkeypatch):
+    from disputelens.streaming import current_store, incremental
+
+    raw, keys = arrivals(spark, "sf0.001")
+    root = tempfile.mkdtemp(prefix="replay-")
+    handle = incremental.batch_handler(root, ("quarter",), 4)
+    batches = [raw.where(F.col("_arrival") == k).select(*FILING_COLUMNS) for k in keys]
+    handle(batches[0], 0)
+    real_commit = current_store.commit
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("executor lost")  # made up for the test
+
+    # Batch 1 fails after its counts are committed, before the table update.
+    monkeypatch.setattr(current_store, "commit", crash)
+    try:
+        handle(batches[1], 1)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(current_store, "commit", real_commit)
+    for i, b in enumerate(batches[1:], start=1):
+        handle(b, i)          # batch 1 is replayed, later batches run once
+    want = rows(summaries.summary_quarterly(dedupe.current_disputes(raw.drop("_arrival"))))
+    assert rows(quarter_volume.quarter_volume(spark, root)) == want
