@@ -37,154 +37,189 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider summary over current disputes, the input of most provider views."""
     return summaries.summary_providers(current(spark, data_dir))
 
 
 # -- deduplication and the ten summaries ------------------------------------
 
 def dedupe_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current disputes: the latest delivered version of every dispute."""
     return current(spark, data_dir)
 
 
 def summary_overview(spark: SparkSession, data_dir: str,
                      as_of: dt.datetime | None = None) -> DataFrame:
+    """One headline row: disputes, provider win rate, batch rate, total fees, quarters covered, build time."""
     return summaries.summary_overview(current(spark, data_dir), as_of)
 
 
 def summary_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per filing provider: disputes, win and batch rates, states reached, top specialty, national share."""
     return providers(spark, data_dir)
 
 
 def summary_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state value: disputes, win rate, national share and the provider filing most there."""
     return summaries.summary_states(current(spark, data_dir))
 
 
 def summary_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per specialty: disputes, win rate and national share."""
     return summaries.summary_specialties(current(spark, data_dir))
 
 
 def summary_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per insurer: disputes brought against it and its loss rate."""
     return summaries.summary_payers(current(spark, data_dir))
 
 
 def summary_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter: disputes, win rate and batch rate."""
     return summaries.summary_quarterly(current(spark, data_dir))
 
 
 def state_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispute count per (state, provider)."""
     return summaries.state_providers(current(spark, data_dir))
 
 
 def state_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispute count per (state, specialty)."""
     return summaries.state_specialties(current(spark, data_dir))
 
 
 def state_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispute count per (state, payer)."""
     return summaries.state_payers(current(spark, data_dir))
 
 
 def state_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispute count per (state, quarter)."""
     return summaries.state_quarterly(current(spark, data_dir))
 
 
 # -- rankings and views --------------------------------------------------------
 
 def top_states(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` states with the most disputes, ranked."""
     return ranking.top_states(summary_states(spark, data_dir), n)
 
 
 def top_providers(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The ``n`` providers with the most disputes, ranked."""
     return ranking.top_providers(providers(spark, data_dir), n)
 
 
 def top_specialties(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` specialties with the most disputes, ranked, with win rates."""
     return ranking.top_specialties(summary_specialties(spark, data_dir), n)
 
 
 def specialty_win_rates(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """Win rates of the ``n`` largest specialties, highest rate first."""
     return ranking.specialty_win_rates(summary_specialties(spark, data_dir), n)
 
 
 def top_payers(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The ``n`` insurers facing the most disputes, ranked."""
     return ranking.top_payers(summary_payers(spark, data_dir), n)
 
 
 def payer_loss_rates(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """Loss rates of the ``n`` largest insurers, highest rate first."""
     return ranking.payer_loss_rates(summary_payers(spark, data_dir), n)
 
 
 def state_top_providers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """For every state, its ``n`` largest providers, ranked."""
     return ranking.state_top_providers(state_providers(spark, data_dir), n)
 
 
 def state_top_specialties(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every state, its ``n`` largest specialties, ranked."""
     return ranking.state_top_specialties(state_specialties(spark, data_dir), n)
 
 
 def state_top_payers(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """For every state, its ``n`` largest insurers, ranked."""
     return ranking.state_top_payers(state_payers(spark, data_dir), n)
 
 
 def specialty_mix(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` largest specialties as shares of those ``n``."""
     return ranking.specialty_mix(summary_specialties(spark, data_dir), n)
 
 
 def state_specialty_mix(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per state, its ``n`` largest specialties as shares of those ``n``."""
     return ranking.state_specialty_mix(state_specialties(spark, data_dir), n)
 
 
 def overview_kpis(spark: SparkSession, data_dir: str,
                   as_of: dt.datetime | None = None) -> DataFrame:
+    """The six headline values formatted for display."""
     return views.overview_kpis(summary_overview(spark, data_dir, as_of))
 
 
 def provider_concentration(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Sum of the stored shares of the ``n`` largest providers."""
     return views.provider_concentration(providers(spark, data_dir), n)
 
 
 def state_share(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """One state's stored national share (none when absent)."""
     return views.state_share(summary_states(spark, data_dir), state)
 
 
 def state_profile(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """One state's disputes, win rate and national share, formatted."""
     return views.state_profile(summary_states(spark, data_dir), state)
 
 
 def state_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state value, largest first, for the drill-down selector."""
     return views.state_options(summary_states(spark, data_dir))
 
 
 def provider_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider summary under display headings."""
     return views.provider_table(providers(spark, data_dir))
 
 
 def state_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state summary under display headings."""
     return views.state_table(summary_states(spark, data_dir))
 
 
 def state_trend(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """One state's quarterly dispute counts, oldest first."""
     return views.state_trend(state_quarterly(spark, data_dir), state)
 
 
 # -- search --------------------------------------------------------------------
 
 def search_providers(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
+    """Provider-summary rows whose name contains ``term`` (ignoring case; % and _ are wildcards)."""
     return search.search_providers(providers(spark, data_dir), term)
 
 
 def search_preview(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM,
                    n: int = 5) -> DataFrame:
+    """Match count and the first ``n`` matching names, cut to 35 characters."""
     return search.search_preview(providers(spark, data_dir), term, n)
 
 
 def search_by_pattern(spark: SparkSession, data_dir: str,
                       pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Provider-summary rows whose name matches a regular expression."""
     return search.search_by_pattern(providers(spark, data_dir), pattern)
 
 
 def filtered_provider_summary(spark: SparkSession, data_dir: str,
                               quarters=DEFAULT_FILTER_QUARTERS, specialties=None,
                               states=DEFAULT_FILTER_STATES, payers=None) -> DataFrame:
+    """The provider summary over disputes narrowed by quarter, specialty, state and payer lists."""
     kept = search.filter_disputes(current(spark, data_dir), quarters, specialties, states, payers)
     return summaries.summary_providers(kept)
 
@@ -192,6 +227,7 @@ def filtered_provider_summary(spark: SparkSession, data_dir: str,
 # -- risk ------------------------------------------------------------------------
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule points and fired indicators for every provider."""
     return risk.risk_scores(providers(spark, data_dir))
 
 
@@ -201,6 +237,7 @@ def risk_flag_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many providers the risk report flags (one row)."""
     return risk.flagged_count(risk_flag_table(spark, data_dir))
 
 
@@ -210,22 +247,27 @@ def risk_flag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extreme_pricing(spark: SparkSession, data_dir: str, pct: float = 500) -> DataFrame:
+    """Providers whose offers exceed ``pct``% of the benchmark price."""
     return patterns.extreme_pricing(current(spark, data_dir), pct)
 
 
 def volume_spikes(spark: SparkSession, data_dir: str, pct: float = 200) -> DataFrame:
+    """Provider-quarters growing more than ``pct``% over the previous calendar quarter."""
     return patterns.volume_spikes(current(spark, data_dir), pct)
 
 
 def geographic_expansion(spark: SparkSession, data_dir: str, new_states: int = 5) -> DataFrame:
+    """Provider-quarters, after the first, adding more than ``new_states`` states."""
     return patterns.geographic_expansion(current(spark, data_dir), new_states)
 
 
 def payer_targeting(spark: SparkSession, data_dir: str, pct: float = 50) -> DataFrame:
+    """Provider-payer pairs holding more than ``pct``% of the provider's disputes."""
     return patterns.payer_targeting(current(spark, data_dir), pct)
 
 
 def extended_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 0-100 score: rule points plus pricing and pattern points."""
     cur = current(spark, data_dir)
     return patterns.extended_risk_scores(
         risk.risk_scores(summaries.summary_providers(cur)), patterns.extreme_pricing(cur),
@@ -234,41 +276,49 @@ def extended_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_quarter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Covered quarters in which a provider filed nothing."""
     return patterns.provider_quarter_gaps(current(spark, data_dir))
 
 
 # -- provider investigation ----------------------------------------------------------
 
 def provider_timeline(spark: SparkSession, data_dir: str, provider: str | None = None) -> DataFrame:
+    """Per provider and quarter: disputes, rates and growth."""
     return investigate.provider_timeline(current(spark, data_dir), provider)
 
 
 def provider_footprint(spark: SparkSession, data_dir: str,
                        provider: str | None = None) -> DataFrame:
+    """Per provider and state: disputes, share, first and last quarter."""
     return investigate.provider_footprint(current(spark, data_dir), provider)
 
 
 def provider_payer_mix(spark: SparkSession, data_dir: str,
                        provider: str | None = None) -> DataFrame:
+    """Per provider and payer: disputes, share and win rate."""
     return investigate.provider_payer_mix(current(spark, data_dir), provider)
 
 
 def provider_financials(spark: SparkSession, data_dir: str,
                         provider: str | None = None) -> DataFrame:
+    """Per provider: average price and offers, offers against the price, total fees."""
     return investigate.provider_financials(current(spark, data_dir), provider)
 
 
 def industry_benchmark(spark: SparkSession, data_dir: str,
                        provider: str | None = None) -> DataFrame:
+    """Per provider: its rates and offer level beside those over all disputes."""
     return investigate.industry_benchmark(current(spark, data_dir), provider)
 
 
 def peer_benchmark(spark: SparkSession, data_dir: str, provider: str | None = None) -> DataFrame:
+    """Per provider: rates against peers sharing its top specialty, and a volume percentile."""
     cur = current(spark, data_dir)
     return investigate.peer_benchmark(cur, summaries.summary_providers(cur), provider)
 
 
 def provider_dossier(spark: SparkSession, data_dir: str, provider: str | None = None) -> DataFrame:
+    """One nested investigation record per provider."""
     cur = current(spark, data_dir)
     provs = summaries.summary_providers(cur)
     return investigate.provider_dossier(cur, provs, risk.risk_scores(provs), provider)
@@ -277,42 +327,51 @@ def provider_dossier(spark: SparkSession, data_dir: str, provider: str | None =
 # -- pricing, fees and exposure ----------------------------------------------------------
 
 def qpa_offer_analysis(spark: SparkSession, data_dir: str, by=("specialty",)) -> DataFrame:
+    """Per group (default specialty): average price and offers, offers against the price."""
     return financial.qpa_offer_analysis(current(spark, data_dir), by)
 
 
 def fee_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter: arbitrator fee count, total, average and running total."""
     return financial.fee_tracking(current(spark, data_dir))
 
 
 def payer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disputes and loss rate per payer, payer-specialty, payer-state and all three."""
     return financial.payer_exposure(current(spark, data_dir))
 
 
 def approx_provider_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (state, quarter): exact disputes and estimated distinct providers."""
     return approximate.approx_provider_reach(current(spark, data_dir))
 
 
 def offer_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per specialty: approximate median and 90th percentile of offer / price."""
     return approximate.offer_ratio_quantiles(current(spark, data_dir))
 
 
 # -- delivery checks ---------------------------------------------------------------------
 
 def validate_dispute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered row breaking a load rule, with the rules it breaks."""
     return quality.validate_dispute_rows(read_filings(spark, data_dir),
                                          read_table(spark, data_dir, "state_codes"))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: rows, distinct disputes, exact repeats, invalid rows, receipt span."""
     return quality.load_audit(read_filings(spark, data_dir),
                               read_table(spark, data_dir, "state_codes"))
 
 
 def late_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter: rows delivered more than 30 days after the quarter's first delivery."""
     return quality.late_filings(read_filings(spark, data_dir))
 
 
 def unregistered_npi_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider numbers on disputes that the registry lacks or had withdrawn."""
     return quality.unregistered_npi_filings(current(spark, data_dir),
                                             read_table(spark, data_dir, "provider_registry"))
 
@@ -392,6 +451,7 @@ def load_summary_or_empty(spark: SparkSession, data_dir: str,
 
 
 def csv_export_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """Write a flagged-provider report as CSV under a new folder and read it back."""
     path = f"{run_folder(spark, 'exports')}/{name}"
     csv_export.export_risk_flags(report, path)
     return csv_export.read_csv(spark, path, RISK_REPORT)
@@ -405,6 +465,7 @@ def export_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State summary as CSV under its stored column names, largest first."""
     path = f"{run_folder(spark, 'exports')}/states"
     csv_export.export_states(summary_states(spark, data_dir), path)
     return csv_export.read_csv(spark, path, SUMMARIES["summary_states"])
@@ -419,6 +480,7 @@ def export_state_providers(spark: SparkSession, data_dir: str,
 
 
 def export_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagged-provider report as CSV under its display headings, in rank order."""
     return csv_export_report(spark, risk_flag_table(spark, data_dir), "risk_flags")
 
 
