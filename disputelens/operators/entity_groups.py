@@ -51,12 +51,15 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     current = (edges.where(F.col("x") != F.col("y"))
                .select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y"))
                .distinct().checkpoint())
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = (nxt.join(current, ["x", "y"], "left_anti").limit(1).count()
-                   + current.join(nxt, ["x", "y"], "left_anti").limit(1).count())
-        current = nxt
-        if changed == 0:
+        nxt_size = nxt.count()
+        # Both are sets: equal sizes and no new edge mean nothing changed.
+        changed = (nxt_size != size
+                   or nxt.join(current, ["x", "y"], "left_anti").limit(1).count() > 0)
+        current, size = nxt, nxt_size
+        if not changed:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
