@@ -14,42 +14,77 @@ from pyspark.sql import functions as F
 from disputelens.functions import measures as M
 from disputelens.functions.calendar import quarter_index
 from disputelens.operators.risk import RiskRules, score_columns
+from disputelens.schema import MONEY_SUM
 
 PROVIDER = "provider_name"
 
 
-def extreme_pricing(current: DataFrame, pct: float = 500) -> DataFrame:
-    """Providers whose offers, summed over priced disputes, exceed ``pct``% of the summed price."""
+# The grain all detectors share: their inputs roll up from counts at it.
+PATTERN_GRAIN = (PROVIDER, "quarter", "state", "payer_name")
+
+
+def pattern_counts(current: DataFrame, *dims: str) -> DataFrame:
+    """Additive counts per ``dims`` (default ``PATTERN_GRAIN``) for the detectors.
+
+    Counting once at the shared grain lets a job run every detector from one
+    small table instead of one pass over the disputes per detector.
+    """
     ok = M.priced("provider_offer")
-    per = current.groupBy(PROVIDER).agg(
-        F.count_if(ok).alias("priced_disputes"),
-        M.offer_pct_of_qpa("provider_offer").alias("offer_pct_of_qpa"))
+    return current.groupBy(*(dims or PATTERN_GRAIN)).agg(
+        M.rows().alias("n"), M.wins().alias("won"), M.decided().alias("decided"),
+        M.batched().alias("batched"), F.count_if(ok).alias("priced"),
+        F.sum(F.when(ok, F.col("provider_offer"))).cast(MONEY_SUM).alias("offer_sum"),
+        F.sum(F.when(ok, F.col("qpa"))).cast(MONEY_SUM).alias("qpa_sum"))
+
+
+def rule_inputs(counts: DataFrame) -> DataFrame:
+    """Per provider: the summary values the four dashboard rules read."""
+    return counts.groupBy(PROVIDER).agg(
+        F.sum("n").alias("total_disputes"),
+        M.rate(F.sum("won"), F.sum("decided")).alias("win_rate"),
+        M.rate(F.sum("batched"), F.sum("n")).alias("batch_rate"),
+        F.count_distinct("state").alias("states_count"))
+
+
+def pricing_from_counts(counts: DataFrame, pct: float = 500) -> DataFrame:
+    per = counts.groupBy(PROVIDER).agg(
+        F.sum("priced").alias("priced_disputes"),
+        F.round(F.try_divide(F.lit(100.0) * F.sum("offer_sum").cast("double"),
+                             F.sum("qpa_sum").cast("double")), 1).alias("offer_pct_of_qpa"))
     return per.where((F.col("priced_disputes") > 0) & (F.col("offer_pct_of_qpa") > pct))
 
 
-def provider_quarter_counts(current: DataFrame) -> DataFrame:
+def extreme_pricing(current: DataFrame, pct: float = 500) -> DataFrame:
+    """Providers whose offers, summed over priced disputes, exceed ``pct``% of the summed price."""
+    return pricing_from_counts(pattern_counts(current, PROVIDER), pct)
+
+
+def provider_quarter_counts(counts: DataFrame) -> DataFrame:
     """Per (provider, quarter): disputes ``n`` and the count of the previous calendar quarter.
 
     ``prev`` is null when the provider had no disputes in that quarter.
     """
-    counts = (current.groupBy(PROVIDER, "quarter").agg(M.rows().alias("n"))
-              .withColumn("_qi", quarter_index(F.col("quarter"))))
+    per = (counts.groupBy(PROVIDER, "quarter").agg(F.sum("n").alias("n"))
+           .withColumn("_qi", quarter_index(F.col("quarter"))))
     w = Window.partitionBy(PROVIDER).orderBy("_qi").rangeBetween(-1, -1)
-    return counts.withColumn("prev", F.sum("n").over(w))
+    return per.withColumn("prev", F.sum("n").over(w))
 
 
-def volume_spikes(current: DataFrame, pct: float = 200) -> DataFrame:
-    """Provider-quarters whose count grew by more than ``pct``% over the previous calendar quarter."""
-    c = provider_quarter_counts(current)
+def spikes_from_counts(counts: DataFrame, pct: float = 200) -> DataFrame:
+    c = provider_quarter_counts(counts)
     spike = (F.col("prev") > 0) & (F.col("n") > F.col("prev") * (1 + pct / 100.0))
     return c.where(spike).select(
         PROVIDER, "quarter", F.col("n").alias("disputes"), F.col("prev").alias("prev_disputes"),
         M.rate(F.col("n") - F.col("prev"), F.col("prev")).alias("growth_pct"))
 
 
-def geographic_expansion(current: DataFrame, new_states: int = 5) -> DataFrame:
-    """Provider-quarters after the provider's first that add more than ``new_states`` new states."""
-    first_seen = (current.where(F.col("state").isNotNull())
+def volume_spikes(current: DataFrame, pct: float = 200) -> DataFrame:
+    """Provider-quarters whose count grew by more than ``pct``% over the previous calendar quarter."""
+    return spikes_from_counts(pattern_counts(current, PROVIDER, "quarter"), pct)
+
+
+def expansion_from_counts(counts: DataFrame, new_states: int = 5) -> DataFrame:
+    first_seen = (counts.where(F.col("state").isNotNull())
                   .groupBy(PROVIDER, "state").agg(F.min("quarter").alias("quarter")))
     per_quarter = first_seen.groupBy(PROVIDER, "quarter").agg(
         F.count(F.lit(1)).alias("new_states"))
@@ -59,9 +94,13 @@ def geographic_expansion(current: DataFrame, new_states: int = 5) -> DataFrame:
             .select(PROVIDER, "quarter", "new_states"))
 
 
-def payer_targeting(current: DataFrame, pct: float = 50) -> DataFrame:
-    """Provider-payer pairs holding more than ``pct``% of the provider's disputes."""
-    pairs = current.groupBy(PROVIDER, "payer_name").agg(M.rows().alias("disputes"))
+def geographic_expansion(current: DataFrame, new_states: int = 5) -> DataFrame:
+    """Provider-quarters after the provider's first that add more than ``new_states`` new states."""
+    return expansion_from_counts(pattern_counts(current, PROVIDER, "state", "quarter"), new_states)
+
+
+def targeting_from_counts(counts: DataFrame, pct: float = 50) -> DataFrame:
+    pairs = counts.groupBy(PROVIDER, "payer_name").agg(F.sum("n").alias("disputes"))
     total = F.sum("disputes").over(Window.partitionBy(PROVIDER))
     return (pairs.withColumn("provider_disputes", total)
             .where(F.col("payer_name").isNotNull()
@@ -70,6 +109,11 @@ def payer_targeting(current: DataFrame, pct: float = 50) -> DataFrame:
                     M.rate(F.col("disputes"), F.col("provider_disputes")).alias("share_pct")))
 
 
+def payer_targeting(current: DataFrame, pct: float = 50) -> DataFrame:
+    """Provider-payer pairs holding more than ``pct``% of the provider's disputes."""
+    return targeting_from_counts(pattern_counts(current, PROVIDER, "payer_name"), pct)
+
+
 def provider_quarter_gaps(current: DataFrame) -> DataFrame:
     """Covered quarters in which a (named) provider filed nothing.
 

@@ -267,12 +267,17 @@ def payer_targeting(spark: SparkSession, data_dir: str, pct: float = 50) -> Data
 
 
 def extended_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 0-100 score: rule points plus pricing and pattern points."""
-    cur = current(spark, data_dir)
+    """The 0-100 score: rule points plus pricing and pattern points.
+
+    The disputes are counted once at the grain the detectors share and the
+    counts stored; the rules and all four detectors read that small table.
+    """
+    counts = materialise(spark, patterns.pattern_counts(current(spark, data_dir)),
+                         "pattern-counts")
     return patterns.extended_risk_scores(
-        risk.risk_scores(summaries.summary_providers(cur)), patterns.extreme_pricing(cur),
-        patterns.volume_spikes(cur), patterns.geographic_expansion(cur),
-        patterns.payer_targeting(cur))
+        risk.risk_scores(patterns.rule_inputs(counts)), patterns.pricing_from_counts(counts),
+        patterns.spikes_from_counts(counts), patterns.expansion_from_counts(counts),
+        patterns.targeting_from_counts(counts))
 
 
 def provider_quarter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
