@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup (in rows) that is shipped to every executor.
-BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def bounded(lookup: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``lookup`` marked for broadcast when it has at most ``limit`` rows.
+    """``lookup`` as a broadcast table when it has at most ``limit`` rows.
 
-    The size is measured, not estimated: a ``limit(limit + 1)`` count runs
-    first.  Above the bound the lookup is returned unmarked and the join
-    falls back to a shuffle join (which adaptive execution may still turn
-    into a broadcast from runtime statistics).
+    The size is measured, not estimated: at most ``limit + 1`` rows are
+    fetched once.  When they fit, the join uses exactly those rows (so a
+    lookup derived from a large table is computed once, not again inside the
+    join).  Above the bound the lookup is returned unchanged and the join
+    stays a shuffle join (which adaptive execution may still turn into a
+    broadcast from runtime statistics).
     """
-    if lookup.limit(limit + 1).count() <= limit:
-        return F.broadcast(lookup)
+    rows = lookup.limit(limit + 1).collect()
+    if len(rows) <= limit:
+        return F.broadcast(lookup.sparkSession.createDataFrame(rows, lookup.schema))
     return lookup

@@ -63,8 +63,8 @@ def load_audit(filings: DataFrame, state_codes: DataFrame) -> DataFrame:
 def late_filings(filings: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per quarter: rows delivered more than 30 days after the quarter's first delivery."""
     first = bounded(filings.groupBy(F.col("quarter").alias("_q"))
-                    .agg(F.min("received_at").alias("first_received")))
-    delay = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("first_received")))
+                    .agg(F.unix_micros(F.min("received_at")).alias("_first_us")))
+    delay = F.unix_micros(F.col("received_at")) - F.col("_first_us")
     late = delay > F.lit(late_after_seconds * 1_000_000)
     return (filings.join(first, F.col("quarter").eqNullSafe(F.col("_q")))
             .groupBy("quarter").agg(
