@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from disputelens.llm import language_id, mixing, near_duplicates, packing, passages, token_files
+from disputelens.llm import (
+    impact_search,
+    language_id,
+    markov_model,
+    mixing,
+    near_duplicates,
+    packing,
+    passages,
+    token_files,
+    vectors,
+)
 from disputelens.session import run_folder
 
 
@@ -61,3 +71,21 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has as well, exactly or nearly."""
     return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its links to nearly equal ones of the same label, and its group."""
+    return vectors.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    return impact_search.search(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh, chosen by a checksum of the id, is held out of the training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = markov_model.score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("trained_on")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
