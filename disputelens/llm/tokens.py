@@ -3,7 +3,7 @@
 Byte-level and word BPE tokenizers never merge across the point where white
 space follows another character, nor where a comma or full stop follows a
 letter.  A text is cut at those points; each distinct piece is encoded once per
-task and then looked up.  Texts in which such cuts could matter (rare control
+worker process and then looked up.  Texts in which such cuts could matter (rare control
 characters, text that Unicode normalisation would change) are encoded whole.
 """
 
@@ -12,6 +12,8 @@ from __future__ import annotations
 import itertools
 import os
 import re
+import sys
+import types
 import unicodedata
 from collections.abc import Callable, Iterator
 
@@ -24,7 +26,13 @@ from disputelens.llm.tables import pieces, stored
 
 PIECE = re.compile(r"\s*[^\W\d_]+(?=[\s.,])|\s*\S+|\s+")
 UNSAFE = re.compile("[\x1c-\x1f\x85]")
-CACHED_PIECES = 1_000_000  # entries kept per task; beyond it the cache starts afresh
+CACHED_PIECES = 1_000_000  # entries kept per process; beyond it the cache starts afresh
+JOINED = 2_000  # plain words encoded in one call
+
+
+def worker_state() -> dict:
+    """What a Python worker process keeps from one task to the next."""
+    return sys.modules.setdefault("_disputelens_worker", types.ModuleType("_disputelens_worker")).__dict__
 
 
 class TextEncoder:
@@ -36,9 +44,13 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # in a text their strings are ordinary text
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = worker_state().setdefault(("pieces", definition), {})
 
     def _learn(self, parts: list[str]) -> None:
+        plain = [p for p in parts if p[0] == " " and p[1:].isalpha()]
+        for at in range(0, len(plain), JOINED):
+            self._learn_joined(plain[at:at + JOINED])
+        parts = [p for p in parts if p not in self.known]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         flat = np.fromiter(itertools.chain.from_iterable(found), "<u4").tobytes()
         at = 0
@@ -47,6 +59,14 @@ class TextEncoder:
             self.known[part] = flat[at:end]
             at = end
 
+    def _learn_joined(self, parts: list[str]) -> None:
+        """Encode words as one text and cut its ids where the tokenizer starts a new word."""
+        joined = self.tokenizer.encode("".join(parts), add_special_tokens=False)
+        cuts = np.flatnonzero(np.diff(np.array([-1, *joined.word_ids, -1]))) * 4
+        if len(cuts) == len(parts) + 1:
+            ids = np.array(joined.ids, "<u4").tobytes()
+            self.known.update((p, ids[a:b]) for p, a, b in zip(parts, cuts.tolist(), cuts[1:].tolist()))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [[t] if UNSAFE.search(t) or not unicodedata.is_normalized("NFC", t)
                else PIECE.findall(t) for t in texts]
