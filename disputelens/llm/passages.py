@@ -172,9 +172,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     seeds = stored(texts.mapInArrow(_seeds, "seed bigint, doc_id bigint, word int, byte int"), "seeds")
-    earliest = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "word", "byte")).alias("source"),
-                                          F.max("doc_id").alias("latest"))
-                .where("source.doc_id < latest").select("seed", "source"))
+    # Stored, so that Spark can split the join where one seed has very many rows.
+    earliest = stored(seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "word", "byte")).alias("source"),
+                                                F.max("doc_id").alias("latest"))
+                      .where("source.doc_id < latest").select("seed", "source"), "shared-seeds")
     hits = (seeds.join(earliest, "seed").where("doc_id > source.doc_id")
             .groupBy("doc_id", F.col("source.doc_id").alias("source_id"))
             .agg(F.collect_list(F.struct("word", "byte", F.col("source.word").alias("source_word"),
