@@ -171,7 +171,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
     repeats within one document (or rows sharing an id) don't count.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    seeds = stored(texts.mapInArrow(_seeds, "seed bigint, doc_id bigint, word int, byte int"), "seeds")
+    # Found again for each of their two uses: that costs less than storing them.
+    seeds = texts.mapInArrow(_seeds, "seed bigint, doc_id bigint, word int, byte int")
     # Stored, so that Spark can split the join where one seed has very many rows.
     earliest = stored(seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "word", "byte")).alias("source"),
                                                 F.max("doc_id").alias("latest"))
@@ -213,15 +214,16 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, threshold: float = 0.8,
 
     A document with no word left is dropped; other rows and columns stay as they are.
     """
-    spans = (repeated_passages(docs, min_words, threshold, id_column, text_column)
-             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
+    spans = stored(repeated_passages(docs, min_words, threshold, id_column, text_column)
+                   .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "end")).alias("_spans")), "repeats")
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([t if s is None else without_passages(t, [(x["start"], x["end"]) for x in s])
+        return pd.Series([None if s is None else without_passages(t, [(x["start"], x["end"]) for x in s])
                           for t, s in zip(texts, found)], dtype=object)
 
-    joined = docs.join(spans, F.col(id_column) == F.col("_doc"), "left")
-    changed = joined.where("_spans is not null").withColumn(text_column, cut(text_column, "_spans"))
-    same = joined.where("_spans is null")
-    return (changed.where(F.col(text_column).rlike(r"[\p{L}\p{N}]")).unionByName(same)).select(*docs.columns)
+    changed = F.col("_spans").isNotNull()
+    left = cut(F.when(changed, F.col(text_column)), "_spans")  # texts without repeats stay in the JVM
+    return (docs.join(spans, F.col(id_column) == F.col("_doc"), "left").withColumn("_left", left)
+            .where(~changed | F.col("_left").rlike(r"[\p{L}\p{N}]"))
+            .withColumn(text_column, F.when(changed, F.col("_left")).otherwise(F.col(text_column))).select(*docs.columns))
