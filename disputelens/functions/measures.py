@@ -19,6 +19,17 @@ def rate(numerator: Column | str, denominator: Column | str) -> Column:
     return F.round(F.try_divide(F.lit(100.0) * _col(numerator), _col(denominator)), 1)
 
 
+def money_pct(part: Column, whole: Column) -> Column:
+    """``100 * part / whole`` of exact sums, rounded half up to one decimal.
+
+    The division is done on whole numbers, so a value that lies exactly half-way
+    is never rounded down; null when ``whole`` is not positive.
+    """
+    part, whole = part.cast("decimal(30,2)"), whole.cast("decimal(30,2)")
+    tenths = F.call_function("div", F.lit(2000) * F.abs(part) + whole, F.lit(2) * whole)
+    return F.when(whole > 0, F.when(part < 0, -tenths).otherwise(tenths) / F.lit(10.0))
+
+
 def rows() -> Column:
     """Number of rows in the group."""
     return F.count(F.lit(1))
@@ -57,9 +68,7 @@ def priced(offer: str) -> Column:
 def offer_pct_of_qpa(offer: str) -> Column:
     """Offers as a percentage of the benchmark price, ratio of exact sums over priced rows."""
     ok = priced(offer)
-    return F.round(F.try_divide(
-        F.lit(100.0) * F.sum(F.when(ok, F.col(offer))).cast("double"),
-        F.sum(F.when(ok, F.col("qpa"))).cast("double")), 1)
+    return money_pct(F.sum(F.when(ok, F.col(offer))), F.sum(F.when(ok, F.col("qpa"))))
 
 
 def diff(a: Column | str, b: Column | str) -> Column:

@@ -65,15 +65,15 @@ def benchmark_counts(current: DataFrame) -> DataFrame:
     return current.groupBy(PROVIDER).agg(
         M.rows().alias("n"), M.wins().alias("won"), M.decided().alias("decided"),
         M.batched().alias("batched"),
-        F.sum(F.when(ok, F.col("provider_offer"))).cast("double").alias("offer_sum"),
-        F.sum(F.when(ok, F.col("qpa"))).cast("double").alias("qpa_sum"))
+        F.sum(F.when(ok, F.col("provider_offer"))).alias("offer_sum"),
+        F.sum(F.when(ok, F.col("qpa"))).alias("qpa_sum"))
 
 
 def _rates(prefix: str = "") -> list:
     return [
         M.rate(F.col("won"), F.col("decided")).alias(prefix + "win_rate"),
         M.rate(F.col("batched"), F.col("n")).alias(prefix + "batch_rate"),
-        M.rate(F.col("offer_sum"), F.col("qpa_sum")).alias(prefix + "offer_pct"),
+        M.money_pct(F.col("offer_sum"), F.col("qpa_sum")).alias(prefix + "offer_pct"),
     ]
 
 

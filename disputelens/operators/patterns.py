@@ -49,8 +49,7 @@ def rule_inputs(counts: DataFrame) -> DataFrame:
 def pricing_from_counts(counts: DataFrame, pct: float = 500) -> DataFrame:
     per = counts.groupBy(PROVIDER).agg(
         F.sum("priced").alias("priced_disputes"),
-        F.round(F.try_divide(F.lit(100.0) * F.sum("offer_sum").cast("double"),
-                             F.sum("qpa_sum").cast("double")), 1).alias("offer_pct_of_qpa"))
+        M.money_pct(F.sum("offer_sum"), F.sum("qpa_sum")).alias("offer_pct_of_qpa"))
     return per.where((F.col("priced_disputes") > 0) & (F.col("offer_pct_of_qpa") > pct))
 
 
@@ -72,7 +71,7 @@ def provider_quarter_counts(counts: DataFrame) -> DataFrame:
 
 def spikes_from_counts(counts: DataFrame, pct: float = 200) -> DataFrame:
     c = provider_quarter_counts(counts)
-    spike = (F.col("prev") > 0) & (F.col("n") > F.col("prev") * (1 + pct / 100.0))
+    spike = (F.col("prev") > 0) & (F.col("n") * 100 > F.col("prev") * F.lit(100 + pct))
     return c.where(spike).select(
         PROVIDER, "quarter", F.col("n").alias("disputes"), F.col("prev").alias("prev_disputes"),
         M.rate(F.col("n") - F.col("prev"), F.col("prev")).alias("growth_pct"))

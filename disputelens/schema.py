@@ -107,3 +107,7 @@ SUMMARIES = {
 
 RISK_REPORT = _schema(
     "entity string, disputes bigint, win_rate_text string, threat_level int, indicators string")
+
+# Delivered text that could not be read into its column.
+UNREAD = T.StructField("unread", T.ArrayType(T.StructType([
+    T.StructField("column", T.StringType()), T.StructField("value", T.StringType())])))

@@ -41,7 +41,7 @@ def shared_root(spark: SparkSession) -> str:
 
     On a cluster this setting must name storage every executor can reach.
     Only a local-mode session without the setting gets a fresh private folder
-    (the situation of unit tests), which is then registered as its setting.
+    (the situation of unit tests), which Spark then uses for checkpoints.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -53,7 +53,6 @@ def shared_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage "
             "reachable from every executor")
     root = tempfile.mkdtemp(prefix="disputelens-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -32,6 +32,7 @@ READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "nullValue": "\u0000",  # only a missing value is null; quoted empty text stays text
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",

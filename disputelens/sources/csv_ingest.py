@@ -2,10 +2,11 @@
 
 Delivered files may order (or name) their columns differently, and a
 multi-file CSV read binds columns by position, so each delivery is read on
-its own with its header, renamed to the fact columns, converted with
-``try_cast`` (a malformed value becomes null and the row can be quarantined
-by the load rules instead of failing the job), and the deliveries are then
-stacked by column name.  The quarter comes from the delivered file's name.
+its own with its header, renamed to the fact columns and converted with
+``try_cast``, and the deliveries are then stacked by column name.  What can't
+be read is kept as delivered in ``unread``: values that are not of their
+column's type, and whole lines with too many or too few fields.  The fact store
+sets such rows aside.  The quarter comes from the delivered file's name.
 """
 
 from __future__ import annotations
@@ -14,9 +15,12 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from disputelens.functions.rules import quarter_from_file
-from disputelens.schema import FILING_COLUMNS, FILINGS
+from disputelens.schema import FILING_COLUMNS, FILINGS, UNREAD
+
+BROKEN_LINE = "_broken_line"
 
 READ_OPTIONS = {
     "header": "true",
@@ -45,14 +49,19 @@ def read_dispute_csv(spark: SparkSession, path: str, file_name: str | None = Non
     ``column_map`` maps delivered header names to fact column names;
     ``file_name`` is the delivered file's name when ``path`` does not end in it.
     """
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
+    header = spark.read.options(**READ_OPTIONS).csv(path).columns
+    fields = [T.StructField(c, T.StringType()) for c in [*header, BROKEN_LINE]]
+    raw = (spark.read.schema(T.StructType(fields)).options(**READ_OPTIONS)
+           .option("columnNameOfCorruptRecord", BROKEN_LINE).csv(path))
     raw = raw.select(*[F.col(f"`{c}`").alias((column_map or {}).get(c, c)) for c in raw.columns])
     present = set(raw.columns)
     name = F.lit(file_name) if file_name else F.col("_metadata.file_name")
-    columns = []
+    columns, unread = [], [F.struct(F.lit("line").alias("column"), F.col(BROKEN_LINE).alias("value"))]
     for field in FILINGS.fields:
         if field.name in present:
             value = F.col(field.name).try_cast(field.dataType)
+            lost = F.when(value.isNull(), F.col(field.name))
+            unread.append(F.struct(F.lit(field.name).alias("column"), lost.alias("value")))
         elif field.name == "source_file":
             value = name
         elif field.name == "quarter":
@@ -60,7 +69,7 @@ def read_dispute_csv(spark: SparkSession, path: str, file_name: str | None = Non
         else:
             value = F.lit(None).cast(field.dataType)
         columns.append(value.alias(field.name))
-    return raw.select(*columns)
+    return raw.select(*columns, F.filter(F.array(*unread), lambda u: u["value"].isNotNull()).alias("unread"))
 
 
 def read_dispute_csvs(spark: SparkSession, deliveries: Iterable[tuple[str, str | None]],
@@ -68,5 +77,5 @@ def read_dispute_csvs(spark: SparkSession, deliveries: Iterable[tuple[str, str |
     """All deliveries, each given as ``(path, delivered file name or None)``."""
     frames = [read_dispute_csv(spark, p, n, column_map) for p, n in deliveries]
     if not frames:
-        return spark.createDataFrame([], FILINGS)
-    return union_quarters(*frames).select(*FILING_COLUMNS)
+        return spark.createDataFrame([], T.StructType([*FILINGS.fields, UNREAD]))
+    return union_quarters(*frames).select(*FILING_COLUMNS, "unread")

@@ -13,15 +13,16 @@ gives the same store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from disputelens.functions import rules
 from disputelens.operators import quality
-from disputelens.schema import FILING_COLUMNS, FILINGS
+from disputelens.schema import FILING_COLUMNS, FILINGS, UNREAD
+from disputelens.session import run_folder
 
-STORED = T.StructType(FILINGS.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
+STORED = T.StructType(FILINGS.fields + [T.StructField("reasons", T.ArrayType(T.StringType())), UNREAD])
 
 
 def _write_by_quarter(df: DataFrame, path: str) -> None:
@@ -31,15 +32,45 @@ def _write_by_quarter(df: DataFrame, path: str) -> None:
      .partitionBy("quarter").parquet(path))
 
 
+def _quarter() -> Column:
+    """The quarter a row is stored under: that of its file's name, else its own."""
+    return F.coalesce(rules.quarter_from_file(F.col("source_file")), F.col("quarter"))
+
+
+def _checked(deliveries: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Delivered rows as they are stored; text that could not be read is a reason of its own."""
+    if "unread" not in deliveries.columns:
+        deliveries = deliveries.withColumn("unread", F.array().cast(UNREAD.dataType))
+    lost = F.when(F.size("unread") > 0, F.array(F.lit("unreadable"))).otherwise(F.array().cast("array<string>"))
+    checked = (quality.with_reasons(deliveries, state_codes)
+               .withColumn("reasons", F.concat("reasons", lost)).withColumn("quarter", _quarter()))
+    return checked.select(*[f.name for f in STORED.fields])
+
+
 def load_deliveries(deliveries: DataFrame, state_codes: DataFrame, store: str) -> None:
     """Check delivered rows and store them by quarter, invalid ones set aside with reasons.
 
     ``quarter`` is taken from the delivered file's name.  Every quarter that
     occurs in ``deliveries`` is replaced whole.
     """
-    checked = quality.with_reasons(deliveries, state_codes).withColumn(
-        "quarter", F.coalesce(rules.quarter_from_file(F.col("source_file")), F.col("quarter")))
-    _write_by_quarter(checked.select(*[f.name for f in STORED.fields]), store)
+    _write_by_quarter(_checked(deliveries, state_codes), store)
+
+
+def add_deliveries(deliveries: DataFrame, state_codes: DataFrame, store: str) -> None:
+    """Add delivered files to an existing store, such as a supplement that arrives alone.
+
+    Rows of the same quarters from other files stay; a file that is delivered
+    again replaces its earlier rows.  The new contents of the quarters are
+    staged first, since they are partly read from what they replace.
+    """
+    spark = deliveries.sparkSession
+    staged = run_folder(spark, "added-deliveries")
+    _checked(deliveries, state_codes).write.parquet(f"{staged}/new")
+    new = spark.read.schema(STORED).parquet(f"{staged}/new")
+    kept = (_stored(spark, store).join(new.select("quarter").distinct(), "quarter", "left_semi")
+            .join(new.select("source_file").distinct(), "source_file", "left_anti"))
+    new.unionByName(kept).write.parquet(f"{staged}/quarters")
+    _write_by_quarter(spark.read.schema(STORED).parquet(f"{staged}/quarters"), store)
 
 
 def _stored(spark: SparkSession, store: str) -> DataFrame:
@@ -60,10 +91,10 @@ def reload_quarter(deliveries: DataFrame, state_codes: DataFrame, store: str,
                    quarter: str) -> None:
     """Replace one quarter of the store with a corrected delivery of that quarter.
 
-    Only the rows whose file names that quarter are loaded; the partition
+    Only the rows that are stored under that quarter are loaded; the partition
     overwrite is dynamic, so no other quarter's files are touched.
     """
-    rows = deliveries.where(rules.quarter_from_file(F.col("source_file")) == quarter)
+    rows = deliveries.where(_quarter() == quarter)
     load_deliveries(rows, state_codes, store)
 
 
@@ -72,10 +103,3 @@ def quarter_counts(stored: DataFrame) -> DataFrame:
     return stored.groupBy("quarter").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("source_file").contains("_supplement")).alias("supplement_rows"))
-
-
-def write_disputes(disputes: DataFrame, store: str) -> None:
-    """Persist typed, already checked dispute rows partitioned by quarter, replacing
-    only the quarters present in ``disputes`` (dynamic partition overwrite)."""
-    _write_by_quarter(disputes.select(*FILING_COLUMNS).withColumn(
-        "reasons", F.array().cast("array<string>")), store)

@@ -18,8 +18,7 @@ def spark():
     session = build_session("local[4]", app_name="disputelens-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="disputelens-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="disputelens-tests-"))
     yield session
 
 

@@ -33,3 +33,27 @@ def test_columns_by_name_quarter_from_file_and_bad_amount(spark):
     assert out["DSP-2"].qpa is None and out["DSP-2"].provider_won is None
     assert out["DSP-2"].provider_name == "  padded "
     assert out["DSP-2"].state is None
+
+
+def test_unreadable_text_is_set_aside_and_nothing_is_lost(spark, tmp_path):
+    """The delivered lines are made up; three of them are broken on purpose."""
+    from disputelens.sources import csv_ingest, fact_store
+
+    codes = spark.createDataFrame([("TX", "Texas", "South", False)],
+                                  "code string, state_name string, region string, is_territory boolean")
+
+    def deliver(name, *lines):
+        (tmp_path / name).write_text("dispute_id,provider_name,state,qpa,provider_won\n" + "\n".join(lines) + "\n")
+        return csv_ingest.read_dispute_csvs(spark, [(str(tmp_path / name), None)])
+
+    store = str(tmp_path / "store")
+    fact_store.load_deliveries(deliver("idr_2024_q1.csv", "D1,Care,TX,10.00,true", "D2,Care,TX,12x,true",
+                                       "D3,Care, Inc,TX,1.00,true", "D4,Care,TX,5.00,yes!"), codes, store)
+    for _ in range(2):  # a supplement arrives alone, then again
+        fact_store.add_deliveries(deliver("idr_2024_q1_supplement.csv", "D5,Care,TX,7.00,false"), codes, store)
+    assert {r.dispute_id for r in fact_store.read_store(spark, store).collect()} == {"D1", "D5"}
+    aside = {r.dispute_id: r for r in fact_store.read_quarantine(spark, store).collect()}
+    assert set(aside) == {"D2", "D3", "D4"} and all("unreadable" in r.reasons for r in aside.values())
+    assert [(u.column, u.value) for u in aside["D2"].unread] == [("qpa", "12x")]
+    assert aside["D3"].unread[0].value == "D3,Care, Inc,TX,1.00,true"
+    assert fact_store.read_store(spark, store).count() == 2
