@@ -26,7 +26,7 @@ from disputelens.llm.tables import pieces, stored
 
 PIECE = re.compile(r"\s*[^\W\d_]+(?=[\s.,])|\s*\S+|\s+")
 UNSAFE = re.compile("[\x1c-\x1f\x85]")
-CACHED_PIECES = 1_000_000  # entries kept per process; beyond it the cache starts afresh
+CACHED_PIECES = 300_000  # entries (about 60 MB) kept per process; beyond it the cache starts afresh
 JOINED = 2_000  # plain words encoded in one call
 
 
