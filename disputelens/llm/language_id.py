@@ -14,10 +14,12 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from disputelens.llm.tables import ROWS_AT_ONCE
+
 SAMPLE_TEXTS = 400  # about as many labelled texts per language are fetched to learn from
 TEXT_CHARS = 2_000  # of which so many characters are used,
 SAMPLE_CHARS = 30_000  # up to this total per language
@@ -148,11 +150,11 @@ def guess_language(text: Column, model: LanguageModel) -> Column:
     """
     shared = SparkSession.getActiveSession().sparkContext.broadcast(vars(model))
 
-    @F.pandas_udf("lang_pred string, score double")
-    def guess(column: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang_pred string, score double")
+    def guess(column: pa.Array) -> pa.Array:
         known, out = LanguageModel(**shared.value), []
-        for at in range(0, len(column), 1_000):
-            texts = [_to_symbols(t or "", known.symbols) for t in column.iloc[at:at + 1_000]]
+        for at in range(0, len(column), ROWS_AT_ONCE):
+            texts = [_to_symbols(t or "", known.symbols) for t in column.slice(at, ROWS_AT_ONCE).to_pylist()]
             if not known.languages:
                 out += [(UNKNOWN, 0.0)] * len(texts)
                 continue
@@ -165,6 +167,7 @@ def guess_language(text: Column, model: LanguageModel) -> Column:
                 else:
                     second = ranked[i, 1] if len(known.languages) > 1 else math.inf
                     out.append((known.languages[best[i]], float(1 - ranked[i, 0] / second)))
-        return pd.DataFrame(out, columns=["lang_pred", "score"])
+        return pa.StructArray.from_arrays([pa.array([o[0] for o in out], pa.string()),
+                                           pa.array([o[1] for o in out], pa.float64())], ["lang_pred", "score"])
 
     return guess(text)
