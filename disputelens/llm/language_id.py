@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from disputelens.llm.tables import ROWS_AT_ONCE
+from disputelens.llm.tables import ROWS_AT_ONCE, ship_few_rows
 
 SAMPLE_TEXTS = 400  # about as many labelled texts per language are fetched to learn from
 TEXT_CHARS = 2_000  # of which so many characters are used,
@@ -148,7 +148,9 @@ def guess_language(text: Column, model: LanguageModel) -> Column:
     Null text, or text without a letter, is ``und`` with score 0.  The score is
     the share by which the winner's cost lies below the runner-up's.
     """
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(vars(model))
+    spark = SparkSession.getActiveSession()
+    ship_few_rows(spark)
+    shared = spark.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("lang_pred string, score double")
     def guess(column: pa.Array) -> pa.Array:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from disputelens.llm.tables import pieces, stored
+from disputelens.llm.tables import pieces, ship_few_rows, stored
 from disputelens.llm.words import GOLD, mix, shingles, word_hashes
 from disputelens.operators.entity_groups import connected_components
 
@@ -123,6 +123,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_column: str = "d
     in a class of its own; one of fewer than five words counts as one shingle.
     Rows that repeat an id share its class.  Other columns are ignored.
     """
+    ship_few_rows(docs.sparkSession)
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"),
                        F.col(text_column).cast("string").alias("text"))
     signed = stored(rows.mapInArrow(

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from disputelens.llm.tables import pieces, stored
+from disputelens.llm.tables import pieces, ship_few_rows, stored
 from disputelens.llm.words import shingles, word_hashes
 
 SEED_WORDS = 5
@@ -170,6 +170,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
     occurrence has no row.  Null, empty and short texts have no passages, and
     repeats within one document (or rows sharing an id) don't count.
     """
+    ship_few_rows(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     # Found again for each of their two uses: that costs less than storing them.
     seeds = texts.mapInArrow(_seeds, "seed bigint, doc_id bigint, word int, byte int")

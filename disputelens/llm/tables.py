@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from disputelens.session import run_folder
 
@@ -19,6 +19,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def ship_few_rows(spark: SparkSession) -> None:
+    """Send few rows at a time to Python workers, as whole texts can be long.
+
+    Spark's default of 10,000 texts is held several times over, in the executor
+    and in the worker.  A batch size that the session sets itself stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting, "0") == "0":
+        spark.conf.set(setting, str(2 * ROWS_AT_ONCE))
+
+
 def pieces(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """Cut batches into smaller ones, so that Python objects of only a few rows exist at a time."""
     for batch in batches:

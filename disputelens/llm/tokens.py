@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from disputelens.llm.tables import pieces, stored
+from disputelens.llm.tables import pieces, ship_few_rows, stored
 
 PIECE = re.compile(r"\s*[^\W\d_]+(?=[\s.,])|\s*\S+|\s+")
 UNSAFE = re.compile("[\x1c-\x1f\x85]")
@@ -98,6 +98,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int,
     in ``numbered``, from the token counts of successive rows of one task.
     The tokenizer file is read once here and sent to the tasks.
     """
+    ship_few_rows(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
     end = np.array([end_id], "<u4").tobytes()
