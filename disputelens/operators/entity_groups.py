@@ -15,7 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from disputelens.functions import measures as M
 from disputelens.functions.rules import valid_npi
+from disputelens.operators import risk
+from disputelens.operators.summaries import roll_up
 from disputelens.session import ensure_checkpoint_dir
 
 # Node ids: names sort before numbers, so a component's smallest id is its
@@ -91,3 +94,31 @@ def related_entity_groups(current: DataFrame) -> DataFrame:
         F.expr("substring(component, 2)").alias("group_id"),
         F.col("group_names").cast("bigint"),
         F.coalesce(F.col("group_npis"), F.lit(0)).cast("bigint").alias("group_npis"))
+
+
+def group_risk_scores(counts: DataFrame, groups: DataFrame,
+                      rules: risk.RiskRules = risk.RiskRules()) -> DataFrame:
+    """The four risk rules applied to each group of related names as if it were one filer.
+
+    ``counts`` are dispute counts per provider name and state (or finer),
+    ``groups`` the result of ``related_entity_groups``.  ``hidden`` marks a
+    flagged group none of whose names reaches the cut-off alone.
+    """
+    grouped = counts.join(groups.select("provider_name", "group_id", "group_names"), "provider_name")
+    score, labels = risk.score_columns(rules)
+
+    def scored(*keys: str) -> DataFrame:
+        return roll_up(grouped, *keys, "state").groupBy(*keys).agg(
+            F.sum("n").alias("total_disputes"),
+            M.rate(F.sum("won"), F.sum("decided")).alias("win_rate"),
+            M.rate(F.sum("batched"), F.sum("n")).alias("batch_rate"),
+            F.count("state").alias("states_count"),
+        ).withColumns({"risk_score": score, "indicators": labels})
+
+    top = (scored("group_id", "provider_name").groupBy("group_id")
+           .agg(F.max("risk_score").alias("top_name_score")))
+    flagged = F.col("risk_score") >= rules.min_score
+    return scored("group_id", "group_names").join(top, "group_id").select(
+        "group_id", "group_names", "total_disputes", "win_rate", "batch_rate", "states_count",
+        "risk_score", "indicators", flagged.alias("flagged"), "top_name_score",
+        (flagged & (F.col("top_name_score") < rules.min_score)).alias("hidden"))

@@ -7,7 +7,7 @@ filter reaches the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from disputelens.functions import measures as M
@@ -151,7 +151,7 @@ def peer_benchmark(current: DataFrame, providers: DataFrame,
 
 def provider_dossier(current: DataFrame, providers: DataFrame, scores: DataFrame,
                      provider: str | None = None) -> DataFrame:
-    """One investigation report per provider: summary, score, finances, benchmark and
+    """One investigation report per provider: summary, score, finances, industry and peer benchmarks, and
     the quarter, state and payer views nested as sorted arrays of structs.
 
     Each nested array holds at most one entry per quarter, state or payer of
@@ -164,7 +164,7 @@ def provider_dossier(current: DataFrame, providers: DataFrame, scores: DataFrame
         return df.groupBy(F.col(PROVIDER).alias("_k")).agg(
             F.array_sort(F.collect_list(F.struct(*fields))).alias(name))
 
-    def keyed(df: DataFrame, *cols: str) -> DataFrame:
+    def keyed(df: DataFrame, *cols: str | Column) -> DataFrame:
         return df.select(F.col(PROVIDER).alias("_k"), *cols)
 
     parts = [
@@ -173,6 +173,10 @@ def provider_dossier(current: DataFrame, providers: DataFrame, scores: DataFrame
               "provider_offer_pct_of_qpa", "payer_offer_pct_of_qpa", "total_fees"),
         keyed(industry_benchmark(current, provider), "all_win_rate", "all_batch_rate",
               "offer_pct", "all_offer_pct", "win_diff", "batch_diff", "offer_diff"),
+        keyed(peer_benchmark(current, providers, provider), "peer_providers", "peer_win_rate",
+              "peer_batch_rate", "peer_offer_pct", F.col("win_diff").alias("peer_win_diff"),
+              F.col("batch_diff").alias("peer_batch_diff"),
+              F.col("offer_diff").alias("peer_offer_diff"), "volume_percentile"),
         nest(provider_timeline(cur), "timeline", "quarter"),
         nest(provider_footprint(cur), "footprint", "state"),
         nest(provider_payer_mix(cur), "payer_mix", "payer_name"),

@@ -48,24 +48,35 @@ def mill_labels(reviews: DataFrame) -> DataFrame:
 
 
 def filing_features(current: DataFrame) -> DataFrame:
-    """Per well-formed provider number: how it files disputes."""
+    """Per well-formed provider number: how it files disputes.
+
+    ``growth`` is the share filed in the latest four quarters of the data.
+    """
     filed = current.where(valid_npi(F.col("provider_npi")))
     ok = M.priced("provider_offer")
     ok_payer = M.priced("payer_offer")
-    base = filed.groupBy("provider_npi").agg(
+    latest = current.select(F.max("quarter")).scalar()
+    year_before = F.concat((F.substring(latest, 1, 4).cast("int") - 1).cast("string"),
+                           F.substring(latest, 5, 3))
+    # Counted once per number, state, payer and name; everything else is derived from that.
+    counts = filed.groupBy("provider_npi", "state", "payer_name", "provider_name").agg(
         M.rows().alias("n"), M.wins().alias("won"), M.decided().alias("decided"),
         M.batched().alias("batched"),
+        F.sum(F.when(ok, F.col("provider_offer"))).alias("offer_sum"),
+        F.sum(F.when(ok, F.col("qpa"))).alias("qpa_sum"),
+        F.sum(F.when(ok_payer, F.col("payer_offer"))).alias("payer_sum"),
+        F.sum(F.when(ok_payer, F.col("qpa"))).alias("payer_qpa_sum"),
+        F.count_if(F.col("quarter") > year_before).alias("recent"),
+        F.sum("idre_fee").alias("fee_sum"), F.count("idre_fee").alias("fees"),
+        F.count_if(F.col("qpa") == 0).alias("zero_qpa"))
+    base = counts.groupBy("provider_npi").agg(
         F.count_distinct("state").alias("states"),
         F.count_distinct("payer_name").alias("payers"),
         F.count_distinct("provider_name").alias("names"),
-        F.sum(F.when(ok, F.col("provider_offer"))).cast("double").alias("offer_sum"),
-        F.sum(F.when(ok, F.col("qpa"))).cast("double").alias("qpa_sum"),
-        F.sum(F.when(ok_payer, F.col("payer_offer"))).cast("double").alias("payer_sum"),
-        F.sum(F.when(ok_payer, F.col("qpa"))).cast("double").alias("payer_qpa_sum"),
-        F.count_if(F.col("quarter") >= "2024").alias("n_2024"),
-        F.avg(F.col("idre_fee").cast("double")).alias("mean_fee"),
-        F.count_if(F.col("qpa") == 0).alias("zero_qpa"))
-    top_payer = (filed.groupBy("provider_npi", "payer_name").agg(M.rows().alias("k"))
+        *[F.sum(c).alias(c) for c in ("n", "won", "decided", "batched", "recent", "fees", "zero_qpa")],
+        *[F.sum(c).cast("double").alias(c)
+          for c in ("offer_sum", "qpa_sum", "payer_sum", "payer_qpa_sum", "fee_sum")])
+    top_payer = (counts.groupBy("provider_npi", "payer_name").agg(F.sum("n").alias("k"))
                  .groupBy(F.col("provider_npi").alias("_npi")).agg(F.max("k").alias("top_k")))
     f = base.join(top_payer, F.col("provider_npi") == F.col("_npi"), "left")
     ratio = F.try_divide(F.col("offer_sum"), F.col("qpa_sum"))
@@ -79,12 +90,12 @@ def filing_features(current: DataFrame) -> DataFrame:
         F.log1p("payers").alias("log_payers"),
         F.log1p("names").alias("log_names"),
         F.coalesce(ratio, F.lit(1.0)).alias("offer_ratio"),
-        F.log(F.coalesce(ratio, F.lit(1.0)) + F.lit(1e-6)).alias("log_offer_ratio"),
+        F.log(F.greatest(F.coalesce(ratio, F.lit(1.0)), F.lit(0.0)) + F.lit(1e-6)).alias("log_offer_ratio"),
         F.coalesce(F.try_divide(F.col("payer_sum"), F.col("payer_qpa_sum")), F.lit(1.0))
         .alias("payer_offer_ratio"),
         (F.coalesce(F.col("top_k"), F.lit(0)) / F.col("n")).alias("top_payer_share"),
-        (F.col("n_2024") / F.col("n")).alias("growth"),
-        F.coalesce(F.col("mean_fee"), F.lit(0.0)).alias("mean_fee"),
+        (F.col("recent") / F.col("n")).alias("growth"),
+        F.coalesce(F.try_divide(F.col("fee_sum"), F.col("fees")), F.lit(0.0)).alias("mean_fee"),
         (F.col("zero_qpa") / F.col("n")).alias("zero_qpa_rate"))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from disputelens.functions import rules
-from disputelens.operators.lookup import bounded
 from disputelens.schema import FILING_COLUMNS
 
 LATE_AFTER_SECONDS = 30 * 24 * 3600
@@ -14,8 +13,7 @@ LATE_AFTER_SECONDS = 30 * 24 * 3600
 
 def with_reasons(filings: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Every filing row with ``reasons``: the labels of the load rules it breaks, in order."""
-    codes = bounded(state_codes.select(F.col("code").alias("_code")).distinct()
-                    .withColumn("_known", F.lit(True)))
+    codes = state_codes.select(F.col("code").alias("_code"), F.lit(True).alias("_known"))
     joined = filings.join(codes, filings["state"] == codes["_code"], "left")
     checks = [rules.bad_file(), rules.bad_npi(), rules.bad_state(F.col("_known")),
               rules.negative_amount()]
@@ -61,13 +59,16 @@ def load_audit(filings: DataFrame, state_codes: DataFrame) -> DataFrame:
 
 
 def late_filings(filings: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
-    """Per quarter: rows delivered more than 30 days after the quarter's first delivery."""
-    first = bounded(filings.groupBy(F.col("quarter").alias("_q"))
-                    .agg(F.unix_micros(F.min("received_at")).alias("_first_us")))
-    delay = F.unix_micros(F.col("received_at")) - F.col("_first_us")
+    """Per quarter: rows delivered more than 30 days after the quarter's first delivery.
+
+    The first deliveries are one small map (an entry per quarter) read by every
+    task, so the filings are not shuffled by quarter to find them.
+    """
+    first = (filings.groupBy("quarter").agg(F.unix_micros(F.min("received_at")).alias("first_us"))
+             .select(F.map_from_entries(F.collect_list(F.struct("quarter", "first_us")))).scalar())
+    delay = F.unix_micros(F.col("received_at")) - F.element_at(first, F.col("quarter"))
     late = delay > F.lit(late_after_seconds * 1_000_000)
-    return (filings.join(first, F.col("quarter").eqNullSafe(F.col("_q")))
-            .groupBy("quarter").agg(
+    return (filings.groupBy("quarter").agg(
                 F.count(F.lit(1)).alias("rows"),
                 F.count_if(late).alias("late_rows"),
                 F.count_distinct(F.when(late, F.col("dispute_id"))).alias("late_disputes"),
@@ -85,8 +86,8 @@ def unregistered_npi_filings(current: DataFrame, registry: DataFrame) -> DataFra
                .groupBy("provider_npi", "initiated_on")
                .agg(F.count(F.lit(1)).alias("n"), F.min("quarter").alias("q_min"),
                     F.max("quarter").alias("q_max")))
-    reg = bounded(registry.select(F.col("npi"), F.col("deactivated_on")).dropDuplicates(["npi"]))
-    joined = per_day.join(reg, per_day["provider_npi"] == reg["npi"], "left")
+    joined = per_day.join(registry.select("npi", "deactivated_on"),
+                          F.col("provider_npi") == F.col("npi"), "left")
     status = (F.when(F.col("npi").isNull(), F.lit("unregistered"))
               .when(F.col("deactivated_on").isNotNull()
                     & (F.col("initiated_on") > F.col("deactivated_on")), F.lit("deactivated")))

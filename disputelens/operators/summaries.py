@@ -10,7 +10,7 @@ disputes are read once for all ten.
 Every grouping uses map-side partial aggregation, so a provider or state
 holding a third of all rows is pre-combined inside every input task before
 the shuffle.  National shares divide by the total of the (small) grouped
-result, taken as a scalar subquery.  Most-frequent values are picked from
+counts, taken as a scalar subquery.  Most-frequent values are picked from
 pre-counted pairs with constant memory per group.
 """
 
@@ -46,11 +46,14 @@ def roll_up(counts: DataFrame, *dims: str) -> DataFrame:
         F.max("last_received").alias("last_received"))
 
 
-def with_share(grouped: DataFrame, count_col: str = "total_disputes",
-               name: str = "pct_of_total") -> DataFrame:
-    """Add each group's share of the grand total of ``count_col``."""
-    total = grouped.select(F.sum(count_col)).scalar()
-    return grouped.withColumn(name, M.rate(F.col(count_col), total))
+def with_share(grouped: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add each group's share of all disputes in ``counts``.
+
+    The total comes from the counts that the groups were built from, so it
+    doesn't repeat the grouping and its joins.
+    """
+    total = counts.select(F.sum("n")).scalar()
+    return grouped.withColumn("pct_of_total", M.rate(F.col("total_disputes"), total))
 
 
 def _as_of(as_of: dt.datetime | str | None) -> Column:
@@ -94,19 +97,19 @@ def providers_from_counts(by_specialty: DataFrame, by_state: DataFrame) -> DataF
     out = joined.select(
         "provider_name", "total_disputes", "win_rate", "batch_rate",
         F.coalesce(F.col("_states"), F.lit(0)).alias("states_count"), "top_specialty")
-    return with_share(out)
+    return with_share(out, by_specialty)
 
 
 def states_from_counts(by_provider: DataFrame) -> DataFrame:
     """State summary from counts per (state, provider)."""
     out = by_provider.groupBy("state").agg(
         *_rates(), M.most_frequent("provider_name").alias("top_provider"))
-    return with_share(out).select("state", "total_disputes", "win_rate", "pct_of_total",
+    return with_share(out, by_provider).select("state", "total_disputes", "win_rate", "pct_of_total",
                                   "top_provider")
 
 
 def specialties_from_counts(counts: DataFrame) -> DataFrame:
-    return with_share(counts.groupBy("specialty").agg(*_rates()))
+    return with_share(counts.groupBy("specialty").agg(*_rates()), counts)
 
 
 def payers_from_counts(counts: DataFrame) -> DataFrame:

@@ -359,9 +359,14 @@ def offer_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- delivery checks ---------------------------------------------------------------------
 
 def validate_dispute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered row breaking a load rule, with the rules it breaks."""
-    return quality.validate_dispute_rows(read_filings(spark, data_dir),
-                                         read_table(spark, data_dir, "state_codes"))
+    """Every delivered row breaking a load rule, with the rules it breaks.
+
+    The rows are stored with all their columns, for repair and a later reload.
+    """
+    broken = quality.quarantine(read_filings(spark, data_dir),
+                                read_table(spark, data_dir, "state_codes"))
+    return materialise(spark, broken, "quarantine").select(
+        "dispute_id", "source_file", "received_at", "reasons")
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,6 +413,15 @@ def related_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return entity_groups.related_entity_groups(materialise(spark, pairs, "name-number-pairs"))
 
 
+def group_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk score per group of related provider names, to catch volume split across names."""
+    counts = materialise(
+        spark, summaries.dispute_counts(current(spark, data_dir), "provider_name", "provider_npi",
+                                        "state"), "name-number-counts")
+    groups = materialise(spark, entity_groups.related_entity_groups(counts), "entity-groups")
+    return entity_groups.group_risk_scores(counts, groups)
+
+
 def emerging_mill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the mill model on closed reviews, store it, and score every provider number.
 

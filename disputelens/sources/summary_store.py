@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from disputelens.operators import summaries
 from disputelens.schema import SUMMARIES
+from disputelens.streaming import versions
 
 OVERVIEW = "summary_overview"
 
@@ -24,26 +26,41 @@ def publish_summaries(current: DataFrame, root: str,
 
     The disputes are counted once at the finest shared grain; that small
     table is stored beside the summaries and all ten are rolled up from it.
-    Each table is replaced whole.  The overview is written last: a reader
-    that finds the new overview finds every other new table too.
+    Every publication goes to a folder of its own and is logged once it is
+    complete; readers take the newest logged one, never a partial build.
+    Earlier publications stay.
     """
     spark = current.sparkSession
-    base_path = summary_path(root, "_counts")
+    version = max((versions.latest(spark, root) or 0) + 1, time.time_ns() // 1000)
+    folder = versions.version_path(root, version)
+    base_path = summary_path(folder, "_counts")
     base = summaries.dispute_counts(current, *summaries.BASE_GRAIN)
-    base.write.mode("overwrite").parquet(base_path)
+    base.write.parquet(base_path)
     stored = spark.read.schema(base.schema).parquet(base_path)
     written = []
     for name, table in summaries.tables_from_base(stored, as_of).items():
         if name == OVERVIEW:
             table = table.coalesce(1)
-        table.write.mode("overwrite").parquet(summary_path(root, name))
+        table.write.parquet(summary_path(folder, name))
         written.append(name)
+    versions.commit(spark, root, version)
     return written
 
 
+def newest(spark: SparkSession, root: str) -> str:
+    """Folder of the newest complete publication (``root`` itself before the first)."""
+    version = versions.latest(spark, root)
+    return root if version is None else versions.version_path(root, version)
+
+
+def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One summary table of the publication in ``folder``, with its declared schema."""
+    return spark.read.schema(SUMMARIES[name]).parquet(summary_path(folder, name))
+
+
 def read_summary(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """All columns of one stored summary table, with its declared schema."""
-    return spark.read.schema(SUMMARIES[name]).parquet(summary_path(root, name))
+    """All columns of one summary table, as last published under ``root``."""
+    return read_stored(spark, newest(spark, root), name)
 
 
 def read_summary_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -63,7 +80,8 @@ def read_summary_or_empty(spark: SparkSession, root: str, name: str) -> DataFram
 
 def published_counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     """One row per stored table: its name and stored row count."""
-    counts = [read_summary(spark, root, n).agg(F.count(F.lit(1)).alias("row_count"))
+    folder = newest(spark, root)
+    counts = [read_stored(spark, folder, n).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(n).alias("table_name"), "row_count") for n in names]
     out = counts[0]
     for c in counts[1:]:

@@ -9,8 +9,8 @@ under a later quarter (or with another outcome) is retracted where it was
 and added where it now is.  The deltas are folded into the previous counts,
 written as a new version per batch.
 
-Work per batch is proportional to the batch plus the (small) counts table,
-not to everything delivered so far.  Restart safety: a batch's counts are
+A batch rewrites the counts table and every bucket of current disputes that
+its ids fall in; a batch of a few hundred ids or more touches most buckets.  Restart safety: a batch's counts are
 written and committed under its batch id before the current-disputes table
 is updated; a replayed batch whose counts are already committed only redoes
 the idempotent table update.

@@ -5,9 +5,8 @@ grain the ten summary tables share are maintained incrementally (see
 ``incremental``): each micro-batch adds the new versions of its disputes
 and retracts the versions they replace.  After each batch all ten tables are
 rolled up from those counts and published as a new version; readers take
-the newest committed version, so they never see a partial build.  Work per
-arrival is proportional to the arrival plus the counts table, not to
-everything delivered so far.
+the newest committed version, so they never see a partial build.  An arrival
+rewrites the counts and the buckets of current disputes that it touches.
 
 Progress lives in the stream's checkpoint: a replayed batch rewrites the
 same version, so a restart neither loses nor double-counts a row, and a run
@@ -55,5 +54,4 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     v = versions.latest(spark, published_root(root))
     if v is None:
         return spark.createDataFrame([], SUMMARIES[name])
-    return summary_store.read_summary(spark, versions.version_path(published_root(root), v),
-                                      name)
+    return summary_store.read_stored(spark, versions.version_path(published_root(root), v), name)

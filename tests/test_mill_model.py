@@ -1,11 +1,16 @@
 """The learned mill score ranks held-out reviewed providers well, and never trains on them."""
 
+import math
+from decimal import Decimal
+
+import pytest
 from pyspark.sql import functions as F
 
 from disputelens.operators import mill_model
 from disputelens.plans import jobs
 from disputelens.sources.tables import read_table
 from tests.conftest import data_dir
+from tests.filings import filings, row
 
 
 def test_held_out_numbers_are_excluded_from_training(spark):
@@ -27,3 +32,12 @@ def test_held_out_auc(spark):
     assert mill_model.held_out_auc(scores, labels) >= 0.75
     probs = scores.agg(F.min("mill_probability"), F.max("mill_probability")).collect()[0]
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
+
+
+def test_negative_offers_and_latest_year(spark):
+    rows = [row(dispute_id="A", quarter="2023-Q4", provider_offer=Decimal("-50.00")),
+            row(dispute_id="B", quarter="2024-Q1", provider_offer=Decimal("-50.00")),
+            row(dispute_id="C", quarter="2024-Q4", provider_offer=Decimal("-50.00"))]
+    got = mill_model.filing_features(filings(spark, rows)).first()
+    assert got.log_offer_ratio == pytest.approx(math.log(1e-6))
+    assert got.growth == pytest.approx(2 / 3) and got.mean_fee == 500.0

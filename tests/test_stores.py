@@ -12,6 +12,7 @@ from disputelens.sources import csv_export, fact_store, summary_store
 from disputelens.sources.tables import read_filings, read_table
 from disputelens.operators import quality
 from tests.conftest import data_dir
+from tests.filings import filings, many
 
 
 def fresh():
@@ -108,3 +109,20 @@ def test_corrected_delivery_leaves_no_stale_quarantine(spark):
     fact_store.reload_quarter(corrected, codes, store, q)
     assert fact_store.read_quarantine(spark, store).where(F.col("quarter") == q).count() == 0
     assert fact_store.read_quarantine(spark, store).where(F.col("quarter") != q).count() > 0
+
+
+def test_publishing_again_keeps_readers_on_complete_tables(spark, monkeypatch):
+    root = fresh()
+    summary_store.publish_summaries(filings(spark, many(2)), root)
+    before = summary_store.read_summary(spark, root, "summary_payers")
+    summary_store.publish_summaries(filings(spark, many(5)), root)
+    assert before.first().total_disputes == 2  # a reader that had begun is not disturbed
+    assert summary_store.read_summary(spark, root, "summary_payers").first().total_disputes == 5
+
+    def crash(*args):
+        raise RuntimeError("lost")  # made up for the test
+
+    monkeypatch.setattr(summaries, "overview_from_counts", crash)
+    with pytest.raises(RuntimeError):
+        summary_store.publish_summaries(filings(spark, many(9)), root)
+    assert summary_store.read_summary(spark, root, "summary_payers").first().total_disputes == 5
