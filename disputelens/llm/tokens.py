@@ -1,10 +1,11 @@
 """Whole texts to token ids with a public tokenizer, repeated words encoded once.
 
 Byte-level and word BPE tokenizers never merge across the point where white
-space follows another character, nor where a comma or full stop follows a
+space follows another character, nor where a punctuation mark follows a
 letter.  A text is cut at those points; each distinct piece is encoded once per
 worker process and then looked up.  Texts in which such cuts could matter (rare control
-characters, text that Unicode normalisation would change) are encoded whole.
+characters, a capital whose small form ends in a mark, text that Unicode
+normalisation would change) are encoded whole.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 
 from disputelens.llm.tables import pieces, ship_few_rows, stored
 
-PIECE = re.compile(r"\s*[^\W\d_]+(?=[\s.,])|\s*\S+|\s+")
-UNSAFE = re.compile("[\x1c-\x1f\x85]")
-CACHED_PIECES = 300_000  # entries (about 60 MB) kept per process; beyond it the cache starts afresh
+PIECE = re.compile(r" ?[^\W\d_]+(?=[\s!-/:-@\[-`{-~])| ?\S+|\s+(?!\S)|\s+")
+UNSAFE = re.compile("[\x1c-\x1f\x85\u0130]")
+CACHED_PIECES = 300_000  # entries (about 60 MB) kept per process
 JOINED = 2_000  # plain words encoded in one call
 
 
@@ -47,31 +48,29 @@ class TextEncoder:
         self.known: dict[str, bytes] = worker_state().setdefault(("pieces", definition), {})
 
     def _learn(self, parts: list[str]) -> None:
-        plain = [p for p in parts if p[0] == " " and p[1:].isalpha()]
-        for at in range(0, len(plain), JOINED):
-            self._learn_joined(plain[at:at + JOINED])
+        self._learn_words([p for p in parts if p[0] == " " and p[1:].isalpha()], "")
+        self._learn_words([p for p in parts if p.isalpha()], ",")
         parts = [p for p in parts if p not in self.known]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        flat = np.fromiter(itertools.chain.from_iterable(found), "<u4").tobytes()
-        at = 0
-        for part, ids in zip(parts, found):
-            end = at + 4 * len(ids)
-            self.known[part] = flat[at:end]
-            at = end
-
-    def _learn_joined(self, parts: list[str]) -> None:
+        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(parts, found))
+
+    def _learn_words(self, words: list[str], between: str) -> None:
         """Encode words as one text and cut its ids where the tokenizer starts a new word."""
-        joined = self.tokenizer.encode("".join(parts), add_special_tokens=False)
-        cuts = np.flatnonzero(np.diff(np.array([-1, *joined.word_ids, -1]))) * 4
-        if len(cuts) == len(parts) + 1:
-            ids = np.array(joined.ids, "<u4").tobytes()
-            self.known.update((p, ids[a:b]) for p, a, b in zip(parts, cuts.tolist(), cuts[1:].tolist()))
+        step = 1 + len(between)
+        for at in range(0, len(words), JOINED):
+            some = words[at:at + JOINED]
+            joined = self.tokenizer.encode(between.join(some), add_special_tokens=False)
+            cuts = np.flatnonzero(np.diff(np.array([-1, *joined.word_ids, -1]))) * 4
+            if len(cuts) == step * (len(some) - 1) + 2:
+                ids, cuts = np.array(joined.ids, "<u4").tobytes(), cuts.tolist()
+                self.known.update((p, ids[a:b]) for p, a, b in zip(some, cuts[::step], cuts[1::step]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [[t] if UNSAFE.search(t) or not unicodedata.is_normalized("NFC", t)
                else PIECE.findall(t) for t in texts]
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
+        if len(self.known) > CACHED_PIECES:  # common words are met first, so the later half goes
+            for piece in list(self.known)[CACHED_PIECES // 2:]:
+                del self.known[piece]
         self._learn(list(set().union(*cut).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, c)) for c in cut]
 

@@ -43,7 +43,8 @@ def direct_ids(name, texts, end):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cut_texts_encode_like_whole_ones(name):
-    texts = [t or "" for t in ODD] + [sentence(1, 500), "a-.b ..., c's 'd\xa0  e"]
+    texts = [t or "" for t in ODD] + [sentence(1, 500), "a-.b ..., c's 'd\xa0  e",
+                                              "\u0130% a\n\n\nB  (c)\n d_e!f x\u00b2% it's' \t g\n"]
     with open(tokenizer_file(name), encoding="utf-8") as f:
         got = tokens.TextEncoder(f.read()).encode(texts)
     assert got == [x[:-1].tobytes() for x in direct_ids(name, texts, 0)]
