@@ -1,19 +1,16 @@
 """Additive dispute counts kept current from a stream of deliveries.
 
-Each micro-batch is merged into the bucketed table of current disputes
-(``current_store``), which hands back the versions of the batch's dispute
-ids before and after the merge.  Counting the "after" versions with a plus
-sign and the "before" versions with a minus sign gives exact deltas at any
-grain: a late row is added to its own quarter, and a dispute re-delivered
-under a later quarter (or with another outcome) is retracted where it was
-and added where it now is.  The deltas are folded into the previous counts,
-written as a new version per batch.
-
-A batch rewrites the counts table and every bucket of current disputes that
-its ids fall in; a batch of a few hundred ids or more touches most buckets.  Restart safety: a batch's counts are
-written and committed under its batch id before the current-disputes table
-is updated; a replayed batch whose counts are already committed only redoes
-the idempotent table update.
+Two append-only logs, each with one folder per micro-batch, hold all state:
+the delivered versions of disputes, and signed count deltas.  A batch looks up
+the earlier versions of its own disputes and counts the versions that are
+current now with a plus sign, those that were current before with a minus
+sign.  A late row is thus added to its own quarter, and a dispute delivered
+again under a later quarter (or with another outcome) is taken out where it
+was.  Readers sum the deltas.
+
+A batch writes its own folders only; earlier files stay as they are.  It depends on
+earlier batches alone, so a batch that is run again after a crash gives the same
+deltas; once committed, running it again does nothing.
 """
 
 from __future__ import annotations
@@ -22,65 +19,63 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from disputelens.operators.summaries import ADDITIVE, dispute_counts
+from disputelens.operators.dedupe import current_disputes
+from disputelens.operators.summaries import ADDITIVE, dispute_counts, roll_up
 from disputelens.schema import FILINGS, MONEY_SUM
-from disputelens.streaming import current_store, versions
+from disputelens.streaming import versions
 
 
-def signed_counts(merged: current_store.Merge, dims: Sequence[str]) -> DataFrame:
-    """Counts of the new versions minus counts of the replaced ones, per ``dims``."""
-    added = dispute_counts(merged.after, *dims)
-    removed = dispute_counts(merged.before, *dims).select(
+def signed_counts(before: DataFrame, after: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Counts of the versions in ``after`` minus counts of those in ``before``, per ``dims``."""
+    removed = dispute_counts(before, *dims).select(
         *dims, *[(-F.col(c)).alias(c) for c in ADDITIVE],
         (-F.col("fee_sum")).cast(MONEY_SUM).alias("fee_sum"),
         F.lit(None).cast("timestamp").alias("last_received"))
-    return added.unionByName(removed)
+    return roll_up(dispute_counts(after, *dims).unionByName(removed), *dims)
 
 
-def fold(previous: DataFrame | None, deltas: DataFrame, dims: Sequence[str]) -> DataFrame:
-    """Previous counts plus deltas; keys whose disputes all moved away disappear.
+def versions_log(root: str) -> str:
+    return f"{root.rstrip('/')}/disputes"
 
-    ``last_received`` is the latest receipt ever counted for the key (it is
-    not retracted).
-    """
-    rows = deltas if previous is None else deltas.unionByName(previous)
-    return (rows.groupBy(*dims)
-            .agg(*[F.sum(c).cast("long").alias(c) for c in ADDITIVE],
-                 F.sum("fee_sum").cast(MONEY_SUM).alias("fee_sum"),
-                 F.max("last_received").alias("last_received"))
-            .where(F.col("n") != 0))
 
-
-def counts_root(root: str) -> str:
+def counts_log(root: str) -> str:
     return f"{root.rstrip('/')}/counts"
 
 
-def store_path(root: str) -> str:
-    return f"{root.rstrip('/')}/current"
+def _earlier_versions(spark: SparkSession, root: str, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The versions of the arrived disputes that were current before the batch."""
+    if versions.latest(spark, counts_log(root)) is None:
+        return spark.createDataFrame([], FILINGS)
+    stored = T.StructType([*FILINGS.fields, T.StructField("batch", T.LongType())])
+    log = spark.read.schema(stored).parquet(versions_log(root))
+    ids = arrived.select(F.col("dispute_id").alias("_id"))
+    return current_disputes(log.where(F.col("batch") < batch_id)
+                            .join(ids, F.col("dispute_id").eqNullSafe(F.col("_id")), "left_semi"))
 
 
-def batch_handler(root: str, dims: Sequence[str], buckets: int,
+def batch_handler(root: str, dims: Sequence[str],
                   after_counts: Callable[[SparkSession, DataFrame, int], None] | None = None):
     """A ``foreachBatch`` function maintaining counts per ``dims`` under ``root``.
 
-    ``after_counts(spark, counts, batch_id)`` runs once the new counts are
-    written (for example to republish tables from them), before the commit.
+    ``after_counts(spark, counts, batch_id)`` runs once the batch's deltas are
+    written (for example to republish tables from the counts), before the commit.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        scratch = f"{root.rstrip('/')}/_scratch/batch={batch_id}"
-        merged = current_store.merge(spark, batch, store_path(root), scratch, buckets)
-        if not versions.is_committed(spark, counts_root(root), batch_id):
-            previous = versions.read_latest(spark, counts_root(root), None, before=batch_id)
-            new = fold(previous, signed_counts(merged, dims), dims)
-            target = versions.version_path(counts_root(root), batch_id)
-            new.write.mode("overwrite").parquet(target)
-            stored = spark.read.schema(new.schema).parquet(target)
-            if after_counts is not None:
-                after_counts(spark, stored, batch_id)
-            versions.commit(spark, counts_root(root), batch_id)
-        current_store.commit(spark, scratch, store_path(root))
+        if versions.is_committed(spark, counts_log(root), batch_id):
+            return
+        own = f"{versions_log(root)}/batch={batch_id}"
+        current_disputes(batch).write.mode("overwrite").parquet(own)
+        arrived = spark.read.schema(FILINGS).parquet(own)
+        before = _earlier_versions(spark, root, arrived, batch_id)
+        after = current_disputes(before.unionByName(arrived))
+        signed_counts(before, after, dims).write.mode("overwrite").parquet(
+            f"{counts_log(root)}/batch={batch_id}")
+        if after_counts is not None:
+            after_counts(spark, counts_up_to(spark, root, dims, batch_id), batch_id)
+        versions.commit(spark, counts_log(root), batch_id)
     return handle
 
 
@@ -96,5 +91,17 @@ def run(spark: SparkSession, inbox: str, checkpoint: str, handler,
     query.awaitTermination()
 
 
-def latest_counts(spark: SparkSession, root: str) -> DataFrame | None:
-    return versions.read_latest(spark, counts_root(root), None)
+def counts_up_to(spark: SparkSession, root: str, dims: Sequence[str], batch_id: int) -> DataFrame:
+    """Counts after a batch; keys whose disputes all moved away disappear.
+
+    ``last_received`` is the latest receipt ever counted for the key (it is
+    not retracted).
+    """
+    deltas = spark.read.option("basePath", counts_log(root)).parquet(f"{counts_log(root)}/batch=*")
+    return roll_up(deltas.where(F.col("batch") <= batch_id), *dims).where(F.col("n") != 0)
+
+
+def latest_counts(spark: SparkSession, root: str, dims: Sequence[str]) -> DataFrame | None:
+    """Counts after the last complete batch (None before the first)."""
+    last = versions.latest(spark, counts_log(root))
+    return None if last is None else counts_up_to(spark, root, dims, last)

@@ -15,22 +15,21 @@ from pyspark.sql import functions as F
 
 from disputelens.functions import measures as M
 from disputelens.schema import SUMMARIES
-from disputelens.streaming import current_store, incremental
+from disputelens.streaming import incremental
 
 DIMS = ("quarter",)
 
 
 def stream_quarter_volume(spark: SparkSession, inbox: str, root: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None,
-                          buckets: int = current_store.DEFAULT_BUCKETS) -> None:
+                          max_files_per_trigger: int | None = None) -> None:
     """Process every file now in ``inbox`` (oldest first) and return when done."""
-    incremental.run(spark, inbox, checkpoint, incremental.batch_handler(root, DIMS, buckets),
+    incremental.run(spark, inbox, checkpoint, incremental.batch_handler(root, DIMS),
                     max_files_per_trigger)
 
 
 def quarter_volume(spark: SparkSession, root: str) -> DataFrame:
     """The current per-quarter volume and rates (quarters with disputes only)."""
-    counts = incremental.latest_counts(spark, root)
+    counts = incremental.latest_counts(spark, root, DIMS)
     if counts is None:
         return spark.createDataFrame([], SUMMARIES["summary_quarterly"])
     return counts.select(

@@ -6,10 +6,10 @@ grain the ten summary tables share are maintained incrementally (see
 and retracts the versions they replace.  After each batch all ten tables are
 rolled up from those counts and published as a new version; readers take
 the newest committed version, so they never see a partial build.  An arrival
-rewrites the counts and the buckets of current disputes that it touches.
+adds its own disputes and count changes to the logs and rewrites no earlier file.
 
-Progress lives in the stream's checkpoint: a replayed batch rewrites the
-same version, so a restart neither loses nor double-counts a row, and a run
+Progress lives in the stream's checkpoint: a replayed batch leaves a version that
+readers already use alone, so a restart neither loses nor double-counts a row, and a run
 with no new file starts no batch and changes nothing.  The overview's build
 time defaults to the latest receipt counted so far.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from disputelens.operators import summaries
 from disputelens.schema import SUMMARIES
 from disputelens.sources import summary_store
-from disputelens.streaming import current_store, incremental, versions
+from disputelens.streaming import incremental, versions
 
 
 def published_root(root: str) -> str:
@@ -32,7 +32,11 @@ def published_root(root: str) -> str:
 
 def _publisher(root: str, as_of: dt.datetime | None):
     def publish(spark: SparkSession, counts: DataFrame, batch_id: int) -> None:
+        if versions.is_committed(spark, published_root(root), batch_id):
+            return
         target = versions.version_path(published_root(root), batch_id)
+        counts.write.mode("overwrite").parquet(f"{target}/counts")  # summed once for all ten tables
+        counts = spark.read.schema(counts.schema).parquet(f"{target}/counts")
         for name, table in summaries.tables_from_base(counts, as_of).items():
             table.write.mode("overwrite").parquet(summary_store.summary_path(target, name))
         versions.commit(spark, published_root(root), batch_id)
@@ -41,11 +45,9 @@ def _publisher(root: str, as_of: dt.datetime | None):
 
 def refresh_summaries(spark: SparkSession, inbox: str, root: str, checkpoint: str,
                       as_of: dt.datetime | None = None,
-                      max_files_per_trigger: int | None = None,
-                      buckets: int = current_store.DEFAULT_BUCKETS) -> None:
+                      max_files_per_trigger: int | None = None) -> None:
     """Process every file now in ``inbox`` (oldest first) and return when done."""
-    handler = incremental.batch_handler(root, summaries.BASE_GRAIN, buckets,
-                                        _publisher(root, as_of))
+    handler = incremental.batch_handler(root, summaries.BASE_GRAIN, _publisher(root, as_of))
     incremental.run(spark, inbox, checkpoint, handler, max_files_per_trigger)
 
 

@@ -49,27 +49,3 @@ def latest(spark: SparkSession, root: str) -> int | None:
             return None
         raise
     return None if row is None else row[0]
-
-
-def read_latest(spark: SparkSession, root: str, schema: T.StructType | None,
-                before: int | None = None) -> DataFrame | None:
-    """The newest committed output (optionally the newest before a version).
-
-    Without a schema the one stored in the Parquet files is used (outputs
-    written by this library only).
-    """
-    if before is None:
-        v = latest(spark, root)
-    else:
-        try:
-            row = (spark.read.schema(LOG_SCHEMA).parquet(log_path(root))
-                   .where(F.col("version") < before).agg(F.max("version")).first())
-            v = None if row is None else row[0]
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return None
-            raise
-    if v is None:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version_path(root, v))

@@ -1,14 +1,16 @@
 """Streaming jobs: the end state equals the batch result whatever the arrivals,
 a restart resumes from the checkpoint, and an idle run changes nothing."""
 
+import pathlib
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from disputelens.operators import dedupe, summaries
 from disputelens.schema import FILING_COLUMNS
 from disputelens.sources.tables import read_filings
-from disputelens.streaming import quarter_volume, refresh
+from disputelens.streaming import incremental, quarter_volume, refresh, versions
 from tests.conftest import data_dir
 
 
@@ -35,12 +37,12 @@ def test_quarter_volume_survives_restart_and_late_rows(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     inbox, ckpt = root + "/inbox", root + "/ckpt"
     deliver(raw, inbox, keys[:1])
-    quarter_volume.stream_quarter_volume(spark, inbox, root + "/out", ckpt, buckets=4)
+    quarter_volume.stream_quarter_volume(spark, inbox, root + "/out", ckpt)
     deliver(raw, inbox, keys[1:])
-    quarter_volume.stream_quarter_volume(spark, inbox, root + "/out", ckpt, buckets=4)
+    quarter_volume.stream_quarter_volume(spark, inbox, root + "/out", ckpt)
     want = rows(summaries.summary_quarterly(dedupe.current_disputes(raw.drop("_arrival"))))
     assert rows(quarter_volume.quarter_volume(spark, root + "/out")) == want
-    quarter_volume.stream_quarter_volume(spark, inbox, root + "/out", ckpt, buckets=4)
+    quarter_volume.stream_quarter_volume(spark, inbox, root + "/out", ckpt)
     assert rows(quarter_volume.quarter_volume(spark, root + "/out")) == want
 
 
@@ -49,9 +51,9 @@ def test_refresh_republishes_current_summaries(spark):
     root = tempfile.mkdtemp(prefix="refresh-")
     inbox, ckpt = root + "/inbox", root + "/ckpt"
     deliver(raw, inbox, keys[:2])
-    refresh.refresh_summaries(spark, inbox, root + "/out", ckpt, buckets=4)
+    refresh.refresh_summaries(spark, inbox, root + "/out", ckpt)
     deliver(raw, inbox, keys[2:])
-    refresh.refresh_summaries(spark, inbox, root + "/out", ckpt, buckets=4,
+    refresh.refresh_summaries(spark, inbox, root + "/out", ckpt,
                               max_files_per_trigger=1)
     cur = dedupe.current_disputes(raw.drop("_arrival"))
     for name in ("summary_providers", "summary_states", "summary_specialties", "summary_payers",
@@ -63,27 +65,42 @@ def test_refresh_republishes_current_summaries(spark):
     assert rows(overview) == rows(summaries.summary_overview(cur).drop("last_updated"))
 
 
-def test_replayed_batch_after_a_crash_counts_once(spark, monkeypatch):
-    from disputelens.streaming import current_store, incremental
+def files(root):
+    return {p: p.stat().st_mtime_ns for p in pathlib.Path(root).rglob("*.parquet")}
+
 
+def test_replayed_batch_after_a_crash_counts_once(spark, monkeypatch):
     raw, keys = arrivals(spark, "sf0.001")
     root = tempfile.mkdtemp(prefix="replay-")
-    handle = incremental.batch_handler(root, ("quarter",), 4)
+    handle = incremental.batch_handler(root, ("quarter",))
     batches = [raw.where(F.col("_arrival") == k).select(*FILING_COLUMNS) for k in keys]
     handle(batches[0], 0)
-    real_commit = current_store.commit
 
-    def crash(*args, **kwargs):
+    def crash(*args):
         raise RuntimeError("executor lost")  # made up for the test
 
-    # Batch 1 fails after its counts are committed, before the table update.
-    monkeypatch.setattr(current_store, "commit", crash)
-    try:
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(versions, "commit", crash)  # batch 1 fails after its counts are written
         handle(batches[1], 1)
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(current_store, "commit", real_commit)
     for i, b in enumerate(batches[1:], start=1):
         handle(b, i)          # batch 1 is replayed, later batches run once
     want = rows(summaries.summary_quarterly(dedupe.current_disputes(raw.drop("_arrival"))))
     assert rows(quarter_volume.quarter_volume(spark, root)) == want
+    before = files(root)
+    handle(batches[-1], len(batches) - 1)
+    assert files(root) == before  # a committed batch changes nothing
+
+
+def test_a_small_batch_leaves_earlier_files_alone(spark):
+    raw, _ = arrivals(spark, "sf0.001")
+    raw = raw.select(*FILING_COLUMNS)
+    root = tempfile.mkdtemp(prefix="append-")
+    handle = incremental.batch_handler(root, ("quarter",))
+    handle(raw, 0)
+    before = files(root)
+    moved = dedupe.current_disputes(raw).orderBy("dispute_id").limit(20).withColumn("quarter", F.lit("2099-Q1"))
+    handle(moved, 1)
+    after = files(root)
+    assert {p: after.get(p) for p in before} == before
+    want = rows(summaries.summary_quarterly(dedupe.current_disputes(raw.unionByName(moved))))
+    assert rows(quarter_volume.quarter_volume(spark, root)) == want
