@@ -43,15 +43,18 @@ def union_quarters(*frames: DataFrame) -> DataFrame:
 
 
 def read_dispute_csv(spark: SparkSession, path: str, file_name: str | None = None,
-                     column_map: Mapping[str, str] | None = None) -> DataFrame:
+                     column_map: Mapping[str, str] | None = None, multi_line: bool = True) -> DataFrame:
     """One delivery (a CSV file, or a folder of parts sharing one header).
 
     ``column_map`` maps delivered header names to fact column names;
     ``file_name`` is the delivered file's name when ``path`` does not end in it.
+    ``multi_line`` allows line breaks inside quotes; without it Spark splits a
+    large file over many tasks.
     """
-    header = spark.read.options(**READ_OPTIONS).csv(path).columns
+    options = READ_OPTIONS | {"multiLine": str(multi_line).lower()}
+    header = spark.read.options(**options).csv(path).columns
     fields = [T.StructField(c, T.StringType()) for c in [*header, BROKEN_LINE]]
-    raw = (spark.read.schema(T.StructType(fields)).options(**READ_OPTIONS)
+    raw = (spark.read.schema(T.StructType(fields)).options(**options)
            .option("columnNameOfCorruptRecord", BROKEN_LINE).csv(path))
     raw = raw.select(*[F.col(f"`{c}`").alias((column_map or {}).get(c, c)) for c in raw.columns])
     present = set(raw.columns)
@@ -73,9 +76,17 @@ def read_dispute_csv(spark: SparkSession, path: str, file_name: str | None = Non
 
 
 def read_dispute_csvs(spark: SparkSession, deliveries: Iterable[tuple[str, str | None]],
-                      column_map: Mapping[str, str] | None = None) -> DataFrame:
+                      column_map: Mapping[str, str] | None = None, multi_line: bool = True) -> DataFrame:
     """All deliveries, each given as ``(path, delivered file name or None)``."""
-    frames = [read_dispute_csv(spark, p, n, column_map) for p, n in deliveries]
+    frames = [read_dispute_csv(spark, p, n, column_map, multi_line) for p, n in deliveries]
     if not frames:
         return spark.createDataFrame([], T.StructType([*FILINGS.fields, UNREAD]))
     return union_quarters(*frames).select(*FILING_COLUMNS, "unread")
+
+
+def read_dispute_folder(spark: SparkSession, folder: str, pattern: str = "*.csv",
+                        column_map: Mapping[str, str] | None = None, multi_line: bool = True) -> DataFrame:
+    """Every delivered file in ``folder`` whose name fits ``pattern``, on any storage Spark reads."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path")
+    paths = sorted(r.path for r in found.collect())  # one name per delivery; contents aren't read
+    return read_dispute_csvs(spark, [(p, None) for p in paths], column_map, multi_line)

@@ -57,3 +57,14 @@ def test_unreadable_text_is_set_aside_and_nothing_is_lost(spark, tmp_path):
     assert [(u.column, u.value) for u in aside["D2"].unread] == [("qpa", "12x")]
     assert aside["D3"].unread[0].value == "D3,Care, Inc,TX,1.00,true"
     assert fact_store.read_store(spark, store).count() == 2
+
+
+def test_folder_of_differently_ordered_files(spark, tmp_path):
+    """The delivered lines are made up; the text file isn't a delivery."""
+    (tmp_path / "idr_2024_q1.csv").write_text("dispute_id,state\nD1,TX\nD2,\n")
+    (tmp_path / "idr_2024_q2.csv").write_text("state,dispute_id\nFL,D3\n")
+    (tmp_path / "readme.txt").write_text("dispute_id,state\nD9,TX\n")
+    for multi_line in (True, False):
+        out = csv_ingest.read_dispute_folder(spark, str(tmp_path), multi_line=multi_line)
+        assert sorted((r.dispute_id, r.state, r.quarter) for r in out.collect()) == [
+            ("D1", "TX", "2024-Q1"), ("D2", None, "2024-Q1"), ("D3", "FL", "2024-Q2")]
