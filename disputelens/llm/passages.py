@@ -133,6 +133,47 @@ def _extension(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     return (best + 1, int(same[:best + 1].sum())) if n and gain[best] > 0 else (0, 0)
 
 
+def alike_stretches(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, min_words: int,
+                    threshold: float) -> list[tuple[int, int, int, int, float]]:
+    """Stretches of two word lists that are long and alike enough, along equal places ``i`` and ``j``.
+
+    That is the whole way if it passes; otherwise the longest part that does,
+    and then what passes before and after it.
+    """
+    gaps = list(zip(i, i[1:], j, j[1:]))
+    equal = np.append(0, np.cumsum([_common_words(a[p:q], b[s:t]) for p, q, s, t in gaps])).astype(np.int64)
+    longer = np.append(0, np.cumsum([max(q - p, t - s) for p, q, s, t in gaps])).astype(np.int64)
+    # What a stretch that ends at a place gains from the words up to the next one.
+    back = np.array([_extension(a[:i[0]][::-1], b[:j[0]][::-1]), *(_extension(a[p:q][::-1], b[s:t][::-1]) for p, q, s, t in gaps)])
+    ahead = np.array([*(_extension(a[p:q], b[s:t]) for p, q, s, t in gaps), _extension(a[i[-1]:], b[j[-1]:])])
+    begin = equal - threshold * longer - (back[:, 1] - threshold * back[:, 0])
+    finish = equal - threshold * longer + (ahead[:, 1] - threshold * ahead[:, 0])
+    found, waiting = [], [(0, len(i) - 1, True)]
+    while waiting:
+        x, y, whole = waiting.pop()
+        if not whole:  # for every end the first begin from where enough words are equal
+            lowest = np.minimum.accumulate(begin[x:y + 1])
+            starts = x + np.searchsorted(-lowest, -finish[x:y + 1] - 1e-9)
+            ends = np.arange(x, y + 1)
+            usable = starts <= ends
+            if not usable.any():
+                continue
+            starts, ends = starts[usable], ends[usable]
+            best = int((i[ends] + ahead[ends, 0] - i[starts] + back[starts, 0]).argmax())
+            left, right = int(starts[best]), int(ends[best])
+        else:
+            left, right = x, y
+        lo, hi = int(i[left] - back[left, 0]), int(i[right] + ahead[right, 0])
+        other_lo, other_hi = int(j[left] - back[left, 0]), int(j[right] + ahead[right, 0])
+        alike = float(equal[right] - equal[left] + ahead[right, 1] + back[left, 1]) / max(hi - lo, other_hi - other_lo, 1)
+        if hi - lo >= min_words and alike >= threshold - 1e-9:
+            found.append((lo, hi, other_lo, other_hi, alike))
+            waiting += [(p, q, False) for p, q in ((x, left - 1), (right + 1, y)) if p <= q]
+        elif whole:
+            waiting.append((x, y, False))
+    return found
+
+
 def _aligned(min_words: int, threshold: float):
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -145,15 +186,9 @@ def _aligned(min_words: int, threshold: float):
                     sides.append((words, starts + origin, ends + origin,
                                   np.searchsorted(starts + origin, first) + np.array(at)))
                 (a, a_starts, a_ends, i), (b, b_starts, b_ends, j) = sides
-                equal = sum(_common_words(a[p:q], b[s:t]) for p, q, s, t in zip(i, i[1:], j, j[1:]))
-                ahead, more = _extension(a[i[-1]:], b[j[-1]:])
-                back, less = _extension(a[:i[0]][::-1], b[:j[0]][::-1])
-                lo, hi, other_lo, other_hi = i[0] - back, i[-1] + ahead, j[0] - back, j[-1] + ahead
-                size = int(hi - lo)
-                alike = (equal + more + less) / max(size, other_hi - other_lo, 1)
-                if size >= min_words and alike >= threshold:
+                for lo, hi, other_lo, other_hi, alike in alike_stretches(a, b, i, j, min_words, threshold):
                     out.append((r["doc_id"], int(a_starts[lo]), int(a_ends[hi - 1]), r["source_id"],
-                                int(b_starts[other_lo]), int(b_ends[other_hi - 1]), size, float(alike)))
+                                int(b_starts[other_lo]), int(b_ends[other_hi - 1]), hi - lo, alike))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([o[k] for o in out], pa.float64() if k == 7 else pa.int64()) for k in range(8)],
                 names=["doc_id", "start", "end", "source_id", "source_start", "source_end", "words", "similarity"])

@@ -129,6 +129,19 @@ def test_changed_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_exact_parts_of_a_loose_chain_are_found(spark):
+    def other(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    texts, parts = [], []
+    for i in range(0, 80, 8):  # ten pairs of documents, as where seeds lie differs between texts
+        one, two, three, phrase = (sentence(700 + i + k, n) for k, n in enumerate((50, 50, 50, 5)))
+        texts += [f"{one} {other(f'{x}{i}x', 26)} {two} {other(f'{x}{i}y', 60)} {phrase} {other(f'{x}{i}z', 18)} {three}" for x in "ab"]
+        parts += [one, two, three]
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    assert sorted(texts[r.doc_id][r.start:r.end] for r in found) == sorted(parts)
+
+
 def test_language_of_unseen_texts(spark):
     kinds = {"aa": "ba ce di fo", "bb": "ñu ßo ke ri"}
     texts = [sentence(i, 30, kinds[k]) for i in range(40) for k in kinds] + [None, "", "123 ?!"]
