@@ -1,10 +1,11 @@
 """Passages that repeat across documents, exact or with small changes.
 
-Seeds are hashes of five successive words, picked so that any 16 equal words
-in a row share one (winnowing).  Every seed is linked to the first document
-that has it, not to all others, so a passage in n documents costs n links.  The
-links of a document to an earlier one are chained where they keep their order
-on both sides, and the texts along each chain are aligned word by word.
+Seeds are hashes of every four successive words: fifty words of which forty
+are unchanged share several, however the changes are spread.  Every seed is
+linked to the first document that has it, not to all others, so a passage in n
+documents costs n links.  The links of a document to an earlier one are chained
+where they keep their order on both sides, and the texts along each chain are
+aligned word by word.
 """
 
 from __future__ import annotations
@@ -21,30 +22,21 @@ from pyspark.sql import functions as F
 from disputelens.llm.tables import pieces, ship_few_rows, stored
 from disputelens.llm.words import shingles, word_hashes
 
-SEED_WORDS = 5
-WINDOW = 12
+SEED_WORDS = 4
+STEP = 8  # of a run of successive seeds, every so many are chained, and the last
 SEED_GAIN = 6.0  # words that a seed is worth in a chain
 GAP_COST = 0.1  # per word skipped on either side
 MAX_GAP = 40  # words without a seed end a passage
 MARGIN = 400  # bytes read beyond the outer seeds to find where a passage really ends
 
 
-def pick_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the smallest seed of every window; none for very short texts."""
-    if len(words) < SEED_WORDS:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    runs = shingles(words, SEED_WORDS)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, min(WINDOW, len(runs)))
-    at = np.unique(windows.argmin(1) + np.arange(len(windows)))
-    return at, runs[at]
-
-
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
         ids, seeds, words, places = [], [], [], []
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             hashes, starts, _ = word_hashes(text)
-            at, found = pick_seeds(hashes)
+            found = shingles(hashes, SEED_WORDS) if len(hashes) >= SEED_WORDS else np.zeros(0, np.uint64)
+            at = np.arange(len(found))
             ids.append(np.full(len(at), doc, np.int64))
             seeds.append(found.view(np.int64))
             words.append(at)
@@ -91,22 +83,34 @@ def chain_matches(own: list[int], other: list[int]) -> list[list[int]]:
     return chains
 
 
-def _chained(min_words: int):
-    shortest = min_words - 2 * (WINDOW + SEED_WORDS)
+CHAINS = ("doc_id bigint, source_id bigint, first bigint, last bigint, source_first bigint, source_last bigint, "
+          "at array<int>, source_at array<int>")
+
 
+def _chained(fewest: int):
+    """Chains of at least ``fewest`` links between each document and each of its sources."""
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, 32):
             out = []
-            for r in batch.to_pylist():
-                hits = sorted(r["hits"], key=lambda h: (h["word"], -h["source_word"]))
-                own, other = [h["word"] for h in hits], [h["source_word"] for h in hits]
-                for chain in chain_matches(own, other):
-                    first, last = hits[chain[0]], hits[chain[-1]]
-                    if last["word"] - first["word"] >= shortest:
-                        out.append((r["doc_id"], r["source_id"], first["byte"], last["byte"],
-                                    first["source_byte"], last["source_byte"],
-                                    [own[i] - own[chain[0]] for i in chain],
-                                    [other[i] - other[chain[0]] for i in chain]))
+            for doc, places in zip(batch.column("doc_id").to_pylist(), batch.column("places")):
+                links = places.values
+                word, byte, source, source_word, source_byte = (
+                    links.field(c).to_numpy() for c in ("word", "byte", "source_id", "source_word", "source_byte"))
+                order = np.lexsort((-source_word, word, source))
+                order = order[source[order] != doc]
+                for hits in np.split(order, np.flatnonzero(np.diff(source[order])) + 1):
+                    if len(hits) < fewest:
+                        continue
+                    goes_on = (np.diff(word[hits]) == 1) & (np.diff(source_word[hits]) == 1)
+                    starts = np.flatnonzero(np.append(True, ~goes_on))
+                    within = np.arange(len(hits)) - np.repeat(starts, np.diff(np.append(starts, len(hits))))
+                    kept = hits[(within % STEP == 0) | np.append(~goes_on, True)]
+                    own, other = word[kept], source_word[kept]
+                    for chain in chain_matches(own.tolist(), other.tolist()):
+                        first, last = kept[chain[0]], kept[chain[-1]]
+                        if np.searchsorted(word[hits], word[last], "right") - np.searchsorted(word[hits], word[first]) >= fewest:
+                            out.append((doc, source[first], byte[first], byte[last], source_byte[first], source_byte[last],
+                                        own[chain] - own[chain[0]], other[chain] - other[chain[0]]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([o[i] for o in out], pa.list_(pa.int32()) if i > 5 else pa.int64()) for i in range(8)],
                 names=["doc_id", "source_id", "first", "last", "source_first", "source_last", "at", "source_at"])
@@ -213,26 +217,27 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
     earliest = stored(seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "word", "byte")).alias("source"),
                                                 F.max("doc_id").alias("latest"))
                       .where("source.doc_id < latest").select("seed", "source"), "shared-seeds")
-    hits = (seeds.join(earliest, "seed").where("doc_id > source.doc_id")
-            .groupBy("doc_id", F.col("source.doc_id").alias("source_id"))
-            .agg(F.collect_list(F.struct("word", "byte", F.col("source.word").alias("source_word"),
-                                         F.col("source.byte").alias("source_byte"))).alias("hits"))
-            .where(F.size("hits") > 1))
-    chains = stored(hits.mapInArrow(
-        _chained(min_words), "doc_id bigint, source_id bigint, first bigint, last bigint, source_first bigint, "
-                             "source_last bigint, at array<int>, source_at array<int>"), "chains")
+    places = stored(seeds.join(earliest, "seed").groupBy("doc_id").agg(F.collect_list(F.struct(
+        "seed", "word", "byte", F.col("source.doc_id").alias("source_id"), F.col("source.word").alias("source_word"),
+        F.col("source.byte").alias("source_byte"))).alias("places")), "shared-places")
     raw = texts.dropDuplicates(["doc_id"]).select("doc_id", F.encode("text", "utf-8").alias("raw"))
 
     def around(first: str, last: str):
         origin = F.greatest(F.lit(0), F.col(first) - MARGIN)
         return F.substring("raw", (origin + 1).cast("int"), (F.col(last) - origin + 2 * MARGIN).cast("int"))
 
-    own = chains.join(raw, "doc_id").withColumn("text", around("first", "last")).drop("raw")
-    both = (own.join(raw.withColumnRenamed("doc_id", "source_id"), "source_id")
-            .withColumn("source_text", around("source_first", "source_last")).drop("raw"))
-    return both.mapInArrow(_aligned(min_words, threshold),
-                           "doc_id bigint, start bigint, end bigint, source_id bigint, source_start bigint, "
-                           "source_end bigint, words bigint, similarity double")
+    def aligned(links: DataFrame, fewest: int) -> DataFrame:
+        chains = stored(links.mapInArrow(_chained(fewest), CHAINS), "chains")
+        own = chains.join(raw, "doc_id").withColumn("text", around("first", "last")).drop("raw")
+        both = (own.join(raw.withColumnRenamed("doc_id", "source_id"), "source_id")
+                .withColumn("source_text", around("source_first", "source_last")).drop("raw"))
+        return both.mapInArrow(_aligned(min_words, threshold),
+                               "doc_id bigint, start bigint, end bigint, source_id bigint, source_start bigint, "
+                               "source_end bigint, words bigint, similarity double")
+
+    # Each changed word costs as many seeds as a seed has words; so many are left at the threshold.
+    changes = int((1 - threshold) * min_words + 1e-9)
+    return aligned(places, max(2, min_words - SEED_WORDS + 1 - SEED_WORDS * changes))
 
 
 def without_passages(text: str, spans: list[tuple[int, int]]) -> str:
