@@ -6,10 +6,16 @@ linked to the first document that has it, not to all others, so a passage in n
 documents costs n links.  The links of a document to an earlier one are chained
 where they keep their order on both sides, and the texts along each chain are
 aligned word by word.
+
+The first document with a seed may share no more than a phrase.  Places that no
+passage found so far explains are therefore linked again by keys that span a
+whole passage, first by all its words, then by seeds drawn from it anew in
+every round, until a round finds nothing.
 """
 
 from __future__ import annotations
 
+import itertools
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -20,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from disputelens.llm.tables import pieces, ship_few_rows, stored
-from disputelens.llm.words import shingles, word_hashes
+from disputelens.llm.words import GOLD, mix, shingles, word_hashes
 
 SEED_WORDS = 4
 STEP = 8  # of a run of successive seeds, every so many are chained, and the last
@@ -117,6 +123,45 @@ def _chained(fewest: int):
     return chained
 
 
+def _wide_keys(min_words: int, turn: int):
+    """Keys over ``min_words`` words each, from the seeds that several documents have.
+
+    Turn 0 takes all words, later turns the first seed and one drawn from either half.
+    """
+    span = max(3, min_words - SEED_WORDS + 1)
+    half = span // 2
+    none = np.uint64(2 ** 64 - 1)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 32):
+            for doc, places, spans in zip(batch.column("doc_id").to_pylist(), batch.column("places"), batch.column("spans").to_pylist()):
+                seed, word, byte = (places.values.field(c).to_numpy() for c in ("seed", "word", "byte"))
+                drawn, seeds, bytes_ = (np.full(int(word.max()) + span, x, t) for x, t in ((none, np.uint64), (0, np.uint64), (0, np.int64)))
+                seeds[word], bytes_[word] = seed.view(np.uint64), byte
+                drawn[word] = mix(seeds[word] + np.uint64(turn) * GOLD)
+                first = np.unique(word)
+                if turn:
+                    windows = np.lib.stride_tricks.sliding_window_view(drawn, half)
+                    middle = first + 1 + windows[first + 1].argmin(1)
+                    last = first + span - half + windows[first + span - half].argmin(1)
+                    key = mix((seeds[first] * GOLD + seeds[middle]) * GOLD + seeds[last])
+                    good = (drawn[middle] != none) & (drawn[last] != none)
+                else:
+                    middle, last = first + half, first + span - 1
+                    gaps = np.append(0, np.cumsum(drawn == none))
+                    good = gaps[first + span] == gaps[first]
+                    key = shingles(seeds, span)[first]
+                at = np.stack([first, middle, last], 1)[good]
+                explained = np.zeros(at.shape, bool)
+                for start, end in spans or []:
+                    explained |= (bytes_[at] >= start) & (bytes_[at] < end)
+                yield pa.RecordBatch.from_pydict({
+                    "key": key[good].view(np.int64), "doc_id": np.full(len(at), doc, np.int64), "open": ~explained.all(1),
+                    "words": pa.array(list(at.astype(np.int32)), pa.list_(pa.int32())),
+                    "bytes": pa.array(list(bytes_[at].astype(np.int32)), pa.list_(pa.int32()))})
+    return keys
+
+
 def _common_words(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the longest common subsequence of two short word lists."""
     if len(a) == len(b) and (a == b).all():
@@ -237,7 +282,28 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
 
     # Each changed word costs as many seeds as a seed has words; so many are left at the threshold.
     changes = int((1 - threshold) * min_words + 1e-9)
-    return aligned(places, max(2, min_words - SEED_WORDS + 1 - SEED_WORDS * changes))
+    found = stored(aligned(places, max(2, min_words - SEED_WORDS + 1 - SEED_WORDS * changes)), "passages")
+    for turn in itertools.count():
+        spans = found.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+        # Stored for the same reason as the seeds.
+        keys = stored(places.join(spans, "doc_id", "left").mapInArrow(
+            _wide_keys(min_words, turn), "key bigint, doc_id bigint, open boolean, words array<int>, bytes array<int>"), "wide-keys")
+        first = stored(keys.groupBy("key").agg(F.min(F.struct("doc_id", "words", "bytes")).alias("source"),
+                                               F.max(F.when(F.col("open"), F.col("doc_id"))).alias("latest"))
+                       .where("source.doc_id < latest").select("key", "source"), "shared-keys")
+        links = (keys.where("open").join(first, "key").where("doc_id > source.doc_id")
+                 .select("doc_id", F.explode(F.arrays_zip("words", "bytes", F.col("source.words").alias("source_words"),
+                                                          F.col("source.bytes").alias("source_bytes"))).alias("at"),
+                         F.col("source.doc_id").alias("source_id"))
+                 .groupBy("doc_id").agg(F.collect_set(F.struct(
+                     F.col("at.words").alias("word"), F.col("at.bytes").alias("byte"), "source_id",
+                     F.col("at.source_words").alias("source_word"), F.col("at.source_bytes").alias("source_byte"))).alias("places")))
+        inside = F.exists("spans", lambda s: (s[0] <= F.col("start")) & (s[1] >= F.col("end")))
+        fresh = stored(aligned(links, 2).join(spans, "doc_id", "left").where(~F.coalesce(inside, F.lit(False)))
+                       .select(found.columns), "passages")
+        if turn and fresh.isEmpty():
+            return found
+        found = found.unionByName(fresh)
 
 
 def without_passages(text: str, spans: list[tuple[int, int]]) -> str:

@@ -129,6 +129,23 @@ def test_changed_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_repeats_are_found_behind_earlier_quotes(spark):
+    shared = sentence(600, 64).split()
+    quotes = [shared[:24], shared[20:44], shared[40:]]
+    version = [w if i % 3 else f"other{i}" for i, w in enumerate(shared)]
+    texts = [f"{sentence(601 + i, 30)} {' '.join(q)} {sentence(611 + i, 30)}" for i, q in enumerate([*quotes, version, shared, shared])]
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.source_id, r.words) for r in found} == {(5, 4, 64)}
+
+
+def test_evenly_changed_passages_are_found(spark):
+    shared = sentence(620, 60).split()
+    changed = [[f"new{i}" if i % every == every - 1 else w for i, w in enumerate(shared)] for every in (10, 5)]
+    texts = [f"{sentence(621 + i, 30)} {' '.join(p)} {sentence(631 + i, 30)}" for i, p in enumerate([shared, *changed])]
+    found = {r.doc_id: r for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert set(found) == {1, 2} and all(r.words >= 59 and r.similarity >= 0.8 for r in found.values())
+
+
 def test_exact_parts_of_a_loose_chain_are_found(spark):
     def other(name, n):
         return " ".join(f"{name}{i}" for i in range(n))
@@ -142,14 +159,6 @@ def test_exact_parts_of_a_loose_chain_are_found(spark):
     assert sorted(texts[r.doc_id][r.start:r.end] for r in found) == sorted(parts)
 
 
-def test_evenly_changed_passages_are_found(spark):
-    shared = sentence(620, 60).split()
-    changed = [[f"new{i}" if i % every == every - 1 else w for i, w in enumerate(shared)] for every in (10, 5)]
-    texts = [f"{sentence(621 + i, 30)} {' '.join(p)} {sentence(631 + i, 30)}" for i, p in enumerate([shared, *changed])]
-    found = {r.doc_id: r for r in passages.repeated_passages(documents(spark, texts)).collect()}
-    assert set(found) == {1, 2} and all(r.words >= 59 and r.similarity >= 0.8 for r in found.values())
-
-
 def test_language_of_unseen_texts(spark):
     kinds = {"aa": "ba ce di fo", "bb": "ñu ßo ke ri"}
     texts = [sentence(i, 30, kinds[k]) for i in range(40) for k in kinds] + [None, "", "123 ?!"]
