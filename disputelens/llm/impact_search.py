@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,20 +28,24 @@ FEW = 16  # times k: so many possible members are scored one by one
 
 def _blocks(rows: int):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, values, held = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([b"".join(x)], pa.binary()) for x in (ids, values)], names=["ids", "values"])
-
-        for batch in pieces(batches, rows // 4):
-            ids.append(batch.column("vec_id").to_numpy().tobytes())
-            values.append(batch.column("vector").flatten().to_numpy().astype("<i4").tobytes())
-            held += batch.num_rows
-            if held > rows * 3 // 4:
-                yield block()
-                ids, values, held = [], [], 0
-        if held:
-            yield block()
+        waiting: dict[int, list[tuple[bytes, bytes, int]]] = {}  # by number of components
+
+        def block(size: int) -> pa.RecordBatch:
+            ids, values, _ = zip(*waiting.pop(size))
+            return pa.RecordBatch.from_arrays([pa.array([size], pa.int32()), *(pa.array([b"".join(x)], pa.binary()) for x in (ids, values))],
+                                              names=["size", "ids", "values"])
+
+        for mixed in pieces(batches, rows // 4):
+            sizes = pc.list_value_length(mixed.column("vector"))
+            for size in pc.unique(sizes).to_pylist():
+                batch = mixed.filter(pc.equal(sizes, size))
+                held = waiting.setdefault(size, [])
+                held.append((batch.column("vec_id").to_numpy().tobytes(),
+                             batch.column("vector").flatten().to_numpy().astype("<i4").tobytes(), batch.num_rows))
+                if sum(n for _, _, n in held) > rows * 3 // 4:
+                    yield block(size)
+        for size in list(waiting):
+            yield block(size)
     return build
 
 
@@ -81,15 +86,14 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, i
     """``(query_id, rank, vec_id, score)``: the ``k`` best other rows for every row that is a query.
 
     Scores are inner products of components scaled and rounded down; ties go to
-    the smaller id.  Vectors that are null, of another length than the longest,
-    or hold null or non-finite components take no part.
+    the smaller id.  Only vectors with equally many components are compared.
+    Vectors that are null, empty, or hold null or non-finite components take no part.
     """
     rows = vectors.select(F.col(id_column).cast("bigint").alias("vec_id"), F.coalesce(is_query, F.lit(False)).alias("asks"),
                           F.col(vector_column).cast("array<double>").alias("vector"))
-    size = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    whole = (rows.where(whole_vector(F.col("vector")) & (F.size("vector") == size))
+    whole = (rows.where(whole_vector(F.col("vector")))
              .withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale))))
-    layout = "ids binary, values binary"
+    layout = "size int, ids binary, values binary"
     index = stored(whole.select("vec_id", "vector").mapInArrow(_blocks(INDEX_ROWS), layout), "impact-index")
     asked = stored(whole.where("asks").select("vec_id", "vector").mapInArrow(_blocks(QUERY_ROWS), layout), "impact-queries")
 
@@ -101,7 +105,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, i
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
 
     # Every block of queries has to see every block of the index: the pairs are of blocks, not rows.
-    pairs = asked.select(F.col("ids").alias("query_ids"), F.col("values").alias("queries")).crossJoin(index)
+    # Written as a difference, as an equality would send all blocks of one size to one task.
+    pairs = (asked.select(F.col("size").alias("query_size"), F.col("ids").alias("query_ids"), F.col("values").alias("queries"))
+             .crossJoin(index).where(F.col("query_size") - F.col("size") == 0).drop("query_size", "size"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.mapInArrow(answer, "query_id bigint, vec_id bigint, score bigint")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,17 @@ def learn_rotation(sample: np.ndarray, seed: int) -> np.ndarray:
     return rotation
 
 
+def learn_codes(sample: np.ndarray, n: int, threshold: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """Centre, planes and bits per table for ``n`` vectors like the unit vectors in ``sample``."""
+    bits = min(16, max(8, math.ceil(math.log2(n / LIST))))
+    same_bit = 1 - math.acos(threshold) / math.pi
+    tables = math.ceil(math.log(MISSED) / math.log(1 - same_bit ** bits))
+    centre = sample.mean(0)
+    turns = -(-bits * tables // sample.shape[1])
+    planes = np.hstack([learn_rotation(sample - centre, i) for i in range(turns)])[:, :bits * tables]
+    return centre, planes, bits
+
+
 def _compare(threshold: float):
     def compare(group: pa.Table) -> pa.Table:
         """Links of each vector that no earlier table finds, and the smallest id it can reach here."""
@@ -80,50 +92,47 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, id_colum
     """``(vec_id, n_links, component_id, kept)`` per row.
 
     Vectors of the same label link at a cosine of ``threshold`` or more, taken
-    in double precision.  A component is named after its smallest id, which is
-    kept.  Vectors that are null, zero, of another length than the longest, or
-    hold null or non-finite components link with nothing, nor do those without
-    a label.  Other columns are ignored.
+    in double precision if they have equally many components.  A linked component
+    is named after its smallest id, which is kept.  Vectors that are null, zero,
+    or hold null or non-finite components link with nothing, nor do those
+    without a label.  Other columns are ignored.
     """
     rows = vectors.select(F.col(id_column).cast("bigint").alias("vec_id"), F.col(label_column).alias("label"),
                           F.col(vector_column).cast("array<double>").alias("vector"))
-    size = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     norm = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
-    usable = rows.where(F.col("label").isNotNull() & whole_vector(F.col("vector")) & (F.size("vector") == size)).where(norm > 0)
-    n = usable.count()
+    usable = (rows.where(F.col("label").isNotNull() & whole_vector(F.col("vector"))).where(norm > 0)
+              .withColumn("size", F.size("vector")))
     everyone = rows.select("vec_id")
-    if not n:
-        return everyone.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"),
-                               F.lit(True).alias("kept"))
-    bits = min(16, max(8, math.ceil(math.log2(n / LIST))))
-    same_bit = 1 - math.acos(threshold) / math.pi
-    tables = math.ceil(math.log(MISSED) / math.log(1 - same_bit ** bits))
-    sample = np.array([r.vector for r in usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < math.ceil(
-        min(1.0, SAMPLE / n) * (1 << 30))).select("vector").limit(2 * SAMPLE).collect()] or [[1.0] * size])
-    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    centre = sample.mean(0)
-    planes = np.hstack([learn_rotation(sample - centre, i) for i in range(-(-bits * tables // size))])[:, :bits * tables]
-    coder = vectors.sparkSession.sparkContext.broadcast((centre, planes))
+    codes_by_size = {}
+    for size, n in usable.groupBy("size").count().where(F.col("count") > LIST).collect():  # fewer make one list
+        sample = np.array([r.vector for r in usable.where(F.col("size") == size).where(
+            F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < math.ceil(min(1.0, SAMPLE / n) * (1 << 30)))
+            .select("vector").limit(2 * SAMPLE).collect()] or [[1.0] * size])
+        codes_by_size[size] = learn_codes(sample / np.linalg.norm(sample, axis=1, keepdims=True), n, threshold)
+    coder = vectors.sparkSession.sparkContext.broadcast(codes_by_size)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        middle, directions = coder.value
-        for batch in pieces(batches, 4_096):
-            if not batch.num_rows:
-                continue
-            unit = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
-            unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
-            signs = ((unit - middle) @ directions >= 0).reshape(len(unit), tables, bits)
-            parts = signs @ (1 << np.arange(bits))
-            yield pa.RecordBatch.from_pydict({
-                "vec_id": batch.column("vec_id"), "label": batch.column("label"),
-                "parts": pa.array(list(parts.astype(np.int32)), pa.list_(pa.int32())),
-                "unit": pa.array([u.tobytes() for u in unit], pa.binary())})
+        for mixed in pieces(batches, 4_096):
+            sizes = mixed.column("size")
+            for size in pc.unique(sizes).to_pylist():
+                batch = mixed.filter(pc.equal(sizes, size))
+                unit = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
+                unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
+                parts = np.zeros((len(unit), 1), np.int32)
+                if size in coder.value:
+                    middle, directions, bits = coder.value[size]
+                    signs = ((unit - middle) @ directions >= 0).reshape(len(unit), -1, bits)
+                    parts = signs @ (1 << np.arange(bits))
+                yield pa.RecordBatch.from_pydict({
+                    "vec_id": batch.column("vec_id"), "label": batch.column("label"), "size": batch.column("size"),
+                    "parts": pa.array(list(parts.astype(np.int32)), pa.list_(pa.int32())),
+                    "unit": pa.array([u.tobytes() for u in unit], pa.binary())})
 
     kind = usable.schema["label"].dataType.simpleString()
-    codes = stored(usable.mapInArrow(encode, f"vec_id bigint, label {kind}, parts array<int>, unit binary"), "vector-codes")
+    codes = stored(usable.mapInArrow(encode, f"vec_id bigint, label {kind}, size int, parts array<int>, unit binary"), "vector-codes")
     listed = codes.select("*", F.posexplode("parts").alias("table", "part"))
-    key = ["label", "table", "part"]
-    lengths = codes.select("label", F.posexplode("parts").alias("table", "part")).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    key = ["label", "size", "table", "part"]
+    lengths = codes.select("label", "size", F.posexplode("parts").alias("table", "part")).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("bigint")
     found = stored(
         listed.join(lengths, key).withColumn("blocks", blocks)

@@ -46,3 +46,12 @@ def test_search_matches_full_scan(spark):
         mine = got[got.query_id == query].sort_values("rank")
         assert list(zip(-mine.score, mine.vec_id)) == others
     assert impact_search.search(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_each_vector_length_is_a_group_of_its_own(spark):
+    vecs = [[1.0, 0.0], [1.0, 0.01], [0.0, 1.0], [1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [None] * 5, [1.0] * 4]
+    frame = spark.createDataFrame([(i, v, 0, "x", "x") for i, v in enumerate(vecs)], SCHEMA)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicate_vectors(frame).collect()}
+    assert got == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6)}
+    found = impact_search.search(frame, F.lit(True), k=5).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1), (3, 4), (4, 3)}
