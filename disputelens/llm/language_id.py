@@ -70,6 +70,9 @@ def _suffix_automaton(text: list[int]) -> list[dict[int, int]]:
 def _to_symbols(text: str, symbols: np.ndarray) -> np.ndarray:
     """Letters as symbols; everything between two words is one separator."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
+    above = np.unique(points[points >= 0xFFFF])
+    if len(above):  # emoji and other signs there are no letters
+        points = np.where(np.isin(points, [p for p in above.tolist() if not chr(p).isalpha()]), 0, points)
     found = symbols[np.minimum(points, 0xFFFF)]
     return found[(found > 0) | np.append(True, found[:-1] > 0)]
 
@@ -98,7 +101,7 @@ def learn_languages(labelled: DataFrame, id_column: str = "doc_id", text_column:
     letters = Counter(c for t in texts.values() for c in t if c.isalpha() and ord(c) < 0xFFFF)
     symbols = np.zeros(0x10000, np.uint8)
     symbols[[c for c in range(0xFFFF) if chr(c).isalpha()]] = min(len(letters), LETTERS) + 1
-    symbols[0xFFFF] = min(len(letters), LETTERS) + 1  # rare letters and all code points above
+    symbols[0xFFFF] = min(len(letters), LETTERS) + 1  # rare letters and all letters above
     for i, (letter, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:LETTERS]):
         symbols[ord(letter)] = i + 1
     width = min(len(letters), LETTERS) + 2

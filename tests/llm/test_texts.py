@@ -161,11 +161,12 @@ def test_exact_parts_of_a_loose_chain_are_found(spark):
 
 def test_language_of_unseen_texts(spark):
     kinds = {"aa": "ba ce di fo", "bb": "ñu ßo ke ri"}
-    texts = [sentence(i, 30, kinds[k]) for i in range(40) for k in kinds] + [None, "", "123 ?!"]
-    docs = documents(spark, texts, [*kinds] * 40 + [None] * 3)
+    texts = [sentence(i, 30, kinds[k]) for i in range(40) for k in kinds] + [None, "", "123 ?!", "😀 12 🎉🚀!", "𐐷𐐲"]
+    docs = documents(spark, texts, [*kinds] * 40 + [None] * 5)
     model = language_id.learn_languages(docs.where("doc_id < 40"))
     got = [r.g for r in docs.orderBy("doc_id").select(language_id.guess_language(F.col("text"), model).alias("g")).collect()]
-    assert [g.lang_pred for g in got] == [*kinds] * 40 + ["und"] * 3
+    assert [g.lang_pred for g in got] [:-1] == [*kinds] * 40 + ["und"] * 4
+    assert got[-1].lang_pred in kinds  # letters above the basic plane stay letters
     assert all(0 <= g.score <= 1 for g in got)
     nothing = language_id.learn_languages(docs.limit(0))
     assert {r[0] for r in docs.select(language_id.guess_language(F.col("text"), nothing)["lang_pred"]).collect()} == {"und"}
