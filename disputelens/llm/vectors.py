@@ -45,12 +45,42 @@ def learn_rotation(sample: np.ndarray, seed: int) -> np.ndarray:
     return rotation
 
 
+def tables_needed(sample: np.ndarray, centre: np.ndarray, bits: int, threshold: float, most: int) -> int | None:
+    """Tables in which all but ``MISSED`` of the pairs at the threshold meet, None if over ``most``.
+
+    Signs are taken around ``centre``, from where a pair can lie at a much
+    wider angle than from the origin, so the angles are measured on made pairs.
+    """
+    aside = np.random.default_rng(0).normal(size=sample.shape)
+    aside -= (aside * sample).sum(1, keepdims=True) * sample
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    a, b = sample - centre, threshold * sample + math.sqrt(1 - threshold ** 2) * aside - centre
+    cosine = (a * b).sum(1) / np.maximum(np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1), 1e-12)
+    apart = 1 - (1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi) ** bits
+    return next((n for n in range(1, most + 1) if (apart ** n).mean() <= MISSED), None)
+
+
 def learn_codes(sample: np.ndarray, n: int, threshold: float) -> tuple[np.ndarray, np.ndarray, int]:
-    """Centre, planes and bits per table for ``n`` vectors like the unit vectors in ``sample``."""
+    """Centre, planes and bits per table for ``n`` vectors like the unit vectors in ``sample``.
+
+    Signs around the mean make the shortest lists, signs around the origin need
+    the fewest tables; the point between them that costs least work is taken.
+    """
     bits = min(16, max(8, math.ceil(math.log2(n / LIST))))
     same_bit = 1 - math.acos(threshold) / math.pi
-    tables = math.ceil(math.log(MISSED) / math.log(1 - same_bit ** bits))
-    centre = sample.mean(0)
+    fewest = math.ceil(math.log(MISSED) / math.log(1 - same_bit ** bits)) if same_bit < 1 else 1
+    plans = []
+    for share in (1.0, 0.75, 0.5, 0.25, 0.0):
+        centre = share * sample.mean(0)
+        tables = tables_needed(sample, centre, bits, threshold, 16 * fewest)
+        if tables:
+            some = sample[:1_000] - centre
+            some /= np.maximum(np.linalg.norm(some, axis=1, keepdims=True), 1e-12)
+            angles = np.arccos(np.clip(some @ some.T, -1, 1))[~np.eye(len(some), dtype=bool)]
+            meet = ((1 - angles / np.pi) ** bits).mean() if len(angles) else 0.0
+            plans.append((tables * (LIST + n * meet), -share, tables))
+    _, share, tables = min(plans)
+    centre = -share * sample.mean(0)
     turns = -(-bits * tables // sample.shape[1])
     planes = np.hstack([learn_rotation(sample - centre, i) for i in range(turns)])[:, :bits * tables]
     return centre, planes, bits

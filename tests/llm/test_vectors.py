@@ -55,3 +55,22 @@ def test_each_vector_length_is_a_group_of_its_own(spark):
     assert got == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6)}
     found = impact_search.search(frame, F.lit(True), k=5).collect()
     assert {(r.query_id, r.vec_id) for r in found} == {(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1), (3, 4), (4, 3)}
+
+
+def test_links_are_found_beside_a_strong_common_direction(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LIST", 2)  # as many bits per table as for a million vectors
+    random, n, size = np.random.default_rng(5), 2_000, 32
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    common = unit(random.normal(size=(1, size)))
+    rows = unit(0.9 * common + 0.436 * unit(random.normal(size=(n, size))))
+    aside = random.normal(size=rows.shape)
+    aside = unit(aside - (aside * rows).sum(1, keepdims=True) * rows)
+    rows = np.vstack([rows, 0.9801 * rows + np.sqrt(1 - 0.9801 ** 2) * aside])
+    frame = spark.createDataFrame([(i, v.tolist(), 0, "x", "x") for i, v in enumerate(rows)],
+                                  SCHEMA.replace("float", "double"))
+    linked = (rows @ rows.T >= 0.98).sum() - len(rows)
+    found = sum(r.n_links for r in vectors.near_duplicate_vectors(frame).collect())
+    assert 0.99 * linked <= found <= linked and linked >= 2 * n
