@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from disputelens.llm import (
+    filter_audit,
     impact_search,
     language_id,
     markov_model,
@@ -89,3 +90,11 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = markov_model.score_texts(_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("trained_on")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def filter_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove per source, in each of their 120 orders, good and toxic documents apart."""
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    masks = filter_audit.failure_masks(_table(spark, data_dir, "documents")).join(labels, "doc_id", "left")
+    return filter_audit.filter_interactions(masks, "ABCDE", {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
