@@ -17,6 +17,7 @@ from disputelens.llm import (
     packing,
     passages,
     token_files,
+    vector_packing,
     vectors,
 )
 from disputelens.session import run_folder
@@ -98,3 +99,10 @@ def filter_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     masks = filter_audit.failure_masks(_table(spark, data_dir, "documents")).join(labels, "doc_id", "left")
     return filter_audit.filter_interactions(masks, "ABCDE", {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def limited_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into 2,048-token sequences of at most 64 segments: each piece's place and checksum."""
+    packed = vector_packing.pack_examples(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
