@@ -27,7 +27,7 @@ from disputelens.llm.tables import pieces, ship_few_rows, stored
 
 PIECE = re.compile(r" ?[^\W\d_]+(?=[\s!-/:-@\[-`{-~])| ?\S+|\s+(?!\S)|\s+")
 UNSAFE = re.compile("[\x1c-\x1f\x85\u0130]")
-CACHED_PIECES = 300_000  # entries (about 60 MB) kept per process
+CACHED_PIECES = 1_000_000  # entries (about 200 MB) kept per process
 JOINED = 2_000  # plain words encoded in one call
 
 

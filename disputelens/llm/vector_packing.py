@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from disputelens.llm.tables import pieces, ship_few_rows
 from disputelens.llm.tokens import TextEncoder
 
-WAITING_EXAMPLES = 2_000
+WAITING_EXAMPLES = 500
 WAITING_TOKENS = 1_000_000
 
 
@@ -57,7 +57,7 @@ class Packer:
     def __init__(self, limits: Limits):
         self.limits = np.array([limits.tokens, limits.segments, limits.loss_tokens])
         self.waiting: list[Example] = []
-        self.needs = np.zeros((3, 2 * WAITING_EXAMPLES), np.int64)
+        self.needs = np.zeros((3, 2 * WAITING_EXAMPLES))
 
     def add(self, example: Example) -> None:
         n = len(self.waiting)
@@ -90,12 +90,11 @@ class Packer:
         cut = needs[0].max() > 2 * self.limits[0] or 8 * too_long > len(self.waiting)
         while self.waiting and room[0] and room[1]:
             needs = self.needs[:, :len(self.waiting)]
-            fits = (needs <= room[:, None]).all(axis=0)
+            fits = (needs[0] <= room[0]) & (needs[2] <= room[2])
             if room[1] == 1:  # the last segment has to fill the sequence
                 fits &= needs[0] == room[0]
             if not cut and fits.any():
-                direction = room / self.limits**2
-                at = int(np.where(fits, direction @ needs, -1.0).argmax())
+                at = int((((room / self.limits**2) @ needs) * fits).argmax())
             else:
                 at = self._to_cut(room)
             example = self.waiting[at]
