@@ -20,7 +20,7 @@ from disputelens.operators import (approximate, dedupe, entity_groups, financial
                                    summaries, views)
 from disputelens.schema import RISK_REPORT, SUMMARIES
 from disputelens.session import run_folder
-from disputelens.sources import csv_export, fact_store, summary_store
+from disputelens.sources import csv_export, csv_lines, fact_store, summary_store
 from disputelens.sources.tables import read_filings, read_table
 
 # Defaults of the state drill-down and the provider search box.
@@ -369,6 +369,11 @@ def validate_dispute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "dispute_id", "source_file", "received_at", "reasons")
 
 
+def unreadable_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered CSV line that can't be read in full, as delivered, with its faults."""
+    return csv_lines.unreadable_lines(read_table(spark, data_dir, "csv_lines"))
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: rows, distinct disputes, exact repeats, invalid rows, receipt span."""
     return quality.load_audit(read_filings(spark, data_dir),

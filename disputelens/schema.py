@@ -54,11 +54,29 @@ STATE_CODES = T.StructType([
     T.StructField("is_territory", T.BooleanType()),
 ])
 
+# Lines of delivered CSV files, below each file's header.
+CSV_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("header", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
+# Provider searches as typed.
+NAME_SEARCHES = T.StructType([
+    T.StructField("search_id", T.LongType()),
+    T.StructField("searched_at", T.TimestampType()),
+    T.StructField("term", T.StringType()),
+])
+
 INPUT_TABLES = {
     "dispute_filings": FILINGS,
     "provider_registry": REGISTRY,
     "case_reviews": CASE_REVIEWS,
     "state_codes": STATE_CODES,
+    "csv_lines": CSV_LINES,
+    "name_searches": NAME_SEARCHES,
 }
 
 

@@ -3,7 +3,7 @@
 Delivered files may order (or name) their columns differently, and a
 multi-file CSV read binds columns by position, so each delivery is read on
 its own with its header, renamed to the fact columns and converted with
-``try_cast``, and the deliveries are then stacked by column name.  What can't
+``delivered_text.typed``, and the deliveries are then stacked by column name.  What can't
 be read is kept as delivered in ``unread``: values that are not of their
 column's type, and whole lines with too many or too few fields.  The fact store
 sets such rows aside.  The quarter comes from the delivered file's name.
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from disputelens.functions.delivered_text import typed
 from disputelens.functions.rules import quarter_from_file
 from disputelens.schema import FILING_COLUMNS, FILINGS, UNREAD
 
@@ -62,7 +63,7 @@ def read_dispute_csv(spark: SparkSession, path: str, file_name: str | None = Non
     columns, unread = [], [F.struct(F.lit("line").alias("column"), F.col(BROKEN_LINE).alias("value"))]
     for field in FILINGS.fields:
         if field.name in present:
-            value = F.col(field.name).try_cast(field.dataType)
+            value = typed(F.col(field.name), field.dataType)
             lost = F.when(value.isNull(), F.col(field.name))
             unread.append(F.struct(F.lit(field.name).alias("column"), lost.alias("value")))
         elif field.name == "source_file":
@@ -72,7 +73,10 @@ def read_dispute_csv(spark: SparkSession, path: str, file_name: str | None = Non
         else:
             value = F.lit(None).cast(field.dataType)
         columns.append(value.alias(field.name))
-    return raw.select(*columns, F.filter(F.array(*unread), lambda u: u["value"].isNotNull()).alias("unread"))
+    # Few rows have anything unread, so the others don't build the list.
+    any_unread = F.coalesce(*[u["value"] for u in unread]).isNotNull()
+    listed = F.filter(F.array(*unread), lambda u: u["value"].isNotNull())
+    return raw.select(*columns, F.when(any_unread, listed).otherwise(F.array().cast(UNREAD.dataType)).alias("unread"))
 
 
 def read_dispute_csvs(spark: SparkSession, deliveries: Iterable[tuple[str, str | None]],

@@ -24,6 +24,8 @@ from disputelens.session import run_folder
 
 STORED = T.StructType(FILINGS.fields + [T.StructField("reasons", T.ArrayType(T.StringType())), UNREAD])
 
+UNREADABLE = "unreadable"
+
 
 def _write_by_quarter(df: DataFrame, path: str) -> None:
     # No shuffle by quarter: a quarter can hold a large share of all rows, so
@@ -41,7 +43,7 @@ def _checked(deliveries: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Delivered rows as they are stored; text that could not be read is a reason of its own."""
     if "unread" not in deliveries.columns:
         deliveries = deliveries.withColumn("unread", F.array().cast(UNREAD.dataType))
-    lost = F.when(F.size("unread") > 0, F.array(F.lit("unreadable"))).otherwise(F.array().cast("array<string>"))
+    lost = F.when(F.size("unread") > 0, F.array(F.lit(UNREADABLE))).otherwise(F.array().cast("array<string>"))
     checked = (quality.with_reasons(deliveries, state_codes)
                .withColumn("reasons", F.concat("reasons", lost)).withColumn("quarter", _quarter()))
     return checked.select(*[f.name for f in STORED.fields])
@@ -67,7 +69,8 @@ def add_deliveries(deliveries: DataFrame, state_codes: DataFrame, store: str) ->
     staged = run_folder(spark, "added-deliveries")
     _checked(deliveries, state_codes).write.parquet(f"{staged}/new")
     new = spark.read.schema(STORED).parquet(f"{staged}/new")
-    kept = (_stored(spark, store).join(new.select("quarter").distinct(), "quarter", "left_semi")
+    quarters = new.select(F.col("quarter").alias("replaced")).distinct()
+    kept = (_stored(spark, store).join(quarters, F.col("quarter").eqNullSafe(F.col("replaced")), "left_semi")
             .join(new.select("source_file").distinct(), "source_file", "left_anti"))
     new.unionByName(kept).write.parquet(f"{staged}/quarters")
     _write_by_quarter(spark.read.schema(STORED).parquet(f"{staged}/quarters"), store)
@@ -82,6 +85,11 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return _stored(spark, store).where(F.size("reasons") == 0).select(*FILING_COLUMNS)
 
 
+def read_delivered(spark: SparkSession, store: str) -> DataFrame:
+    """All stored rows that could be read, also those that break a load rule."""
+    return _stored(spark, store).where(~F.array_contains("reasons", UNREADABLE)).select(*FILING_COLUMNS)
+
+
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """The stored rows that break a load rule, with all their columns and the reasons."""
     return _stored(spark, store).where(F.size("reasons") > 0)

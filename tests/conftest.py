@@ -6,7 +6,7 @@ import pytest
 
 from disputelens.session import build_session
 
-INPUTS = ("dispute_filings", "provider_registry", "case_reviews", "state_codes")
+INPUTS = ("dispute_filings", "provider_registry", "case_reviews", "state_codes", "csv_lines", "name_searches")
 
 
 def data_root() -> str:
