@@ -70,3 +70,17 @@ def payer_exposure(current: DataFrame) -> DataFrame:
     return rolled.select(level.alias("level"), *cols,
                          F.col("disputes").cast("bigint"),
                          M.rate(F.col("won"), F.col("decided")).alias("loss_rate"))
+
+
+def network_contract_priorities(current: DataFrame) -> DataFrame:
+    """Per insurer, its providers by what the disputes it lost to them cost beyond its own offers.
+
+    ``priority`` 1 is the provider to offer a network contract first.
+    """
+    named = current.where(F.col("payer_name").isNotNull() & F.col("provider_name").isNotNull())
+    extra = F.when(F.col("provider_won"), F.col("provider_offer") - F.col("payer_offer"))
+    costs = named.groupBy("payer_name", "provider_name").agg(
+        M.rows().alias("disputes"), M.wins().alias("lost_disputes"),
+        F.coalesce(F.sum(extra), F.lit(0)).cast(MONEY_SUM).alias("extra_cost"))
+    dearest = Window.partitionBy("payer_name").orderBy(F.desc("extra_cost"), F.desc("lost_disputes"), "provider_name")
+    return costs.withColumn("priority", F.row_number().over(dearest).cast("bigint"))

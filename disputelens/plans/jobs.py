@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from disputelens.functions.rules import valid_npi
-from disputelens.operators import (approximate, dedupe, entity_groups, financial, investigate,
-                                   mill_model, patterns, quality, ranking, risk, search,
-                                   summaries, views)
+from disputelens.operators import (approximate, dedupe, entity_groups, filters, financial, history,
+                                   investigate, lasting_rises, mill_model, patterns, quality,
+                                   ranking, registry_match, risk, search, summaries, views)
 from disputelens.schema import RISK_REPORT, SUMMARIES
 from disputelens.session import run_folder
 from disputelens.sources import csv_export, csv_lines, fact_store, summary_store
@@ -48,6 +48,11 @@ def dedupe_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     return current(spark, data_dir)
 
 
+def dispute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dispute's successive versions and what each changed."""
+    return history.dispute_history(read_filings(spark, data_dir))
+
+
 def summary_overview(spark: SparkSession, data_dir: str,
                      as_of: dt.datetime | None = None) -> DataFrame:
     """One headline row: disputes, provider win rate, batch rate, total fees, quarters covered, build time."""
@@ -224,6 +229,21 @@ def filtered_provider_summary(spark: SparkSession, data_dir: str,
     return summaries.summary_providers(kept)
 
 
+def match_registered_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current dispute's registered provider number, found by number or else by name."""
+    return registry_match.match_registered(current(spark, data_dir), read_table(spark, data_dir, "provider_registry"))
+
+
+def filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive figures for every combination of quarter, specialty, state and payer."""
+    return filters.filter_cube(current(spark, data_dir))
+
+
+def filtered_provider_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct providers, estimated, behind every setting of the four filters."""
+    return filters.every_provider_reach(materialise(spark, filters.reach_sketches(current(spark, data_dir)), "reach-sketches"))
+
+
 # -- risk ------------------------------------------------------------------------
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,6 +276,11 @@ def volume_spikes(spark: SparkSession, data_dir: str, pct: float = 200) -> DataF
     return patterns.volume_spikes(current(spark, data_dir), pct)
 
 
+def lasting_volume_rises(spark: SparkSession, data_dir: str, pct: int = 200) -> DataFrame:
+    """Providers whose quarterly volume rose for good by more than ``pct``%, slowly or at once."""
+    return lasting_rises.lasting_volume_rises(current(spark, data_dir), pct)
+
+
 def geographic_expansion(spark: SparkSession, data_dir: str, new_states: int = 5) -> DataFrame:
     """Provider-quarters, after the first, adding more than ``new_states`` states."""
     return patterns.geographic_expansion(current(spark, data_dir), new_states)
@@ -356,6 +381,11 @@ def offer_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.offer_ratio_quantiles(current(spark, data_dir))
 
 
+def network_contract_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per insurer, the providers whose won disputes cost it most."""
+    return financial.network_contract_priorities(current(spark, data_dir))
+
+
 # -- delivery checks ---------------------------------------------------------------------
 
 def validate_dispute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
