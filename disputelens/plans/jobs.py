@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from disputelens.functions.rules import valid_npi
 from disputelens.operators import (approximate, dedupe, entity_groups, filters, financial, history,
                                    investigate, lasting_rises, mill_model, patterns, quality,
-                                   ranking, registry_match, risk, search, summaries, views)
+                                   ranking, registry_match, risk, search, summaries, typo_search,
+                                   views)
 from disputelens.schema import RISK_REPORT, SUMMARIES
 from disputelens.session import run_folder
 from disputelens.sources import csv_export, csv_lines, fact_store, summary_store
@@ -229,6 +230,11 @@ def filtered_provider_summary(spark: SparkSession, data_dir: str,
     return summaries.summary_providers(kept)
 
 
+def typo_tolerant_search(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Every typed search with the filing names it may mean, up to ``max_edits`` typing errors away."""
+    return typo_search.typo_tolerant_search(read_table(spark, data_dir, "name_searches"), current(spark, data_dir), max_edits)
+
+
 def match_registered_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current dispute's registered provider number, found by number or else by name."""
     return registry_match.match_registered(current(spark, data_dir), read_table(spark, data_dir, "provider_registry"))
