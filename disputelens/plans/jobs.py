@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from disputelens.functions.rules import valid_npi
-from disputelens.operators import (approximate, dedupe, entity_groups, filters, financial, history,
+from disputelens.operators import (approximate, behaviour, dedupe, entity_groups, filters, financial, history,
                                    investigate, lasting_rises, mill_model, patterns, quality,
                                    ranking, registry_match, risk, search, summaries, typo_search,
                                    views)
@@ -353,6 +353,13 @@ def peer_benchmark(spark: SparkSession, data_dir: str, provider: str | None = No
     return investigate.peer_benchmark(cur, summaries.summary_providers(cur), provider)
 
 
+def behaviour_peers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per provider, the ``k`` others whose volume, reach, rates and offers are most like its own."""
+    cur = current(spark, data_dir)
+    offers = investigate.industry_benchmark(cur).select("provider_name", "offer_pct")
+    return behaviour.behaviour_peers(summaries.summary_providers(cur).join(offers, "provider_name"), k)
+
+
 def provider_dossier(spark: SparkSession, data_dir: str, provider: str | None = None) -> DataFrame:
     """One nested investigation record per provider."""
     cur = current(spark, data_dir)
