@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from disputelens.schema import FILING_COLUMNS
@@ -31,3 +31,15 @@ def current_disputes(filings: DataFrame) -> DataFrame:
             .groupBy("_id_hash", "dispute_id")
             .agg(F.max(version).alias("_v"))
             .select(*[F.col("_v").getField(c).alias(c) for c in FILING_COLUMNS]))
+
+
+def current_disputes_where(filings: DataFrame, condition: Column) -> DataFrame:
+    """The current disputes for which ``condition`` is true, without deduplicating all others.
+
+    A dispute's current record is one of its delivered rows, so only disputes with a
+    row that meets the condition can be in the result.  Spark pushes the condition
+    down to the files to find their numbers, and only their rows are shuffled.
+    """
+    found = filings.where(condition).select(F.col("dispute_id").alias("found_id")).distinct()
+    candidates = filings.join(found, F.col("dispute_id").eqNullSafe(F.col("found_id")), "left_semi")
+    return current_disputes(candidates).where(condition)

@@ -1,8 +1,8 @@
 """Provider investigation: timeline, footprint, payer mix, finances and benchmarks.
 
 Each view covers every provider at once; the optional ``provider`` argument
-narrows the disputes to one exact name before anything is aggregated, so the
-filter reaches the Parquet scan.
+narrows the disputes to one exact name before anything is aggregated.  To read
+little for one provider, pass disputes from ``dedupe.current_disputes_where``.
 """
 
 from __future__ import annotations

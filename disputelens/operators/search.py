@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from disputelens.functions import formatting as X
@@ -48,16 +48,23 @@ def search_by_pattern(providers: DataFrame, pattern: str) -> DataFrame:
     return providers.where(F.col("provider_name").rlike(pattern))
 
 
-def filter_disputes(current: DataFrame, quarters: Sequence[str] | None = None,
-                    specialties: Sequence[str] | None = None,
-                    states: Sequence[str] | None = None,
-                    payers: Sequence[str] | None = None) -> DataFrame:
-    """Narrow disputes: AND across the given lists, exact match within one.
+def filter_condition(quarters: Sequence[str] | None = None, specialties: Sequence[str] | None = None,
+                     states: Sequence[str] | None = None, payers: Sequence[str] | None = None) -> Column:
+    """True for disputes that pass: AND across the given lists, exact match within one.
 
     An absent list keeps everything; a null value never matches a list.
     """
+    condition = F.lit(True)
     for column, values in (("quarter", quarters), ("specialty", specialties),
                            ("state", states), ("payer_name", payers)):
         if values is not None:
-            current = current.where(F.col(column).isin(list(values)))
-    return current
+            condition &= F.col(column).isin(list(values))
+    return condition
+
+
+def filter_disputes(current: DataFrame, quarters: Sequence[str] | None = None,
+                    specialties: Sequence[str] | None = None,
+                    states: Sequence[str] | None = None,
+                    payers: Sequence[str] | None = None) -> DataFrame:
+    """Narrow disputes, or figures with the same columns, to those that pass ``filter_condition``."""
+    return current.where(filter_condition(quarters, specialties, states, payers))

@@ -26,16 +26,29 @@ from disputelens.schema import MONEY_SUM
 
 # The finest grain shared by the ten tables.
 BASE_GRAIN = ("provider_name", "state", "specialty", "payer_name", "quarter")
+# Two coarser grains that serve all ten tables as well, and are far smaller together.
+PROVIDER_GRAIN = ("provider_name", "state", "specialty")
+PAYER_GRAIN = ("payer_name", "state", "quarter")
 ADDITIVE = ("n", "won", "decided", "batched")
 
 
+def _counts() -> list[Column]:
+    return [M.rows().alias("n"), M.wins().alias("won"), M.decided().alias("decided"),
+            M.batched().alias("batched"),
+            F.sum("idre_fee").cast(MONEY_SUM).alias("fee_sum"),
+            F.max("received_at").alias("last_received")]
+
+
 def dispute_counts(current: DataFrame, *dims: str) -> DataFrame:
     """Additive counts of current disputes per combination of ``dims``."""
-    return current.groupBy(*dims).agg(
-        M.rows().alias("n"), M.wins().alias("won"), M.decided().alias("decided"),
-        M.batched().alias("batched"),
-        F.sum("idre_fee").cast(MONEY_SUM).alias("fee_sum"),
-        F.max("received_at").alias("last_received"))
+    return current.groupBy(*dims).agg(*_counts())
+
+
+def dispute_counts_by_side(current: DataFrame) -> DataFrame:
+    """Counts at ``PROVIDER_GRAIN`` and at ``PAYER_GRAIN`` in one pass; ``by_payer`` tells them apart."""
+    keys = list(dict.fromkeys((*PROVIDER_GRAIN, *PAYER_GRAIN)))
+    return current.groupingSets([list(PROVIDER_GRAIN), list(PAYER_GRAIN)], *keys).agg(
+        *_counts(), (F.grouping("provider_name") == 1).alias("by_payer"))
 
 
 def roll_up(counts: DataFrame, *dims: str) -> DataFrame:
@@ -173,20 +186,25 @@ def state_quarterly(current: DataFrame) -> DataFrame:
     return pairs_from_counts(dispute_counts(current, "state", "quarter"), "quarter")
 
 
-def tables_from_base(base: DataFrame, as_of: dt.datetime | str | None = None
-                     ) -> dict[str, DataFrame]:
-    """All ten tables from counts at ``BASE_GRAIN``, the overview last."""
+def tables_from_base(base: DataFrame, as_of: dt.datetime | str | None = None,
+                     by_payer: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All ten tables from counts, the overview last.
+
+    ``base`` are counts at ``BASE_GRAIN``, or at ``PROVIDER_GRAIN`` if those at
+    ``PAYER_GRAIN`` are given too.
+    """
+    by_payer = base if by_payer is None else by_payer
     by_state_provider = roll_up(base, "state", "provider_name")
     return {
         "summary_providers": providers_from_counts(
             roll_up(base, "provider_name", "specialty"), by_state_provider),
         "summary_states": states_from_counts(by_state_provider),
         "summary_specialties": specialties_from_counts(base),
-        "summary_payers": payers_from_counts(base),
-        "summary_quarterly": quarterly_from_counts(base),
+        "summary_payers": payers_from_counts(by_payer),
+        "summary_quarterly": quarterly_from_counts(by_payer),
         "state_providers": pairs_from_counts(by_state_provider, "provider_name"),
         "state_specialties": pairs_from_counts(base, "specialty"),
-        "state_payers": pairs_from_counts(base, "payer_name"),
-        "state_quarterly": pairs_from_counts(base, "quarter"),
-        "summary_overview": overview_from_counts(base, as_of),
+        "state_payers": pairs_from_counts(by_payer, "payer_name"),
+        "state_quarterly": pairs_from_counts(by_payer, "quarter"),
+        "summary_overview": overview_from_counts(by_payer, as_of),
     }

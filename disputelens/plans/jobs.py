@@ -37,6 +37,13 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.current_disputes(read_filings(spark, data_dir))
 
 
+def current_of(spark: SparkSession, data_dir: str, provider: str | None) -> DataFrame:
+    """Current disputes of one provider (exact name), or of all; one provider's are found without reducing the others."""
+    if provider is None:
+        return current(spark, data_dir)
+    return dedupe.current_disputes_where(read_filings(spark, data_dir), F.col("provider_name") == provider)
+
+
 def providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider summary over current disputes, the input of most provider views."""
     return summaries.summary_providers(current(spark, data_dir))
@@ -226,8 +233,8 @@ def filtered_provider_summary(spark: SparkSession, data_dir: str,
                               quarters=DEFAULT_FILTER_QUARTERS, specialties=None,
                               states=DEFAULT_FILTER_STATES, payers=None) -> DataFrame:
     """The provider summary over disputes narrowed by quarter, specialty, state and payer lists."""
-    kept = search.filter_disputes(current(spark, data_dir), quarters, specialties, states, payers)
-    return summaries.summary_providers(kept)
+    passing = search.filter_condition(quarters, specialties, states, payers)
+    return summaries.summary_providers(dedupe.current_disputes_where(read_filings(spark, data_dir), passing))
 
 
 def typo_tolerant_search(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
@@ -320,25 +327,25 @@ def provider_quarter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_timeline(spark: SparkSession, data_dir: str, provider: str | None = None) -> DataFrame:
     """Per provider and quarter: disputes, rates and growth."""
-    return investigate.provider_timeline(current(spark, data_dir), provider)
+    return investigate.provider_timeline(current_of(spark, data_dir, provider))
 
 
 def provider_footprint(spark: SparkSession, data_dir: str,
                        provider: str | None = None) -> DataFrame:
     """Per provider and state: disputes, share, first and last quarter."""
-    return investigate.provider_footprint(current(spark, data_dir), provider)
+    return investigate.provider_footprint(current_of(spark, data_dir, provider))
 
 
 def provider_payer_mix(spark: SparkSession, data_dir: str,
                        provider: str | None = None) -> DataFrame:
     """Per provider and payer: disputes, share and win rate."""
-    return investigate.provider_payer_mix(current(spark, data_dir), provider)
+    return investigate.provider_payer_mix(current_of(spark, data_dir, provider))
 
 
 def provider_financials(spark: SparkSession, data_dir: str,
                         provider: str | None = None) -> DataFrame:
     """Per provider: average price and offers, offers against the price, total fees."""
-    return investigate.provider_financials(current(spark, data_dir), provider)
+    return investigate.provider_financials(current_of(spark, data_dir, provider))
 
 
 def industry_benchmark(spark: SparkSession, data_dir: str,

@@ -8,12 +8,11 @@ a sorted write: the part files, in name order, hold the rows in order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from disputelens.operators.ranking import by_volume
 from disputelens.operators.risk import REPORT_HEADINGS, report_order
 
 WRITE_OPTIONS = {
@@ -39,16 +38,14 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, order: Sequence[Column],
-              headings: dict[str, str] | None = None) -> None:
-    """Write ``df`` sorted by ``order`` as CSV under a new ``path``, optionally renaming headers.
+def write_csv(df: DataFrame, path: str, headings: dict[str, str] | None = None) -> None:
+    """Write the sorted ``df`` as CSV under a new ``path``, optionally renaming headers.
 
     An existing ``path`` is an error: an export never replaces files it did not make.
     """
-    out = df.orderBy(*order)
     if headings:
-        out = out.select(*[out[c].alias(headings.get(c, c)) for c in df.columns])
-    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+        df = df.select(*[df[c].alias(headings.get(c, c)) for c in df.columns])
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -58,25 +55,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def export_providers(providers: DataFrame, path: str) -> None:
     """Every provider-summary column under its stored name, largest first."""
-    write_csv(providers, path, _largest("provider_name"))
+    write_csv(by_volume(providers, "provider_name"), path)
 
 
 def export_states(states: DataFrame, path: str) -> None:
     """Every state-summary column under its stored name, largest first."""
-    write_csv(states, path, _largest("state"))
+    write_csv(by_volume(states, "state"), path)
 
 
 def export_state_providers(state_providers: DataFrame, state: str, folder: str) -> str:
     """Every provider of one state (not only the top twenty) as ``<state>_providers``."""
     path = f"{folder.rstrip('/')}/{state}_providers"
-    write_csv(state_providers.where(F.col("state") == state), path, _largest("provider_name"))
+    write_csv(by_volume(state_providers.where(F.col("state") == state), "provider_name"), path)
     return path
 
 
 def export_risk_flags(flags: DataFrame, path: str) -> None:
     """The flagged-provider report under its display headings, in rank order."""
-    write_csv(flags, path, report_order(), REPORT_HEADINGS)
-
-
-def _largest(key: str) -> list[Column]:
-    return [F.col("total_disputes").desc(), F.col(key).asc_nulls_last()]
+    write_csv(flags.orderBy(*report_order()), path, REPORT_HEADINGS)

@@ -24,8 +24,9 @@ def publish_summaries(current: DataFrame, root: str,
                       as_of: dt.datetime | str | None = None) -> list[str]:
     """Build the ten summary tables from current disputes and store them under ``root``.
 
-    The disputes are counted once at the finest shared grain; that small
-    table is stored beside the summaries and all ten are rolled up from it.
+    The disputes are counted once, per provider, state and specialty and per payer,
+    state and quarter; these small counts are stored beside the summaries and all ten
+    are rolled up from them.
     Every publication goes to a folder of its own and is logged once it is
     complete; readers take the newest logged one, never a partial build.
     Earlier publications stay.
@@ -34,11 +35,12 @@ def publish_summaries(current: DataFrame, root: str,
     version = max((versions.latest(spark, root) or 0) + 1, time.time_ns() // 1000)
     folder = versions.version_path(root, version)
     base_path = summary_path(folder, "_counts")
-    base = summaries.dispute_counts(current, *summaries.BASE_GRAIN)
-    base.write.parquet(base_path)
-    stored = spark.read.schema(base.schema).parquet(base_path)
+    counts = summaries.dispute_counts_by_side(current)
+    counts.write.partitionBy("by_payer").parquet(base_path)
+    stored = spark.read.schema(counts.schema).parquet(base_path)
     written = []
-    for name, table in summaries.tables_from_base(stored, as_of).items():
+    for name, table in summaries.tables_from_base(
+            stored.where(~F.col("by_payer")), as_of, stored.where("by_payer")).items():
         if name == OVERVIEW:
             table = table.coalesce(1)
         table.write.parquet(summary_path(folder, name))

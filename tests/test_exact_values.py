@@ -25,5 +25,5 @@ def test_growth_at_the_limit_is_no_spike(spark):
 
 def test_empty_text_survives_an_export(spark, tmp_path):
     df = spark.createDataFrame([("", 1), (None, 2), ("a", 3)], "name string, n int")
-    csv_export.write_csv(df, str(tmp_path / "out"), [F.col("n")])
+    csv_export.write_csv(df.orderBy("n"), str(tmp_path / "out"))
     assert {r.n: r.name for r in csv_export.read_csv(spark, str(tmp_path / "out"), df.schema).collect()} == {1: "", 2: None, 3: "a"}

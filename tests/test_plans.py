@@ -27,3 +27,10 @@ def test_state_filter_reaches_the_scan(spark):
 def test_dedupe_combines_map_side(spark):
     text = plan(jobs.dedupe_disputes(spark, data_dir("sf0.001")))
     assert "partial_max" in text
+
+
+def test_one_provider_is_found_at_the_scan(spark):
+    text = plan(jobs.provider_timeline(spark, data_dir("sf0.001"), "Some Provider"))
+    assert "EqualTo(provider_name,Some Provider)" in text
+    text = plan(jobs.filtered_provider_summary(spark, data_dir("sf0.001"), quarters=["2024-Q1"], states=["TX"]))
+    assert "PushedFilters: [In(quarter, [2024-Q1]), In(state, [TX])" in text or "EqualTo(state,TX)" in text

@@ -25,8 +25,7 @@ def test_csv_round_trip_quotes_and_keeps_text(spark):
     rows = [("TX", 'A "B", C', 3), ("TX", "  padded  ", 2), ("TX", None, 1),
             ("TX", "line\nbreak", 4)]
     path = fresh() + "/TX_providers"
-    csv_export.write_csv(spark.createDataFrame(rows, schema), path,
-                         [F.col("total_disputes").desc()])
+    csv_export.write_csv(spark.createDataFrame(rows, schema).orderBy(F.desc("total_disputes")), path)
     back = csv_export.read_csv(spark, path, schema)
     assert sorted(back.collect(), key=lambda r: r.total_disputes) == sorted(
         spark.createDataFrame(rows, schema).collect(), key=lambda r: r.total_disputes)
@@ -38,7 +37,7 @@ def test_csv_round_trip_quotes_and_keeps_text(spark):
 def test_empty_report_writes_header_only(spark):
     path = fresh() + "/flags"
     empty = spark.createDataFrame([], RISK_REPORT)
-    csv_export.write_csv(empty, path, risk.report_order(), risk.REPORT_HEADINGS)
+    csv_export.write_csv(empty.orderBy(*risk.report_order()), path, risk.REPORT_HEADINGS)
     text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path)
                    if f.endswith(".csv"))
     assert text.strip() == "ENTITY,DISPUTES,WIN RATE,THREAT LEVEL,INDICATORS"
