@@ -25,7 +25,6 @@ from disputelens.session import ensure_checkpoint_dir
 # smallest name in code-point order.
 NAME_TAG = "0"
 NPI_TAG = "1"
-MAX_ROUNDS = 100
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(low.select(F.col("a").alias("x"), F.col("m").alias("y"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on an edge; the component is its smallest node id.
 
     ``edges`` has string columns ``x`` and ``y``.
@@ -55,17 +54,14 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
                .select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y"))
                .distinct().checkpoint())
     size = current.count()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         nxt = _small_star(_large_star(current)).checkpoint()
         nxt_size = nxt.count()
         # Both are sets: equal sizes and no new edge mean nothing changed.
         changed = (nxt_size != size
                    or nxt.join(current, ["x", "y"], "left_anti").limit(1).count() > 0)
         current, size = nxt, nxt_size
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # Converged: every edge joins a node to its component's smallest node.
     nodes = current.select("x").unionByName(current.select(F.col("y").alias("x"))).distinct()
     parent = current.groupBy("x").agg(F.min("y").alias("_m"))

@@ -28,7 +28,7 @@ def provider_timeline(current: DataFrame, provider: str | None = None) -> DataFr
                 M.batch_rate().alias("batch_rate"))
            .withColumn("_qi", quarter_index(F.col("quarter"))))
     prev = F.sum("disputes").over(Window.partitionBy(PROVIDER).orderBy("_qi").rangeBetween(-1, -1))
-    return per.withColumn("_prev", prev).select(
+    return per.withColumn("_prev", F.when(F.col("_qi").isNotNull(), prev)).select(
         PROVIDER, "quarter", "disputes", "win_rate", "batch_rate",
         M.rate(F.col("disputes") - F.col("_prev"), F.col("_prev")).alias("growth_pct"))
 

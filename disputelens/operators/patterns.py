@@ -66,7 +66,8 @@ def provider_quarter_counts(counts: DataFrame) -> DataFrame:
     per = (counts.groupBy(PROVIDER, "quarter").agg(F.sum("n").alias("n"))
            .withColumn("_qi", quarter_index(F.col("quarter"))))
     w = Window.partitionBy(PROVIDER).orderBy("_qi").rangeBetween(-1, -1)
-    return per.withColumn("prev", F.sum("n").over(w))
+    # A label that names no quarter has no previous one.
+    return per.withColumn("prev", F.when(F.col("_qi").isNotNull(), F.sum("n").over(w)))
 
 
 def spikes_from_counts(counts: DataFrame, pct: float = 200) -> DataFrame:

@@ -23,6 +23,13 @@ def test_growth_at_the_limit_is_no_spike(spark):
     assert [r.provider_name for r in patterns.spikes_from_counts(counts, pct=15).collect()] == ["Q"]
 
 
+def test_a_label_that_names_no_quarter_has_no_growth(spark):
+    counts = spark.createDataFrame([("P", "2024Q1", 5), ("P", "2024-Q1", 4), ("P", "2024-Q2", 6)],
+                                   "provider_name string, quarter string, n bigint")
+    assert {r.quarter: r.prev for r in patterns.provider_quarter_counts(counts).collect()} == {
+        "2024Q1": None, "2024-Q1": None, "2024-Q2": 4}
+
+
 def test_empty_text_survives_an_export(spark, tmp_path):
     df = spark.createDataFrame([("", 1), (None, 2), ("a", 3)], "name string, n int")
     csv_export.write_csv(df.orderBy("n"), str(tmp_path / "out"))
