@@ -1,10 +1,11 @@
 """Exact top-k search by inner product over an impact-ordered index.
 
-Components become small integers.  The index keeps the vectors of a block with
-their components split into segments by size, largest impact first.  A search
-adds one segment after another to all scores.  What the remaining segments can
-still change is bounded by the length of the remaining vector; as soon as that
-proves most vectors out of the top k, the others are scored exactly.
+Components become integers, and the number of bits of one is its impact.  The
+index stores the components of a block of vectors in one posting segment per
+impact, and how long each vector's remainder is after each segment.  A search adds
+segments to all scores in falling order of impact.  What the others can still change
+is bounded by those lengths.  Once that proves most vectors out of the top k, the
+segments left are never read, and the possible members are scored exactly.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from disputelens.llm.tables import pieces, stored
 from disputelens.llm.vectors import whole_vector
 
-LEVELS = (12, 6, 3, 0)  # smallest impact of each segment
 INDEX_ROWS = 8_192
 QUERY_ROWS = 512
 FEW = 16  # times k: so many possible members are scored one by one
+PAIRS = 65_536  # scored exactly at a time
 
 
 def _blocks(rows: int):
@@ -41,7 +42,7 @@ def _blocks(rows: int):
                 batch = mixed.filter(pc.equal(sizes, size))
                 held = waiting.setdefault(size, [])
                 held.append((batch.column("vec_id").to_numpy().tobytes(),
-                             batch.column("vector").flatten().to_numpy().astype("<i4").tobytes(), batch.num_rows))
+                             batch.column("vector").flatten().to_numpy().astype("<i8").tobytes(), batch.num_rows))
                 if sum(n for _, _, n in held) > rows * 3 // 4:
                     yield block(size)
         for size in list(waiting):
@@ -49,36 +50,58 @@ def _blocks(rows: int):
     return build
 
 
-def top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+def posting_segments(vectors: np.ndarray) -> list[dict[str, bytes]]:
+    """The components of whole-number vectors by falling impact.
+
+    ``places`` and ``values`` are a segment's postings, ``rest`` the length of what
+    each vector holds in later segments.
+    """
+    sizes = np.abs(vectors.astype(np.float64))
+    impacts = np.frexp(sizes)[1]
+    out = []
+    for impact in np.unique(impacts[sizes > 0])[::-1]:
+        places = np.flatnonzero((impacts == impact) & (sizes > 0))
+        rest = np.linalg.norm(np.where(impacts < impact, sizes, 0), axis=1)
+        out.append({"places": places.astype("<i4").tobytes(), "values": vectors.ravel()[places].astype("<i8").tobytes(),
+                    "rest": rest.astype("<f8").tobytes()})
+    return out
+
+
+def top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, segments: list[dict[str, bytes]],
           k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, vector ids and exact scores of each query's ``k`` best in one block, and of ties."""
-    exact = float(np.abs(queries).max(initial=1)) * float(np.abs(vectors).max(initial=1)) * queries.shape[1] < 2 ** 24
-    kind = np.float32 if exact else np.float64  # either holds every partial sum without rounding
-    q, scores = queries.astype(kind), np.zeros((len(queries), len(ids)), kind)
-    reach = np.linalg.norm(queries.astype(np.float64), axis=1)[:, None] * (1 + 1e-6)
-    k = min(k, len(ids))
+    """Query ids, vector ids and exact scores of each query's ``k`` best in one block."""
+    q = queries.astype(np.float64)
+    scores = np.zeros((len(queries), len(ids)))
+    reach = np.linalg.norm(q, axis=1)[:, None]
+    # Sums of large numbers are rounded; this is more than they can be off.
+    rounding = 1e-14 * queries.shape[1] * reach * np.linalg.norm(vectors.astype(np.float64), axis=1)
     own = query_ids[:, None] == ids
-    upper = np.inf
-    for low in LEVELS:
-        segment = np.where((np.abs(vectors) >= low) & (np.abs(vectors) < upper), vectors, 0)
-        scores += q @ segment.T.astype(kind)
-        upper = low
-        rest = np.where(np.abs(vectors) < low, vectors, 0)
-        doubt = (reach * np.linalg.norm(rest, axis=1)).astype(kind)
+    k = min(k, len(ids))
+    possible = ~own
+    for segment in segments:
+        postings = np.zeros(vectors.shape)
+        postings.ravel()[np.frombuffer(segment["places"], "<i4")] = np.frombuffer(segment["values"], "<i8")
+        scores += q @ postings.T
+        doubt = reach * np.frombuffer(segment["rest"], "<f8") + rounding
         sure = np.where(own, -np.inf, scores - doubt)
         least = np.partition(sure, len(ids) - k, axis=1)[:, len(ids) - k, None]
         possible = (scores + doubt >= least) & ~own
-        if possible.sum() <= FEW * k * len(queries) or not low:
+        if possible.sum() <= FEW * k * len(queries):
             break
     a, b = np.nonzero(possible)
-    final = scores[a, b].astype(np.int64)
-    if low:
-        final += np.einsum("ij,ij->i", queries[a].astype(np.int64), rest[b].astype(np.int64))
-        order = np.lexsort((ids[b], -final, a))
-        a, b, final = a[order], b[order], final[order]
-        best = np.arange(len(a)) - np.searchsorted(a, a) < k
-        a, b, final = a[best], b[best], final[best]
-    return query_ids[a], ids[b], final
+    final = np.concatenate([np.zeros(0, np.int64), *(
+        np.einsum("ij,ij->i", queries[a[i:i + PAIRS]], vectors[b[i:i + PAIRS]]) for i in range(0, len(a), PAIRS))])
+    order = np.lexsort((ids[b], -final, a))
+    a, b, final = a[order], b[order], final[order]
+    best = np.arange(len(a)) - np.searchsorted(a, a) < k
+    return query_ids[a[best]], ids[b[best]], final[best]
+
+
+def _with_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in pieces(batches, 1):
+        values = np.frombuffer(batch.column("values")[0].as_py(), "<i8").reshape(-1, batch.column("size")[0].as_py())
+        kind = pa.list_(pa.struct([(name, pa.binary()) for name in ("places", "values", "rest")]))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([posting_segments(values)], kind)], names=[*batch.schema.names, "segments"])
 
 
 def search(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id_column: str = "vec_id",
@@ -88,20 +111,22 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, i
     Scores are inner products of components scaled and rounded down; ties go to
     the smaller id.  Only vectors with equally many components are compared.
     Vectors that are null, empty, or hold null or non-finite components take no part.
+    Scores have to fit 64 bits.
     """
     rows = vectors.select(F.col(id_column).cast("bigint").alias("vec_id"), F.coalesce(is_query, F.lit(False)).alias("asks"),
                           F.col(vector_column).cast("array<double>").alias("vector"))
     whole = (rows.where(whole_vector(F.col("vector")))
              .withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale))))
     layout = "size int, ids binary, values binary"
-    index = stored(whole.select("vec_id", "vector").mapInArrow(_blocks(INDEX_ROWS), layout), "impact-index")
+    index = stored(whole.select("vec_id", "vector").mapInArrow(_blocks(INDEX_ROWS), layout).mapInArrow(
+        _with_segments, f"{layout}, segments array<struct<places: binary, values: binary, rest: binary>>"), "impact-index")
     asked = stored(whole.where("asks").select("vec_id", "vector").mapInArrow(_blocks(QUERY_ROWS), layout), "impact-queries")
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 1):
             r = batch.to_pylist()[0]
-            block = [np.frombuffer(r[c], t) for c, t in (("query_ids", "<i8"), ("queries", "<i4"), ("ids", "<i8"), ("values", "<i4"))]
-            found = top_k(block[0], block[1].reshape(len(block[0]), -1), block[2], block[3].reshape(len(block[2]), -1), k)
+            block = [np.frombuffer(r[c], t) for c, t in (("query_ids", "<i8"), ("queries", "<i8"), ("ids", "<i8"), ("values", "<i8"))]
+            found = top_k(block[0], block[1].reshape(len(block[0]), -1), block[2], block[3].reshape(len(block[2]), -1), r["segments"], k)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
 
     # Every block of queries has to see every block of the index: the pairs are of blocks, not rows.

@@ -48,6 +48,27 @@ def test_search_matches_full_scan(spark):
     assert impact_search.search(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_large_components_and_many_equal_vectors(spark):
+    rows = [[4e7, -4e7], [-4e7, 4e7], [4e7, 4e7], [1e6, 3.0]] + [[1.0, 2.0]] * 5_000
+    frame = spark.createDataFrame([(i, v, 0, "x", "x") for i, v in enumerate(rows)], SCHEMA.replace("float", "double"))
+    got = impact_search.search(frame, F.col("vec_id") < 6, k=3).toPandas()
+    assert len(got) == 18
+    whole = np.floor(64 * np.array(rows)).astype(object)
+    for query in range(6):
+        best = sorted((-int(whole[query] @ v), i) for i, v in enumerate(whole) if i != query)[:3]
+        mine = got[got.query_id == query].sort_values("rank")
+        assert list(zip(-mine.score, mine.vec_id)) == best
+
+
+def test_search_stops_before_small_impacts():
+    vectors = np.vstack([np.eye(8, dtype=np.int64) * 1_000, np.ones((500, 8), np.int64)])
+    segments = impact_search.posting_segments(vectors)
+    assert len(segments) == 2
+    segments[1]["places"] = segments[1]["values"] = None  # would fail if read
+    found = impact_search.top_k(np.array([-1]), vectors[:1], np.arange(508), vectors, segments, 1)
+    assert [x.tolist() for x in found] == [[-1], [0], [1_000_000]]
+
+
 def test_each_vector_length_is_a_group_of_its_own(spark):
     vecs = [[1.0, 0.0], [1.0, 0.01], [0.0, 1.0], [1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [None] * 5, [1.0] * 4]
     frame = spark.createDataFrame([(i, v, 0, "x", "x") for i, v in enumerate(vecs)], SCHEMA)
