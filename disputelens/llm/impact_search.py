@@ -70,19 +70,20 @@ def posting_segments(vectors: np.ndarray) -> list[dict[str, bytes]]:
 def top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, segments: list[dict[str, bytes]],
           k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, vector ids and exact scores of each query's ``k`` best in one block."""
-    q = queries.astype(np.float64)
-    scores = np.zeros((len(queries), len(ids)))
-    reach = np.linalg.norm(q, axis=1)[:, None]
+    largest = float(np.abs(queries).max(initial=1)) * float(np.abs(vectors).max(initial=1))
+    kind = np.float32 if largest * queries.shape[1] < 2**24 else np.float64  # short numbers hold small sums exactly
+    q, scores = queries.astype(kind), np.zeros((len(queries), len(ids)), kind)
+    reach = np.linalg.norm(queries.astype(np.float64), axis=1)[:, None] * (1 + 1e-6)
     # Sums of large numbers are rounded; this is more than they can be off.
     rounding = 1e-14 * queries.shape[1] * reach * np.linalg.norm(vectors.astype(np.float64), axis=1)
     own = query_ids[:, None] == ids
     k = min(k, len(ids))
     possible = ~own
     for segment in segments:
-        postings = np.zeros(vectors.shape)
+        postings = np.zeros(vectors.shape, kind)
         postings.ravel()[np.frombuffer(segment["places"], "<i4")] = np.frombuffer(segment["values"], "<i8")
         scores += q @ postings.T
-        doubt = reach * np.frombuffer(segment["rest"], "<f8") + rounding
+        doubt = (reach * np.frombuffer(segment["rest"], "<f8") + rounding).astype(kind)
         sure = np.where(own, -np.inf, scores - doubt)
         least = np.partition(sure, len(ids) - k, axis=1)[:, len(ids) - k, None]
         possible = (scores + doubt >= least) & ~own

@@ -106,13 +106,14 @@ def mix_sources(docs: DataFrame, budget: int | None = None, max_repeats: float =
     named like the three new ones are replaced.
     """
     plan = mixing_plan(docs, budget, max_repeats, entropy, id_column, text_column, source_column)
-    plan = plan.select(F.col("source").alias("_source"), F.col("epochs").alias("_epochs"),
-                       F.col("below").alias("_below"), F.col("upto").alias("_upto"))
     kept = [c for c in docs.columns if c not in ("epoch", "block", "place")]
-    key = F.xxhash64(id_column)
-    partial = (key < F.col("_below")) | (key <= F.coalesce(F.col("_upto"), F.lit(-(1 << 63))))
-    copies = F.col("_epochs") + F.when(partial, 1).otherwise(0)
-    place = F.xxhash64(id_column, "epoch")
-    return (docs.join(plan, docs[source_column].eqNullSafe(plan["_source"]))
+    # Packed into one column, so that no name of theirs can clash with one used here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    own_id = F.col("row")[id_column]
+    key = F.xxhash64(own_id)
+    partial = (key < F.col("below")) | (key <= F.coalesce(F.col("upto"), F.lit(-(1 << 63))))
+    copies = F.col("epochs") + F.when(partial, 1).otherwise(0)
+    place = F.xxhash64(own_id, "epoch")
+    return (rows.join(plan.drop("tokens", "weight"), F.col("row")[source_column].eqNullSafe(F.col("source")))
             .where(copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("bigint"), copies)))
-            .select(*kept, "epoch", F.pmod(place, F.lit(blocks)).alias("block"), place.alias("place")))
+            .select(*[F.col("row")[c].alias(c) for c in kept], "epoch", F.pmod(place, F.lit(blocks)).alias("block"), place.alias("place")))

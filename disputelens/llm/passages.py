@@ -322,15 +322,18 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, threshold: float = 0.8,
     A document with no word left is dropped; other rows and columns stay as they are.
     """
     spans = stored(repeated_passages(docs, min_words, threshold, id_column, text_column)
-                   .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "end")).alias("_spans")), "repeats")
+                   .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeats")
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([None if s is None else without_passages(t, [(x["start"], x["end"]) for x in s])
                           for t, s in zip(texts, found)], dtype=object)
 
-    changed = F.col("_spans").isNotNull()
-    left = cut(F.when(changed, F.col(text_column)), "_spans")  # texts without repeats stay in the JVM
-    return (docs.join(spans, F.col(id_column) == F.col("_doc"), "left").withColumn("_left", left)
-            .where(~changed | F.col("_left").rlike(r"[\p{L}\p{N}]"))
-            .withColumn(text_column, F.when(changed, F.col("_left")).otherwise(F.col(text_column))).select(*docs.columns))
+    # Packed into one column, so that no name of theirs can clash with one used here.
+    rows, text = docs.select(F.struct(*docs.columns).alias("row")), F.col("row")[text_column]
+    changed = F.col("spans").isNotNull()
+    left = cut(F.when(changed, text), "spans")  # texts without repeats stay in the JVM
+    return (rows.join(spans, F.col("row")[id_column] == F.col("doc_id"), "left").withColumn("left", left)
+            .where(~changed | F.col("left").rlike(r"[\p{L}\p{N}]"))
+            .select(*[F.when(changed, F.col("left")).otherwise(text).alias(c) if c == text_column else F.col("row")[c].alias(c)
+                      for c in docs.columns]))

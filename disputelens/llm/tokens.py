@@ -5,7 +5,7 @@ space follows another character, nor where a punctuation mark follows a
 letter.  A text is cut at those points; each distinct piece is encoded once per
 worker process and then looked up.  Texts in which such cuts could matter (rare control
 characters, a capital whose small form ends in a mark, text that Unicode
-normalisation would change) are encoded whole.
+normalisation would change, the string of a special token) are encoded whole.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # in a text their strings are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = worker_state().setdefault(("pieces", definition), {})
 
     def _learn(self, parts: list[str]) -> None:
@@ -66,7 +66,7 @@ class TextEncoder:
                 self.known.update((p, ids[a:b]) for p, a, b in zip(some, cuts[::step], cuts[1::step]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [[t] if UNSAFE.search(t) or not unicodedata.is_normalized("NFC", t)
+        cut = [[t] if UNSAFE.search(t) or not unicodedata.is_normalized("NFC", t) or any(s in t for s in self.special)
                else PIECE.findall(t) for t in texts]
         if len(self.known) > CACHED_PIECES:  # common words are met first, so the later half goes
             for piece in list(self.known)[CACHED_PIECES // 2:]:

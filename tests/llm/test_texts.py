@@ -37,7 +37,6 @@ def direct_ids(name, texts, end):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [end], "<u4") for t in texts]
 
 
@@ -196,6 +195,14 @@ def test_mixing_keeps_the_repetition_limit(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_extra_columns_may_have_any_name(spark):
+    extra = {c: F.lit("x") for c in ("_doc", "_spans", "_left", "spans", "left", "row", "_source", "_upto", "below", "epochs", "copies")}
+    passage = sentence(800, 60)
+    docs = documents(spark, [f"{sentence(801, 20)} {passage}", f"{passage} {sentence(802, 20)}", None]).withColumns(extra)
+    for kept in (passages.remove_repeats(docs), mixing.mix_sources(docs).drop("block", "place")):
+        assert set(kept.columns) == set(docs.columns) and {r["_left"] + r["row"] for r in kept.collect()} == {"xx"}
+
+
 def test_likelihood_sums_over_all_state_paths():
     random = np.random.default_rng(1)
     start, move, emit = random.dirichlet([1] * 3), random.dirichlet([1] * 3, 3), random.dirichlet([1] * 4, 3).T

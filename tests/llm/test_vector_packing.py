@@ -23,7 +23,6 @@ def test_every_id_has_one_place_within_all_limits(spark, limits):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
 
     def ids(text):
         return tokenizer.encode(text or "", add_special_tokens=False).ids
