@@ -12,6 +12,8 @@ sets such rows aside.  The quarter comes from the delivered file's name.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,12 +62,12 @@ def read_dispute_csv(spark: SparkSession, path: str, file_name: str | None = Non
     raw = raw.select(*[F.col(f"`{c}`").alias((column_map or {}).get(c, c)) for c in raw.columns])
     present = set(raw.columns)
     name = F.lit(file_name) if file_name else F.col("_metadata.file_name")
-    columns, unread = [], [F.struct(F.lit("line").alias("column"), F.col(BROKEN_LINE).alias("value"))]
+    columns, texts = [], {"line": F.col(BROKEN_LINE)}
     for field in FILINGS.fields:
         if field.name in present:
             value = typed(F.col(field.name), field.dataType)
-            lost = F.when(value.isNull(), F.col(field.name))
-            unread.append(F.struct(F.lit(field.name).alias("column"), lost.alias("value")))
+            if not isinstance(field.dataType, T.StringType):  # any text can be read as text
+                texts[field.name] = F.col(field.name)
         elif field.name == "source_file":
             value = name
         elif field.name == "quarter":
@@ -73,10 +75,13 @@ def read_dispute_csv(spark: SparkSession, path: str, file_name: str | None = Non
         else:
             value = F.lit(None).cast(field.dataType)
         columns.append(value.alias(field.name))
+    read = raw.select(*columns, *[text.alias(f"text_{c}") for c, text in texts.items()])
+    lost = {c: F.col("text_line").isNotNull() if c == "line" else F.col(c).isNull() & F.col(f"text_{c}").isNotNull() for c in texts}
     # Few rows have anything unread, so the others don't build the list.
-    any_unread = F.coalesce(*[u["value"] for u in unread]).isNotNull()
-    listed = F.filter(F.array(*unread), lambda u: u["value"].isNotNull())
-    return raw.select(*columns, F.when(any_unread, listed).otherwise(F.array().cast(UNREAD.dataType)).alias("unread"))
+    listed = F.array_compact(F.array(*[
+        F.when(is_lost, F.struct(F.lit(c).alias("column"), F.col(f"text_{c}").alias("value"))) for c, is_lost in lost.items()]))
+    unread = F.when(reduce(or_, lost.values()), listed).otherwise(F.array().cast(UNREAD.dataType))
+    return read.select(*FILING_COLUMNS, unread.alias("unread"))
 
 
 def read_dispute_csvs(spark: SparkSession, deliveries: Iterable[tuple[str, str | None]],
