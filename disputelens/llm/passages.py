@@ -9,8 +9,11 @@ aligned word by word.
 
 The first document with a seed may share no more than a phrase.  Places that no
 passage found so far explains are therefore linked again by keys that span a
-whole passage, first by all its words, then by seeds drawn from it anew in
-every round, until a round finds nothing.
+whole passage, first by all its words, then by three seeds drawn from it anew
+in every round, until a round finds nothing.
+
+A corpus has as many seeds as words, so they travel in compressed blocks, each
+with the seeds that many documents have in one range of hashes, not as rows.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,22 +38,124 @@ SEED_GAIN = 6.0  # words that a seed is worth in a chain
 GAP_COST = 0.1  # per word skipped on either side
 MAX_GAP = 40  # words without a seed end a passage
 MARGIN = 400  # bytes read beyond the outer seeds to find where a passage really ends
+RANGE_BYTES = 16_000_000  # of text, whose seeds one task compares at a time
+KEY_BITS = np.uint64(40)  # told apart within a range; equal keys of unlike words fail the alignment
+
+PLACE = {"key": np.uint64, "doc_id": np.int64, "word": np.int32, "byte": np.int32, "open": np.int8}
+LINK = {"doc_id": np.int64, "word": np.int32, "byte": np.int32,
+        "source_id": np.int64, "source_word": np.int32, "source_byte": np.int32}
+
+
+def _packed(values: np.ndarray, kind: type) -> bytes:
+    """A column as compressed bytes: steps between values (keys as they are), first bytes first."""
+    values = values.astype(kind)
+    steps = values if kind is np.uint64 else np.diff(values, prepend=kind(0))
+    return zstandard.compress(steps.view(np.uint8).reshape(len(steps), -1).T.tobytes(), 1)
+
+
+def _unpacked(data: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
+    """The values of all rows of a packed column, one row after the other."""
+    out = [np.zeros(0, kind)]
+    for packed in data:
+        planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+        steps = np.ascontiguousarray(planes.T).view(kind).ravel()
+        out.append(steps if kind is np.uint64 else np.cumsum(steps, dtype=kind))
+    return np.concatenate(out)
+
+
+def _blocks(number: np.ndarray, columns: dict[str, np.ndarray], kinds: dict[str, type]) -> pa.RecordBatch:
+    """One row per distinct ``number`` with the packed columns of its values, in their order."""
+    order = np.argsort(number, kind="stable")
+    cuts = np.flatnonzero(np.diff(number[order])) + 1
+    parts = [part for part in np.split(order, cuts) if len(part)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([int(number[part[0]]) for part in parts], pa.int32()),
+         *(pa.array([_packed(columns[name][part], kind) for part in parts], pa.binary()) for name, kind in kinds.items())],
+        names=["block", *kinds])
+
+
+def _schema(kinds: dict[str, type]) -> str:
+    return ", ".join(["block int", *(f"{name} binary" for name in kinds)])
+
+
+def _block_of(values: np.ndarray, blocks: int) -> np.ndarray:
+    return (values % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches):
-        ids, seeds, words, places = [], [], [], []
-        for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            hashes, starts, _ = word_hashes(text)
-            found = shingles(hashes, SEED_WORDS) if len(hashes) >= SEED_WORDS else np.zeros(0, np.uint64)
-            at = np.arange(len(found))
-            ids.append(np.full(len(at), doc, np.int64))
-            seeds.append(found.view(np.int64))
-            words.append(at)
-            places.append(starts[at])
-        yield pa.RecordBatch.from_pydict({
-            "seed": np.concatenate(seeds), "doc_id": np.concatenate(ids),
-            "word": np.concatenate(words).astype(np.int32), "byte": np.concatenate(places).astype(np.int32)})
+def _by_key(key: np.ndarray, columns: dict[str, np.ndarray], blocks: int) -> pa.RecordBatch:
+    """Places packed by ranges of their 64-bit keys."""
+    return _blocks(_block_of(key >> KEY_BITS, blocks), columns | {"key": key & ((np.uint64(1) << KEY_BITS) - np.uint64(1))}, PLACE)
+
+
+def _seeds(blocks: int):
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 2 * 256):
+            found, ids, words, places = ([np.zeros(0, t)] for t in (np.uint64, np.int64, np.int32, np.int32))
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                hashes, starts, _ = word_hashes(text.as_py())
+                if doc is not None and len(hashes) >= SEED_WORDS:
+                    found.append(shingles(hashes, SEED_WORDS))
+                    ids.append(np.full(len(found[-1]), doc, np.int64))
+                    words.append(np.arange(len(found[-1]), dtype=np.int32))
+                    places.append(starts[:len(found[-1])].astype(np.int32))
+            key = np.concatenate(found)
+            yield _by_key(key, {"doc_id": np.concatenate(ids), "word": np.concatenate(words),
+                                "byte": np.concatenate(places), "open": np.ones(len(key), np.int8)}, blocks)
+    return seeds
+
+
+def _earliest(blocks: int, in_turn: bool):
+    """Link the open places of every key that several documents have to its first place.
+
+    ``in_turn`` links the places of one document to all those in the first
+    document, one after the other and then from the start, so that a phrase
+    said over and over makes few long chains.
+    """
+    def earliest(table: pa.Table) -> pa.Table:
+        key, doc, word, byte, wanted = (_unpacked(table.column(name), kind) for name, kind in PLACE.items())
+        order = np.argsort(key)
+        same = np.diff(key[order]) == 0
+        order = order[np.append(same, False) | np.append(False, same)]  # most keys occur once
+        order = order[np.lexsort((word[order], doc[order], key[order]))]
+        starts = np.flatnonzero(np.append(True, np.diff(key[order]) != 0)) if len(order) else order
+        sizes = np.diff(np.append(starts, len(order)))
+        first = np.repeat(starts, sizes)
+        if in_turn and len(order):
+            fresh = np.append(True, (np.diff(doc[order]) != 0) | (np.diff(key[order]) != 0))
+            runs = np.flatnonzero(fresh)
+            lengths = np.diff(np.append(runs, len(order)))
+            number = np.arange(len(order)) - np.repeat(runs, lengths)
+            first = first + number % np.repeat(lengths[np.searchsorted(runs, starts)], sizes)
+        first = order[first]
+        shared = np.repeat(doc[order[starts]] < doc[order[starts + sizes - 1]], sizes) & (wanted[order] == 1)
+        own, first = order[shared], first[shared]
+        by_place = np.lexsort((word[own], doc[own]))
+        own, first = own[by_place], first[by_place]
+        return pa.Table.from_batches([_blocks(_block_of(mix(doc[own].view(np.uint64)), blocks), {
+            "doc_id": doc[own], "word": word[own], "byte": byte[own], "source_id": doc[first],
+            "source_word": word[first] - word[own], "source_byte": byte[first] - byte[own]}, LINK)])
+    return earliest
+
+
+def _links(table: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
+    links = {name: _unpacked(table.column(name), kind) for name, kind in LINK.items()}
+    links["source_word"] += links["word"]
+    links["source_byte"] += links["byte"]
+    return links
+
+
+def _gathered(table: pa.Table) -> pa.Table:
+    """All links of a block of documents in one row, in the order of the texts."""
+    columns = {name: _unpacked(table.column(name), kind) for name, kind in LINK.items()}
+    order = np.lexsort((columns["word"], columns["doc_id"]))
+    block = np.full(len(order), table.column("block")[0].as_py(), np.int32)
+    return pa.Table.from_batches([_blocks(block, {name: values[order] for name, values in columns.items()}, LINK)])
+
+
+def _linked(places: DataFrame, blocks: int, in_turn: bool, purpose: str) -> DataFrame:
+    """Links from packed places to the first document with the same key, by blocks of documents."""
+    return stored(places.groupBy("block").applyInArrow(_earliest(blocks, in_turn), _schema(LINK))
+                  .groupBy("block").applyInArrow(_gathered, _schema(LINK)), purpose)
 
 
 def chain_matches(own: list[int], other: list[int]) -> list[list[int]]:
@@ -96,69 +202,85 @@ CHAINS = ("doc_id bigint, source_id bigint, first bigint, last bigint, source_fi
 def _chained(fewest: int):
     """Chains of at least ``fewest`` links between each document and each of its sources."""
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, 32):
+        for batch in pieces(batches, 1):
+            doc, word, byte, source, source_word, source_byte = _links(batch).values()
+            order = np.flatnonzero(source != doc)
+            order = order[np.lexsort((-source_word[order], word[order], source[order], doc[order]))]
+            pairs = np.flatnonzero((np.diff(doc[order]) != 0) | (np.diff(source[order]) != 0)) + 1
             out = []
-            for doc, places in zip(batch.column("doc_id").to_pylist(), batch.column("places")):
-                links = places.values
-                word, byte, source, source_word, source_byte = (
-                    links.field(c).to_numpy() for c in ("word", "byte", "source_id", "source_word", "source_byte"))
-                order = np.lexsort((-source_word, word, source))
-                order = order[source[order] != doc]
-                for hits in np.split(order, np.flatnonzero(np.diff(source[order])) + 1):
-                    if len(hits) < fewest:
-                        continue
-                    goes_on = (np.diff(word[hits]) == 1) & (np.diff(source_word[hits]) == 1)
-                    starts = np.flatnonzero(np.append(True, ~goes_on))
-                    within = np.arange(len(hits)) - np.repeat(starts, np.diff(np.append(starts, len(hits))))
-                    kept = hits[(within % STEP == 0) | np.append(~goes_on, True)]
-                    own, other = word[kept], source_word[kept]
-                    for chain in chain_matches(own.tolist(), other.tolist()):
-                        first, last = kept[chain[0]], kept[chain[-1]]
-                        if np.searchsorted(word[hits], word[last], "right") - np.searchsorted(word[hits], word[first]) >= fewest:
-                            out.append((doc, source[first], byte[first], byte[last], source_byte[first], source_byte[last],
-                                        own[chain] - own[chain[0]], other[chain] - other[chain[0]]))
+            for start, end in itertools.pairwise([0, *pairs.tolist(), len(order)]):
+                if end - start < fewest:
+                    continue
+                hits = order[start:end]
+                goes_on = (np.diff(word[hits]) == 1) & (np.diff(source_word[hits]) == 1)
+                starts = np.flatnonzero(np.append(True, ~goes_on))
+                within = np.arange(len(hits)) - np.repeat(starts, np.diff(np.append(starts, len(hits))))
+                kept = hits[(within % STEP == 0) | np.append(~goes_on, True)]
+                own, other = word[kept], source_word[kept]
+                for chain in chain_matches(own.tolist(), other.tolist()):
+                    first, last = kept[chain[0]], kept[chain[-1]]
+                    if np.searchsorted(word[hits], word[last], "right") - np.searchsorted(word[hits], word[first]) >= fewest:
+                        out.append((doc[first], source[first], byte[first], byte[last], source_byte[first], source_byte[last],
+                                    own[chain] - own[chain[0]], other[chain] - other[chain[0]]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([o[i] for o in out], pa.list_(pa.int32()) if i > 5 else pa.int64()) for i in range(8)],
                 names=["doc_id", "source_id", "first", "last", "source_first", "source_last", "at", "source_at"])
     return chained
 
 
-def _wide_keys(min_words: int, turn: int):
+def _explained(doc: np.ndarray, byte: np.ndarray, spans: list[dict]) -> np.ndarray:
+    """Which places, ordered by document and byte, lie in one of the passages found."""
+    docs, rank = np.unique(doc, return_inverse=True)
+    at = (rank.astype(np.int64) << 32) + byte
+    depth = np.zeros(len(at) + 1, np.int64)
+    if spans:
+        owner, start, end = (np.array([s[name] for s in spans], np.int64) for name in ("doc_id", "start", "end"))
+        owner = np.searchsorted(docs, owner) << 32
+        np.add.at(depth, np.searchsorted(at, owner + start), 1)
+        np.add.at(depth, np.searchsorted(at, owner + end), -1)
+    return np.cumsum(depth)[:-1] > 0
+
+
+def _wide_keys(min_words: int, turn: int, blocks: int):
     """Keys over ``min_words`` words each, from the seeds that several documents have.
 
-    Turn 0 takes all words, later turns the first seed and one drawn from either half.
+    Turn 0 takes all words; later turns one seed drawn from each third, and
+    windows that draw the same seeds share a key.  A seed is known by the
+    first place that has it.
     """
     span = max(3, min_words - SEED_WORDS + 1)
-    half = span // 2
+    third = span // 3
     none = np.uint64(2 ** 64 - 1)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, 32):
-            for doc, places, spans in zip(batch.column("doc_id").to_pylist(), batch.column("places"), batch.column("spans").to_pylist()):
-                seed, word, byte = (places.values.field(c).to_numpy() for c in ("seed", "word", "byte"))
-                drawn, seeds, bytes_ = (np.full(int(word.max()) + span, x, t) for x, t in ((none, np.uint64), (0, np.uint64), (0, np.int64)))
-                seeds[word], bytes_[word] = seed.view(np.uint64), byte
-                drawn[word] = mix(seeds[word] + np.uint64(turn) * GOLD)
-                first = np.unique(word)
-                if turn:
-                    windows = np.lib.stride_tricks.sliding_window_view(drawn, half)
-                    middle = first + 1 + windows[first + 1].argmin(1)
-                    last = first + span - half + windows[first + span - half].argmin(1)
-                    key = mix((seeds[first] * GOLD + seeds[middle]) * GOLD + seeds[last])
-                    good = (drawn[middle] != none) & (drawn[last] != none)
-                else:
-                    middle, last = first + half, first + span - 1
-                    gaps = np.append(0, np.cumsum(drawn == none))
-                    good = gaps[first + span] == gaps[first]
-                    key = shingles(seeds, span)[first]
-                at = np.stack([first, middle, last], 1)[good]
-                explained = np.zeros(at.shape, bool)
-                for start, end in spans or []:
-                    explained |= (bytes_[at] >= start) & (bytes_[at] < end)
-                yield pa.RecordBatch.from_pydict({
-                    "key": key[good].view(np.int64), "doc_id": np.full(len(at), doc, np.int64), "open": ~explained.all(1),
-                    "words": pa.array(list(at.astype(np.int32)), pa.list_(pa.int32())),
-                    "bytes": pa.array(list(bytes_[at].astype(np.int32)), pa.list_(pa.int32()))})
+        for batch in pieces(batches, 1):
+            doc, word, byte, source, source_word, _ = _links(batch).values()
+            explained = _explained(doc, byte, batch.column("spans")[0].as_py() or [])
+            # All texts of the block one after the other, so far apart that no window spans two.
+            ends = np.append(np.flatnonzero(np.diff(doc)), len(doc) - 1)
+            room = word[ends].astype(np.int64) + 1 + span
+            at = word + np.repeat(np.cumsum(room) - room, np.diff(np.append(-1, ends)))
+            size = int(room.sum())
+            place, seeds, drawn = np.zeros(size, np.int64), np.zeros(size, np.uint64), np.full(size, none)
+            place[at] = np.arange(len(at))
+            seeds[at] = mix(source.view(np.uint64) * GOLD + source_word.astype(np.uint64))
+            drawn[at] = mix(seeds[at] + np.uint64(turn) * GOLD)
+            if turn:
+                least = np.arange(size - third + 1) + np.lib.stride_tricks.sliding_window_view(drawn, third).argmin(1)
+                trio = np.stack([least[:-2 * third], least[third:-third], least[2 * third:]])
+                good = (drawn[trio] != none).all(0)
+                good[1:] &= (np.diff(trio) != 0).any(0)
+                one, two, three = trio[:, good]
+                key = mix((seeds[one] * GOLD + seeds[two]) * GOLD + seeds[three])
+                key = np.concatenate([key, mix(key + GOLD)])
+                own = place[np.concatenate([one, three])]
+                wanted = np.tile(~explained[place[trio[:, good]]].all(0), 2)
+            else:
+                gaps = np.append(0, np.cumsum(drawn == none))
+                full = np.flatnonzero(gaps[span:] == gaps[:-span])
+                key, own = shingles(seeds, span)[full], place[full]
+                wanted = ~(explained[own] & explained[place[full + span - 1]])
+            yield _by_key(key, {"doc_id": doc[own], "word": word[own], "byte": byte[own], "open": wanted}, blocks)
     return keys
 
 
@@ -189,12 +311,20 @@ def alike_stretches(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray,
     That is the whole way if it passes; otherwise the longest part that does,
     and then what passes before and after it.
     """
-    gaps = list(zip(i, i[1:], j, j[1:]))
-    equal = np.append(0, np.cumsum([_common_words(a[p:q], b[s:t]) for p, q, s, t in gaps])).astype(np.int64)
-    longer = np.append(0, np.cumsum([max(q - p, t - s) for p, q, s, t in gaps])).astype(np.int64)
+    own, other, size = a.tobytes(), b.tobytes(), a.itemsize
+    gaps = [(0, 0, 0, 0, 0, 0)]  # equal words, words, and how far both sides go on alike from the end and from the start
+    for p, q, s, t in zip(i.tolist(), i[1:].tolist(), j.tolist(), j[1:].tolist()):
+        if own[p * size:q * size] == other[s * size:t * size]:
+            gaps.append((q - p,) * 6)
+        else:
+            x, y = a[p:q], b[s:t]
+            gaps.append((_common_words(x, y), max(q - p, t - s), *_extension(x[::-1], y[::-1]), *_extension(x, y)))
+    table = np.array(gaps, np.int64)
+    equal, longer = np.cumsum(table[:, 0]), np.cumsum(table[:, 1])
     # What a stretch that ends at a place gains from the words up to the next one.
-    back = np.array([_extension(a[:i[0]][::-1], b[:j[0]][::-1]), *(_extension(a[p:q][::-1], b[s:t][::-1]) for p, q, s, t in gaps)])
-    ahead = np.array([*(_extension(a[p:q], b[s:t]) for p, q, s, t in gaps), _extension(a[i[-1]:], b[j[-1]:])])
+    back, ahead = table[:, 2:4].copy(), np.roll(table[:, 4:6], -1, 0)
+    back[0] = _extension(a[:i[0]][::-1], b[:j[0]][::-1])
+    ahead[-1] = _extension(a[i[-1]:], b[j[-1]:])
     begin = equal - threshold * longer - (back[:, 1] - threshold * back[:, 0])
     finish = equal - threshold * longer + (ahead[:, 1] - threshold * ahead[:, 0])
     found, waiting = [], [(0, len(i) - 1, True)]
@@ -223,7 +353,7 @@ def alike_stretches(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray,
     return found
 
 
-def _aligned(min_words: int, threshold: float):
+def _aligned(min_words: int, threshold: float, margin: int):
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             out = []
@@ -231,10 +361,16 @@ def _aligned(min_words: int, threshold: float):
                 sides = []
                 for text, first, at in ((r["text"], r["first"], r["at"]), (r["source_text"], r["source_first"], r["source_at"])):
                     words, starts, ends = word_hashes(text)
-                    origin = max(0, first - MARGIN)
+                    origin = max(0, first - margin)
                     sides.append((words, starts + origin, ends + origin,
                                   np.searchsorted(starts + origin, first) + np.array(at)))
                 (a, a_starts, a_ends, i), (b, b_starts, b_ends, j) = sides
+                inside = (i < len(a)) & (j < len(b))  # rows that share an id can have other texts
+                i, j = i[inside], j[inside]
+                equal = a[i] == b[j]
+                i, j = i[equal], j[equal]
+                if not len(i):
+                    continue
                 for lo, hi, other_lo, other_hi, alike in alike_stretches(a, b, i, j, min_words, threshold):
                     out.append((r["doc_id"], int(a_starts[lo]), int(a_ends[hi - 1]), r["source_id"],
                                 int(b_starts[other_lo]), int(b_ends[other_hi - 1]), hi - lo, alike))
@@ -256,50 +392,43 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
     """
     ship_few_rows(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    # Found again for each of their two uses: that costs less than storing them.
-    seeds = texts.mapInArrow(_seeds, "seed bigint, doc_id bigint, word int, byte int")
-    # Stored, so that Spark can split the join where one seed has very many rows.
-    earliest = stored(seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "word", "byte")).alias("source"),
-                                                F.max("doc_id").alias("latest"))
-                      .where("source.doc_id < latest").select("seed", "source"), "shared-seeds")
-    places = stored(seeds.join(earliest, "seed").groupBy("doc_id").agg(F.collect_list(F.struct(
-        "seed", "word", "byte", F.col("source.doc_id").alias("source_id"), F.col("source.word").alias("source_word"),
-        F.col("source.byte").alias("source_byte"))).alias("places")), "shared-places")
-    raw = texts.dropDuplicates(["doc_id"]).select("doc_id", F.encode("text", "utf-8").alias("raw"))
-
-    def around(first: str, last: str):
-        origin = F.greatest(F.lit(0), F.col(first) - MARGIN)
-        return F.substring("raw", (origin + 1).cast("int"), (F.col(last) - origin + 2 * MARGIN).cast("int"))
-
-    def aligned(links: DataFrame, fewest: int) -> DataFrame:
+    blocks = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
+    places = _linked(texts.mapInArrow(_seeds(blocks), _schema(PLACE)), blocks, False, "shared-places")
+
+    def aligned(links: DataFrame, fewest: int, margin: int) -> DataFrame:
         chains = stored(links.mapInArrow(_chained(fewest), CHAINS), "chains")
-        own = chains.join(raw, "doc_id").withColumn("text", around("first", "last")).drop("raw")
-        both = (own.join(raw.withColumnRenamed("doc_id", "source_id"), "source_id")
-                .withColumn("source_text", around("source_first", "source_last")).drop("raw"))
-        return both.mapInArrow(_aligned(min_words, threshold),
-                               "doc_id bigint, start bigint, end bigint, source_id bigint, source_start bigint, "
-                               "source_end bigint, words bigint, similarity double")
+        chain = F.struct("doc_id", "source_id", "first", "source_first", "last", "source_last", "at", "source_at").alias("chain")
+        sides = chains.select(chain, F.explode(F.array(
+            F.struct(F.lit(True).alias("own"), F.col("doc_id").alias("id"), "first", "last"),
+            F.struct(F.lit(False).alias("own"), F.col("source_id").alias("id"), F.col("source_first").alias("first"),
+                     F.col("source_last").alias("last")))).alias("side")).select("chain", "side.*")
+        origin = F.greatest(F.lit(0), F.col("first") - margin)
+        part = F.substring(F.encode("text", "utf-8"), (origin + 1).cast("int"), (F.col("last") - origin + 2 * margin).cast("int"))
+        return (sides.join(texts, F.col("id") == F.col("doc_id")).select("chain", "own", part.alias("part"))
+                .groupBy("chain").agg(F.max(F.when(F.col("own"), F.col("part"))).alias("text"),
+                                      F.max(F.when(~F.col("own"), F.col("part"))).alias("source_text"))
+                .select("chain.*", "text", "source_text")
+                .mapInArrow(_aligned(min_words, threshold, margin),
+                            "doc_id bigint, start bigint, end bigint, source_id bigint, source_start bigint, "
+                            "source_end bigint, words bigint, similarity double"))
 
     # Each changed word costs as many seeds as a seed has words; so many are left at the threshold.
     changes = int((1 - threshold) * min_words + 1e-9)
-    found = stored(aligned(places, max(2, min_words - SEED_WORDS + 1 - SEED_WORDS * changes)), "passages")
+    found = stored(aligned(places, max(2, min_words - SEED_WORDS + 1 - SEED_WORDS * changes), MARGIN), "passages")
+
+    @F.pandas_udf("int")
+    def block_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(_block_of(mix(ids.to_numpy(np.int64).view(np.uint64)), blocks).astype(np.int32))
+
     for turn in itertools.count():
-        spans = found.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
-        # Stored for the same reason as the seeds.
-        keys = stored(places.join(spans, "doc_id", "left").mapInArrow(
-            _wide_keys(min_words, turn), "key bigint, doc_id bigint, open boolean, words array<int>, bytes array<int>"), "wide-keys")
-        first = stored(keys.groupBy("key").agg(F.min(F.struct("doc_id", "words", "bytes")).alias("source"),
-                                               F.max(F.when(F.col("open"), F.col("doc_id"))).alias("latest"))
-                       .where("source.doc_id < latest").select("key", "source"), "shared-keys")
-        links = (keys.where("open").join(first, "key").where("doc_id > source.doc_id")
-                 .select("doc_id", F.explode(F.arrays_zip("words", "bytes", F.col("source.words").alias("source_words"),
-                                                          F.col("source.bytes").alias("source_bytes"))).alias("at"),
-                         F.col("source.doc_id").alias("source_id"))
-                 .groupBy("doc_id").agg(F.collect_set(F.struct(
-                     F.col("at.words").alias("word"), F.col("at.bytes").alias("byte"), "source_id",
-                     F.col("at.source_words").alias("source_word"), F.col("at.source_bytes").alias("source_byte"))).alias("places")))
+        spans = found.groupBy(block_of("doc_id").alias("block")).agg(
+            F.collect_list(F.struct("doc_id", "start", "end")).alias("spans"))
+        keys = places.join(spans, "block", "left").mapInArrow(_wide_keys(min_words, turn, blocks), _schema(PLACE))
+        # A key of turn 0 stands for all words of a passage, though it is linked at the first only.
+        fresh = aligned(_linked(keys, blocks, True, "wide-links"), 2 if turn else 1, MARGIN if turn else 4 * MARGIN)
+        known = found.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
         inside = F.exists("spans", lambda s: (s[0] <= F.col("start")) & (s[1] >= F.col("end")))
-        fresh = stored(aligned(links, 2).join(spans, "doc_id", "left").where(~F.coalesce(inside, F.lit(False)))
+        fresh = stored(fresh.join(known, "doc_id", "left").where(~F.coalesce(inside, F.lit(False)))
                        .select(found.columns), "passages")
         if turn and fresh.isEmpty():
             return found
