@@ -108,7 +108,7 @@ def _earliest(blocks: int, in_turn: bool):
     """Link the open places of every key that several documents have to its first place.
 
     ``in_turn`` links the places of one document to all those in the first
-    document, one after the other and then from the start, so that a phrase
+    document, one after the other and then from the start, so that a word
     said over and over makes few long chains.
     """
     def earliest(table: pa.Table) -> pa.Table:

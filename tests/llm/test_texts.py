@@ -158,6 +158,14 @@ def test_exact_parts_of_a_loose_chain_are_found(spark):
     assert sorted(texts[r.doc_id][r.start:r.end] for r in found) == sorted(parts)
 
 
+def test_word_said_over_and_over_makes_few_passages(spark):
+    texts = [f"{sentence(800, 30)} {'ab ' * 120}", f"{sentence(801, 30)} {'ab ' * 1200}"]
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == {(1, 0)} and len(found) < 40
+    left = passages.without_passages(texts[1], [(r.start, r.end) for r in found])
+    assert len(left.split()) < 30 + 50
+
+
 def test_language_of_unseen_texts(spark):
     kinds = {"aa": "ba ce di fo", "bb": "ñu ßo ke ri"}
     texts = [sentence(i, 30, kinds[k]) for i in range(40) for k in kinds] + [None, "", "123 ?!", "😀 12 🎉🚀!", "𐐷𐐲"]
