@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from disputelens.operators import id_marks
 from disputelens.schema import FILING_COLUMNS
 
 # The kept version of a dispute is the greatest row under this order: latest
@@ -14,8 +15,8 @@ VERSION_ORDER = ["quarter", "received_at"] + [
     c for c in FILING_COLUMNS if c not in ("quarter", "received_at")]
 
 
-def current_disputes(filings: DataFrame) -> DataFrame:
-    """One row per ``dispute_id``: its latest delivered version, columns unchanged.
+def latest_versions(filings: DataFrame) -> DataFrame:
+    """One row per ``dispute_id``: its latest delivered version, all rows grouped by their number.
 
     Written as a grouped ``max`` over a struct rather than a ranking window so
     that Spark combines versions map-side before the shuffle: a dispute that
@@ -24,7 +25,6 @@ def current_disputes(filings: DataFrame) -> DataFrame:
     of the id (a function of it, so the groups are unchanged): dispute numbers
     share long common prefixes, and a numeric leading key lets the sorts of
     the sort-based aggregation compare by prefix instead of whole strings.
-    Running it on its own output is a no-op.
     """
     version = F.struct(*[F.col(c) for c in VERSION_ORDER])
     return (filings.withColumn("_id_hash", F.xxhash64("dispute_id"))
@@ -33,6 +33,18 @@ def current_disputes(filings: DataFrame) -> DataFrame:
             .select(*[F.col("_v").getField(c).alias(c) for c in FILING_COLUMNS]))
 
 
+def current_disputes(filings: DataFrame) -> DataFrame:
+    """One row per ``dispute_id``: its latest delivered version, columns unchanged.
+
+    A dispute that was delivered once is current as it is.  Only the rows of the
+    others are sorted and shuffled to compare them, so ``filings`` is read more than
+    once; store it first where that is dear.  Running it on its own output is a no-op.
+    """
+    filings = filings.select(*FILING_COLUMNS)
+    repeated, single = id_marks.split(filings, id_marks.marks_of_repeated(filings))
+    return single.unionByName(latest_versions(repeated))
+
+
 def current_disputes_where(filings: DataFrame, condition: Column) -> DataFrame:
     """The current disputes for which ``condition`` is true, without deduplicating all others.
 
@@ -42,4 +54,4 @@ def current_disputes_where(filings: DataFrame, condition: Column) -> DataFrame:
     """
     found = filings.where(condition).select(F.col("dispute_id").alias("found_id")).distinct()
     candidates = filings.join(found, F.col("dispute_id").eqNullSafe(F.col("found_id")), "left_semi")
-    return current_disputes(candidates).where(condition)
+    return latest_versions(candidates).where(condition)
