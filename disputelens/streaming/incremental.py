@@ -2,7 +2,7 @@
 
 Two append-only logs, each with one folder per micro-batch, hold all state:
 the delivered versions of disputes, and signed count deltas.  A batch looks up
-the earlier versions of its own disputes and counts the versions that are
+the earlier versions of its own disputes, keeps them in a folder of its own and counts the versions that are
 current now with a plus sign, those that were current before with a minus
 sign.  A late row is thus added to its own quarter, and a dispute delivered
 again under a later quarter (or with another outcome) is taken out where it
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from disputelens.operators.dedupe import current_disputes
+from disputelens.operators import id_marks
+from disputelens.operators.dedupe import current_disputes, latest_versions
 from disputelens.operators.summaries import ADDITIVE, dispute_counts, roll_up
 from disputelens.schema import FILINGS, MONEY_SUM
 from disputelens.streaming import versions
@@ -45,14 +46,21 @@ def counts_log(root: str) -> str:
 
 
 def _earlier_versions(spark: SparkSession, root: str, arrived: DataFrame, batch_id: int) -> DataFrame:
-    """The versions of the arrived disputes that were current before the batch."""
+    """The versions of the arrived disputes that were current before the batch.
+
+    Marks of the arrived numbers drop nearly all of the log before the join, which
+    would otherwise shuffle everything delivered so far in every batch.
+    """
     if versions.latest(spark, counts_log(root)) is None:
         return spark.createDataFrame([], FILINGS)
     stored = T.StructType([*FILINGS.fields, T.StructField("batch", T.LongType())])
     log = spark.read.schema(stored).parquet(versions_log(root))
     ids = arrived.select(F.col("dispute_id").alias("_id"))
-    return current_disputes(log.where(F.col("batch") < batch_id)
-                            .join(ids, F.col("dispute_id").eqNullSafe(F.col("_id")), "left_semi"))
+    candidates, _ = id_marks.split(log.where(F.col("batch") < batch_id), id_marks.marks_of(arrived))
+    found = latest_versions(candidates.join(ids, F.col("dispute_id").eqNullSafe(F.col("_id")), "left_semi"))
+    own = f"{root.rstrip('/')}/replaced/batch={batch_id}"
+    found.write.mode("overwrite").parquet(own)
+    return spark.read.schema(FILINGS).parquet(own)
 
 
 def batch_handler(root: str, dims: Sequence[str],
@@ -70,7 +78,8 @@ def batch_handler(root: str, dims: Sequence[str],
         current_disputes(batch).write.mode("overwrite").parquet(own)
         arrived = spark.read.schema(FILINGS).parquet(own)
         before = _earlier_versions(spark, root, arrived, batch_id)
-        after = current_disputes(before.unionByName(arrived))
+        again, first = id_marks.split(arrived, id_marks.marks_of(before))
+        after = first.unionByName(latest_versions(before.unionByName(again)))
         signed_counts(before, after, dims).write.mode("overwrite").parquet(
             f"{counts_log(root)}/batch={batch_id}")
         if after_counts is not None:
