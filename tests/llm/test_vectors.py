@@ -48,6 +48,24 @@ def test_search_matches_full_scan(spark):
     assert impact_search.search(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_holds_one_pair_of_blocks_at_a_time(spark, monkeypatch):
+    frame, _ = odd_vectors(spark)
+    want = sorted(impact_search.search(frame, F.col("vec_id") % 5 == 0, k=3).collect())
+    cut = impact_search.pieces
+
+    def checked(batches, rows=256):
+        for batch in batches:
+            assert rows > 1 or batch.num_rows == 1
+            yield from cut([batch], rows)
+
+    monkeypatch.setattr(impact_search, "pieces", checked)
+    monkeypatch.setattr(impact_search, "INDEX_ROWS", 32)
+    monkeypatch.setattr(impact_search, "QUERY_ROWS", 16)
+    setting = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(impact_search.search(frame, F.col("vec_id") % 5 == 0, k=3).collect()) == want
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == setting
+
+
 def test_large_components_and_many_equal_vectors(spark):
     rows = [[4e7, -4e7], [-4e7, 4e7], [4e7, 4e7], [1e6, 3.0]] + [[1.0, 2.0]] * 5_000
     frame = spark.createDataFrame([(i, v, 0, "x", "x") for i, v in enumerate(rows)], SCHEMA.replace("float", "double"))
