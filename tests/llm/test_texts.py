@@ -166,6 +166,13 @@ def test_word_said_over_and_over_makes_few_passages(spark):
     assert len(left.split()) < 30 + 50
 
 
+def test_place_with_several_links_is_no_chain():
+    links = {"doc_id": [5, 5], "word": [3, 3], "byte": [9, 9], "source_id": [1, 1], "source_word": [7, 17], "source_byte": [21, 51]}
+    batch = passages._blocks(np.zeros(2, int), {name: np.array(values) for name, values in links.items()}, passages.LINK)
+    assert [b.num_rows for b in passages._chained(1)(iter([batch]))] == [2]
+    assert [b.num_rows for b in passages._chained(2)(iter([batch]))] == [0]
+
+
 def test_language_of_unseen_texts(spark):
     kinds = {"aa": "ba ce di fo", "bb": "ñu ßo ke ri"}
     texts = [sentence(i, 30, kinds[k]) for i in range(40) for k in kinds] + [None, "", "123 ?!", "😀 12 🎉🚀!", "𐐷𐐲"]
