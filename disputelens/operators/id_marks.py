@@ -30,8 +30,13 @@ def marks_of(rows: DataFrame) -> DataFrame:
 
 
 def marks_of_repeated(rows: DataFrame) -> DataFrame:
-    """Marks for every ``dispute_id`` that several ``rows`` have; only hashes and counts are shuffled."""
-    return _marks(rows.groupBy(_hash().alias("id_hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    """Marks for every ``dispute_id`` that several ``rows`` have; only hashes are shuffled.
+
+    They are shuffled before they are counted.  Most numbers occur once, so counting them
+    where they are read would save nothing and hold all numbers of a long file in one task.
+    """
+    hashes = rows.select(_hash().alias("id_hash")).repartition("id_hash")
+    return _marks(hashes.groupBy("id_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
 
 
 def split(rows: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -27,3 +27,10 @@ def test_full_marks_only_let_more_rows_through(spark, monkeypatch):
     assert sorted(map(str, dedupe.current_disputes(df).collect())) == want
     assert sorted(map(str, history.dispute_history(df).collect())) == versions
     assert dedupe.current_disputes(df.limit(0)).count() == 0
+
+
+def test_numbers_are_shuffled_before_they_are_counted(spark):
+    rows = spark.range(10).selectExpr("cast(id AS string) AS dispute_id")
+    plan = id_marks.marks_of_repeated(rows)._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if "Exchange" in line or "HashAggregate" in line]
+    assert "Exchange" in steps[-1]  # the first step after reading
