@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from disputelens.functions import rules
 from disputelens.operators import quality
 from disputelens.schema import FILING_COLUMNS, FILINGS, UNREAD
-from disputelens.session import run_folder
+from disputelens.session import files_side_by_side, run_folder
 
 STORED = T.StructType(FILINGS.fields + [T.StructField("reasons", T.ArrayType(T.StringType())), UNREAD])
 
@@ -30,8 +30,9 @@ UNREADABLE = "unreadable"
 def _write_by_quarter(df: DataFrame, path: str) -> None:
     # No shuffle by quarter: a quarter can hold a large share of all rows, so
     # every input task writes its own file into each quarter it holds.
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("quarter").parquet(path))
+    with files_side_by_side(df.sparkSession):
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("quarter").parquet(path))
 
 
 def _quarter() -> Column:

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from disputelens.operators import dedupe, risk, summaries
@@ -125,3 +126,21 @@ def test_publishing_again_keeps_readers_on_complete_tables(spark, monkeypatch):
     with pytest.raises(RuntimeError):
         summary_store.publish_summaries(filings(spark, many(9)), root)
     assert summary_store.read_summary(spark, root, "summary_payers").first().total_disputes == 5
+
+
+def test_quarters_are_written_side_by_side(spark, monkeypatch):
+    """A task that had to sort its rows by quarter would hold all of them in memory."""
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def noted(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    store, quarters = fresh(), [f"{y}-Q{q}" for y in range(2015, 2025) for q in (1, 2, 3, 4)]
+    rows = [r for i, q in enumerate(quarters * 3) for r in many(1, i, quarter=q, source_file="by hand")]
+    before = spark.conf.get(setting)
+    fact_store.load_deliveries(filings(spark, rows).coalesce(1), spark.createDataFrame([("TX",)], "code string"), store)
+    assert seen == [32] and spark.conf.get(setting) == before
+    stored = fact_store.read_delivered(spark, store)  # more quarters than open files
+    assert {(r.quarter, r["count"]) for r in stored.groupBy("quarter").count().collect()} == {(q, 3) for q in quarters}
