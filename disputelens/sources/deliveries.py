@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from disputelens.operators import id_marks
 from disputelens.operators.dedupe import VERSION_ORDER, current_disputes
 from disputelens.schema import FILING_COLUMNS, FILINGS, UNREAD
 from disputelens.session import run_folder
@@ -34,7 +35,9 @@ def changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     rows of a file that is delivered again no longer count after the load.
     """
     files = [r[0] for r in delivered.select("source_file").distinct().collect()]  # a few names
-    known = stored.join(delivered.select("dispute_id").distinct(), "dispute_id", "left_semi")
+    # Marks of the delivered numbers keep most stored rows out of the shuffle for the join.
+    candidates, _ = id_marks.split(stored, id_marks.marks_of(delivered))
+    known = candidates.join(delivered.select("dispute_id").distinct(), "dispute_id", "left_semi")
     both = known.withColumn("old", F.lit(True)).unionByName(delivered.select(*FILING_COLUMNS).withColumn("old", F.lit(False)))
     version = F.struct(*VERSION_ORDER)
     replaced = F.col("old") & F.col("source_file").isin(files)

@@ -50,3 +50,12 @@ def test_order_and_repetition_change_nothing(spark, codes, tmp_path):
     assert [[(u.column, u.value) for u in r.unread] for r in aside] == [[("line", "TX,D5,maybe,Payer A,"), ("provider_won", None)]]
     overview = summary_store.read_summary(spark, f"{one}/summaries", "summary_overview").first()
     assert (overview.total_disputes, overview.quarters_covered) == (5, 3)
+
+
+def test_stored_disputes_that_were_not_delivered_skip_the_join(spark):
+    stored = filings(spark, [row(dispute_id=f"D{i}") for i in range(50)])
+    delivered = filings(spark, [row(dispute_id="D7", source_file="idr_2024_q1_supplement.csv", state="FL"), row(dispute_id="D99")])
+    found = deliveries.changes(stored, delivered)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "mark_word" in plan
+    assert {(r.dispute_id, r.change) for r in found.collect()} == {("D7", "changed"), ("D99", "new")}
