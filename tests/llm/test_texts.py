@@ -3,9 +3,11 @@
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,6 +168,24 @@ def test_word_said_over_and_over_makes_few_passages(spark):
     assert len(left.split()) < 30 + 50
 
 
+def test_linking_a_range_of_seeds_takes_little_memory():
+    n = 400_000  # places of 40 documents, every key in two of them
+    at = np.arange(n)
+    columns = {"key": words.mix((at % (n // 2)).astype(np.uint64)) >> np.uint64(24), "doc_id": at // 10_000,
+               "word": at % 10_000, "byte": at % 10_000 * 6, "open": np.ones(n)}
+    table = pa.Table.from_batches([passages._blocks(np.zeros(n, int), columns, passages.PLACE)])
+    tracemalloc.start()
+    try:
+        linked = passages._earliest(1, False)(table)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    links = passages._links(linked)
+    assert (links["doc_id"] == at // 10_000).all() and (links["word"] == at % 10_000).all()
+    assert (links["source_id"] == at % (n // 2) // 10_000).all() and (links["source_word"] == links["word"]).all()
+    assert peak < 100 * n
+
+
 def test_place_with_several_links_is_no_chain():
     links = {"doc_id": [5, 5], "word": [3, 3], "byte": [9, 9], "source_id": [1, 1], "source_word": [7, 17], "source_byte": [21, 51]}
     batch = passages._blocks(np.zeros(2, int), {name: np.array(values) for name, values in links.items()}, passages.LINK)
