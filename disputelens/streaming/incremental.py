@@ -1,8 +1,9 @@
 """Additive dispute counts kept current from a stream of deliveries.
 
 Two append-only logs, each with one folder per micro-batch, hold all state:
-the delivered versions of disputes, and signed count deltas.  A batch looks up
-the earlier versions of its own disputes, keeps them in a folder of its own and counts the versions that are
+the versions of disputes that were current after it, and signed count deltas.  A batch
+looks up the earlier versions of its own disputes, keeps them in a folder of its own,
+compares them with the delivered rows and counts the versions that are
 current now with a plus sign, those that were current before with a minus
 sign.  A late row is thus added to its own quarter, and a dispute delivered
 again under a later quarter (or with another outcome) is taken out where it
@@ -24,17 +25,20 @@ from pyspark.sql import types as T
 from disputelens.operators import id_marks
 from disputelens.operators.dedupe import current_disputes, latest_versions
 from disputelens.operators.summaries import ADDITIVE, dispute_counts, roll_up
-from disputelens.schema import FILINGS, MONEY_SUM
+from disputelens.schema import FILING_COLUMNS, FILINGS, MONEY_SUM
 from disputelens.streaming import versions
 
 
 def signed_counts(before: DataFrame, after: DataFrame, dims: Sequence[str]) -> DataFrame:
-    """Counts of the versions in ``after`` minus counts of those in ``before``, per ``dims``."""
+    """Counts per ``dims`` of the versions in ``after``, and of those in ``before`` with a minus sign.
+
+    Both may hold the same group: whoever reads the deltas sums them anyway.
+    """
     removed = dispute_counts(before, *dims).select(
         *dims, *[(-F.col(c)).alias(c) for c in ADDITIVE],
         (-F.col("fee_sum")).cast(MONEY_SUM).alias("fee_sum"),
         F.lit(None).cast("timestamp").alias("last_received"))
-    return roll_up(dispute_counts(after, *dims).unionByName(removed), *dims)
+    return dispute_counts(after, *dims).unionByName(removed)
 
 
 def versions_log(root: str) -> str:
@@ -49,15 +53,18 @@ def _earlier_versions(spark: SparkSession, root: str, arrived: DataFrame, batch_
     """The versions of the arrived disputes that were current before the batch.
 
     Marks of the arrived numbers drop nearly all of the log before the join, which
-    would otherwise shuffle everything delivered so far in every batch.
+    would otherwise shuffle everything delivered so far in every batch.  The join compares
+    hashes, so the marks and the join share one shuffle of the numbers.  Should another
+    dispute have the same hash, it is current before and after the batch and changes nothing.
     """
     if versions.latest(spark, counts_log(root)) is None:
         return spark.createDataFrame([], FILINGS)
     stored = T.StructType([*FILINGS.fields, T.StructField("batch", T.LongType())])
     log = spark.read.schema(stored).parquet(versions_log(root))
-    ids = arrived.select(F.col("dispute_id").alias("_id"))
-    candidates, _ = id_marks.split(log.where(F.col("batch") < batch_id), id_marks.marks_of(arrived))
-    found = latest_versions(candidates.join(ids, F.col("dispute_id").eqNullSafe(F.col("_id")), "left_semi"))
+    ids = arrived.select("dispute_id").repartition(F.xxhash64("dispute_id"))
+    candidates, _ = id_marks.split(log.where(F.col("batch") < batch_id), id_marks.marks_of(ids))
+    same = F.xxhash64(candidates["dispute_id"]) == F.xxhash64(ids["dispute_id"])
+    found = latest_versions(candidates.join(ids, same, "left_semi"))
     own = f"{root.rstrip('/')}/replaced/batch={batch_id}"
     found.write.mode("overwrite").parquet(own)
     return spark.read.schema(FILINGS).parquet(own)
@@ -74,12 +81,11 @@ def batch_handler(root: str, dims: Sequence[str],
         spark = batch.sparkSession
         if versions.is_committed(spark, counts_log(root), batch_id):
             return
-        own = f"{versions_log(root)}/batch={batch_id}"
-        current_disputes(batch).write.mode("overwrite").parquet(own)
-        arrived = spark.read.schema(FILINGS).parquet(own)
+        arrived = batch.select(*FILING_COLUMNS)
         before = _earlier_versions(spark, root, arrived, batch_id)
-        again, first = id_marks.split(arrived, id_marks.marks_of(before))
-        after = first.unionByName(latest_versions(before.unionByName(again)))
+        own = f"{versions_log(root)}/batch={batch_id}"
+        current_disputes(before.unionByName(arrived)).write.mode("overwrite").parquet(own)
+        after = spark.read.schema(FILINGS).parquet(own)
         signed_counts(before, after, dims).write.mode("overwrite").parquet(
             f"{counts_log(root)}/batch={batch_id}")
         if after_counts is not None:

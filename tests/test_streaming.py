@@ -12,6 +12,7 @@ from disputelens.schema import FILING_COLUMNS
 from disputelens.sources.tables import read_filings
 from disputelens.streaming import incremental, quarter_volume, refresh, versions
 from tests.conftest import data_dir
+from tests.filings import filings, many, row
 
 
 def deliver(raw, inbox, keys):
@@ -104,3 +105,22 @@ def test_a_small_batch_leaves_earlier_files_alone(spark):
     assert {p: after.get(p) for p in before} == before
     want = rows(summaries.summary_quarterly(dedupe.current_disputes(raw.unionByName(moved))))
     assert rows(quarter_volume.quarter_volume(spark, root)) == want
+
+
+def test_an_arrival_is_compared_with_earlier_versions_once(spark, monkeypatch):
+    """Repeats within an arrival, a late row of an earlier quarter and a missing number count as in one load."""
+    root, joined, latest = tempfile.mkdtemp(prefix="once-"), [], incremental.latest_versions
+    monkeypatch.setattr(incremental, "latest_versions", lambda rows: joined.append(rows) or latest(rows))
+    first = [row(dispute_id="D1", quarter="2024-Q2"), row(dispute_id="D2"), row(dispute_id=None), *many(3)]
+    second = [row(dispute_id="D1", state="FL"), *[row(dispute_id="D2", quarter="2024-Q3")] * 3,
+              row(dispute_id=None, quarter="2024-Q4"), row(dispute_id="D4", provider_won=None)]
+    for i, arrived in enumerate((first, second)):
+        filings(spark, arrived).write.parquet(f"{root}/inbox/{i}")
+        incremental.batch_handler(root, ("quarter",))(spark.read.parquet(f"{root}/inbox/{i}"), i)
+    want = rows(summaries.summary_quarterly(dedupe.current_disputes(filings(spark, first + second))))
+    assert rows(quarter_volume.quarter_volume(spark, root)) == want
+    stored = spark.read.parquet(f"{incremental.versions_log(root)}/batch=1")
+    assert {(r.dispute_id, r.quarter) for r in stored.collect()} == {
+        ("D1", "2024-Q2"), ("D2", "2024-Q3"), (None, "2024-Q4"), ("D4", "2024-Q1")}
+    joined[0].collect()
+    assert "ReusedExchange" in joined[0]._jdf.queryExecution().executedPlan().toString()
