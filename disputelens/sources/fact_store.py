@@ -63,16 +63,21 @@ def add_deliveries(deliveries: DataFrame, state_codes: DataFrame, store: str) ->
     """Add delivered files to an existing store, such as a supplement that arrives alone.
 
     Rows of the same quarters from other files stay; a file that is delivered
-    again replaces its earlier rows.  The new contents of the quarters are
-    staged first, since they are partly read from what they replace.
+    again replaces its earlier rows.  Only the delivered quarters are read from the
+    store.  Their new contents are staged first, since they are partly read from what
+    they replace.
     """
     spark = deliveries.sparkSession
     staged = run_folder(spark, "added-deliveries")
     _checked(deliveries, state_codes).write.parquet(f"{staged}/new")
     new = spark.read.schema(STORED).parquet(f"{staged}/new")
-    quarters = new.select(F.col("quarter").alias("replaced")).distinct()
-    kept = (_stored(spark, store).join(quarters, F.col("quarter").eqNullSafe(F.col("replaced")), "left_semi")
-            .join(new.select("source_file").distinct(), "source_file", "left_anti"))
+    names = new.select("quarter", "source_file").distinct().collect()  # one or two for each file
+    quarters = [r.quarter for r in names if r.quarter is not None]
+    replaced = F.col("quarter").isin(quarters)
+    if len(quarters) < len(names):
+        replaced |= F.col("quarter").isNull()
+    again = F.col("source_file").isin([r.source_file for r in names if r.source_file is not None])
+    kept = _stored(spark, store).where(replaced & ~F.coalesce(again, F.lit(False)))
     new.unionByName(kept).write.parquet(f"{staged}/quarters")
     _write_by_quarter(spark.read.schema(STORED).parquet(f"{staged}/quarters"), store)
 

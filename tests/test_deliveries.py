@@ -59,3 +59,11 @@ def test_stored_disputes_that_were_not_delivered_skip_the_join(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "mark_word" in plan
     assert {(r.dispute_id, r.change) for r in found.collect()} == {("D7", "changed"), ("D99", "new")}
+
+
+def test_delivered_numbers_are_gathered_once(spark, tmp_path):
+    filings(spark, [row(dispute_id=d) for d in ("D1", "D2", None)]).write.parquet(f"{tmp_path}/stored")
+    filings(spark, [row(dispute_id=d, state="FL") for d in ("D2", "D2", "D3", None)]).write.parquet(f"{tmp_path}/delivered")
+    found = deliveries.changes(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("stored", "delivered")))
+    assert {(r.dispute_id, r.change) for r in found.collect()} == {("D2", "changed"), ("D3", "new"), (None, "new")}
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()

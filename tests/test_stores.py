@@ -13,7 +13,7 @@ from disputelens.sources import csv_export, fact_store, summary_store
 from disputelens.sources.tables import read_filings, read_table
 from disputelens.operators import quality
 from tests.conftest import data_dir
-from tests.filings import filings, many
+from tests.filings import filings, many, row
 
 
 def fresh():
@@ -144,3 +144,18 @@ def test_quarters_are_written_side_by_side(spark, monkeypatch):
     assert seen == [32] and spark.conf.get(setting) == before
     stored = fact_store.read_delivered(spark, store)  # more quarters than open files
     assert {(r.quarter, r["count"]) for r in stored.groupBy("quarter").count().collect()} == {(q, 3) for q in quarters}
+
+
+def test_adding_a_file_reads_only_the_quarters_it_holds(spark):
+    codes, store = spark.createDataFrame([("TX",)], "code string"), fresh() + "/d"
+    by_hand = {"quarter": None, "source_file": "by hand"}
+    first = [row(dispute_id="D1"), row(dispute_id="D2", quarter="2024-Q2"), row(dispute_id="D3", **by_hand),
+             row(dispute_id="D4", quarter=None, source_file=None)]
+    fact_store.load_deliveries(filings(spark, first), codes, store)
+    with open(f"{store}/quarter=2024-Q1/part-broken.parquet", "w") as f:
+        f.write("broken on purpose for the test: reading this quarter fails")
+    late = [row(dispute_id="D5", quarter="2024-Q2", source_file="idr_2024_q2_supplement.csv"), row(dispute_id="D6", **by_hand)]
+    fact_store.add_deliveries(filings(spark, late), codes, store)
+    for quarter, ids in (("2024-Q2", {"D2", "D5"}), (None, {"D4", "D6"})):
+        rows = fact_store.read_delivered(spark, store).where(F.col("quarter").eqNullSafe(F.lit(quarter)))
+        assert {r.dispute_id for r in rows.collect()} == ids
