@@ -62,8 +62,8 @@ def roll_up(counts: DataFrame, *dims: str) -> DataFrame:
 def with_share(grouped: DataFrame, counts: DataFrame) -> DataFrame:
     """Add each group's share of all disputes in ``counts``.
 
-    The total comes from the counts that the groups were built from, so it
-    doesn't repeat the grouping and its joins.
+    The total comes from counts, not from the groups, so it doesn't repeat the
+    grouping and its joins.
     """
     total = counts.select(F.sum("n")).scalar()
     return grouped.withColumn("pct_of_total", M.rate(F.col("total_disputes"), total))
@@ -94,11 +94,13 @@ def overview_from_counts(counts: DataFrame, as_of: dt.datetime | str | None = No
         _as_of(as_of).alias("last_updated"))
 
 
-def providers_from_counts(by_specialty: DataFrame, by_state: DataFrame) -> DataFrame:
+def providers_from_counts(by_specialty: DataFrame, by_state: DataFrame,
+                          all_counts: DataFrame | None = None) -> DataFrame:
     """Provider summary from counts per (provider, specialty) and per (provider, state).
 
     ``by_state`` holds one row per (provider, state), so counting its rows
-    counts distinct states exactly.
+    counts distinct states exactly.  ``all_counts``, here and below, are any counts of
+    the same disputes; give the smallest ones, as shares need only their total.
     """
     totals = by_specialty.groupBy("provider_name").agg(
         *_rates(), M.rate(F.sum("batched"), F.sum("n")).alias("batch_rate"),
@@ -110,19 +112,19 @@ def providers_from_counts(by_specialty: DataFrame, by_state: DataFrame) -> DataF
     out = joined.select(
         "provider_name", "total_disputes", "win_rate", "batch_rate",
         F.coalesce(F.col("_states"), F.lit(0)).alias("states_count"), "top_specialty")
-    return with_share(out, by_specialty)
+    return with_share(out, by_specialty if all_counts is None else all_counts)
 
 
-def states_from_counts(by_provider: DataFrame) -> DataFrame:
+def states_from_counts(by_provider: DataFrame, all_counts: DataFrame | None = None) -> DataFrame:
     """State summary from counts per (state, provider)."""
     out = by_provider.groupBy("state").agg(
         *_rates(), M.most_frequent("provider_name").alias("top_provider"))
-    return with_share(out, by_provider).select("state", "total_disputes", "win_rate", "pct_of_total",
-                                  "top_provider")
+    return with_share(out, by_provider if all_counts is None else all_counts).select(
+        "state", "total_disputes", "win_rate", "pct_of_total", "top_provider")
 
 
-def specialties_from_counts(counts: DataFrame) -> DataFrame:
-    return with_share(counts.groupBy("specialty").agg(*_rates()), counts)
+def specialties_from_counts(counts: DataFrame, all_counts: DataFrame | None = None) -> DataFrame:
+    return with_share(counts.groupBy("specialty").agg(*_rates()), counts if all_counts is None else all_counts)
 
 
 def payers_from_counts(counts: DataFrame) -> DataFrame:
@@ -197,9 +199,9 @@ def tables_from_base(base: DataFrame, as_of: dt.datetime | str | None = None,
     by_state_provider = roll_up(base, "state", "provider_name")
     return {
         "summary_providers": providers_from_counts(
-            roll_up(base, "provider_name", "specialty"), by_state_provider),
-        "summary_states": states_from_counts(by_state_provider),
-        "summary_specialties": specialties_from_counts(base),
+            roll_up(base, "provider_name", "specialty"), by_state_provider, by_payer),
+        "summary_states": states_from_counts(by_state_provider, by_payer),
+        "summary_specialties": specialties_from_counts(base, by_payer),
         "summary_payers": payers_from_counts(by_payer),
         "summary_quarterly": quarterly_from_counts(by_payer),
         "state_providers": pairs_from_counts(by_state_provider, "provider_name"),

@@ -3,10 +3,11 @@
 Deliveries stream in from an inbox in arrival order.  Counts at the finest
 grain the ten summary tables share are maintained incrementally (see
 ``incremental``): each micro-batch adds the new versions of its disputes
-and retracts the versions they replace.  After each batch all ten tables are
-rolled up from those counts and published as a new version; readers take
-the newest committed version, so they never see a partial build.  An arrival
-adds its own disputes and count changes to the logs and rewrites no earlier file.
+and retracts the versions they replace.  After each batch they are summed up to
+two far smaller tables; all ten summaries are rolled up from these and published
+as a new version.  Readers take the newest committed version, so they never see a
+partial build.  An arrival adds its own disputes and count changes to the logs and
+rewrites no earlier file.
 
 Progress lives in the stream's checkpoint: a replayed batch leaves a version that
 readers already use alone, so a restart neither loses nor double-counts a row, and a run
@@ -35,9 +36,14 @@ def _publisher(root: str, as_of: dt.datetime | None):
         if versions.is_committed(spark, published_root(root), batch_id):
             return
         target = versions.version_path(published_root(root), batch_id)
-        counts.write.mode("overwrite").parquet(f"{target}/counts")  # summed once for all ten tables
-        counts = spark.read.schema(counts.schema).parquet(f"{target}/counts")
-        for name, table in summaries.tables_from_base(counts, as_of).items():
+        by_provider = incremental.counts_up_to(spark, root, summaries.PROVIDER_GRAIN, batch_id)
+        by_payer = summaries.roll_up(counts, *summaries.PAYER_GRAIN)
+        # Fees and receipts are read by payer only; the missing columns are null when read back.
+        by_provider.drop("fee_sum", "last_received").write.mode("overwrite").parquet(f"{target}/provider_counts")
+        by_payer.write.mode("overwrite").parquet(f"{target}/payer_counts")
+        sides = [spark.read.schema(side.schema).parquet(f"{target}/{name}_counts")
+                 for name, side in (("provider", by_provider), ("payer", by_payer))]
+        for name, table in summaries.tables_from_base(sides[0], as_of, sides[1]).items():
             table.write.mode("overwrite").parquet(summary_store.summary_path(target, name))
         versions.commit(spark, published_root(root), batch_id)
     return publish

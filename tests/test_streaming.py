@@ -1,6 +1,7 @@
 """Streaming jobs: the end state equals the batch result whatever the arrivals,
 a restart resumes from the checkpoint, and an idle run changes nothing."""
 
+import datetime as dt
 import pathlib
 import tempfile
 
@@ -8,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from disputelens.operators import dedupe, summaries
-from disputelens.schema import FILING_COLUMNS
+from disputelens.schema import FILING_COLUMNS, SUMMARIES
 from disputelens.sources.tables import read_filings
 from disputelens.streaming import incremental, quarter_volume, refresh, versions
 from tests.conftest import data_dir
 from tests.filings import filings, many, row
 
+LATE = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+
 
 def deliver(raw, inbox, keys):
     """Write the rows of each arrival key (oldest first) as one new file in the inbox."""
@@ -66,6 +69,29 @@ def test_refresh_republishes_current_summaries(spark):
     assert rows(overview) == rows(summaries.summary_overview(cur).drop("last_updated"))
 
 
+def test_published_tables_read_counts_of_their_own_side(spark, monkeypatch):
+    """Fees are unknown, a state is missing, and the only dispute of one group moves to another."""
+    root, given, build = tempfile.mkdtemp(prefix="sides-"), [], summaries.tables_from_base
+
+    def noted(base, as_of, by_payer):
+        given.append((base, by_payer))
+        return build(base, as_of, by_payer)
+
+    monkeypatch.setattr(summaries, "tables_from_base", noted)
+    first = [*many(6), *many(3, 6, state=None, idre_fee=None), *many(2, 9, payer_name="Payer B", quarter="2024-Q2"),
+             row(dispute_id="moves", provider_name="Beta Care", received_at=LATE)]
+    moved = [row(dispute_id="moves", quarter="2024-Q3"), *many(2, 20, provider_name=None)]
+    for rows_now in (first, moved):
+        filings(spark, rows_now).write.mode("append").parquet(root + "/inbox")
+        refresh.refresh_summaries(spark, root + "/inbox", root + "/out", root + "/ckpt")
+    cur = dedupe.current_disputes(filings(spark, first + moved))
+    by_provider, by_payer = given[-1]
+    assert by_provider.count() == cur.select(*summaries.PROVIDER_GRAIN).distinct().count() == 3
+    assert by_payer.count() == cur.select(*summaries.PAYER_GRAIN).distinct().count() == 4
+    for name in SUMMARIES:
+        assert rows(refresh.read_published(spark, root + "/out", name)) == rows(getattr(summaries, name)(cur)), name
+
+
 def files(root):
     return {p: p.stat().st_mtime_ns for p in pathlib.Path(root).rglob("*.parquet")}
 
